@@ -64,5 +64,5 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """
     cols = ["page_id", *LINE_ORDER, "line_id", "title", "xml", "fetched_at"]
     both = batch.select(*cols) if current is None else current.select(*cols).unionByName(batch.select(*cols))
-    merged = latest_by_page(both, "line_id", "title", "xml", "fetched_at", *LINE_ORDER)
-    return merged.select(*cols)
+    last = F.max(F.struct(F.struct(*LINE_ORDER).alias("_pos"), *cols[1:])).alias("_last")
+    return both.groupBy("page_id").agg(last).select("page_id", *[F.col(f"_last.{c}").alias(c) for c in cols[1:]])

@@ -60,8 +60,9 @@ def resolve_ordered(items: DataFrame, key: str, text: str, order: str, resolver:
     are dropped.  Keys whose every text is unresolved do not appear, so callers
     left-join their own key list to keep emptied rows.
     """
-    found = items.join(resolver, items[text] == resolver["title"], "inner") \
-        .select(items[key].alias(key), items[order].alias("_o"), resolver["page_id"].alias("_id"))
+    lookup = resolver.select(F.col("title").alias("_t"), F.col("page_id").alias("_id"))
+    found = items.select(F.col(key), F.col(order).alias("_o"), F.col(text).alias("_text")) \
+        .join(lookup, F.col("_text") == F.col("_t"), "inner").select(key, "_o", "_id")
     return found.groupBy(key).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_o", "_id"))), lambda s: s["_id"]).alias("dsts"))
 

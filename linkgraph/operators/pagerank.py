@@ -106,9 +106,16 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
     ``max_iter`` rounds.  A source heading two rows fails the run before any
     output; an empty adjacency gives no rows.
 
-    ``stop_after`` ends the call after that round (0-based) without a result,
-    as an interrupted run would; calling again with the same ``run_dir``
-    continues from the last finished round.
+    Each round is one Spark job.  Its output row per page holds the previous
+    rank and the gathered mass, and two observed aggregates come back with the
+    write: the total mass passed along links (giving m) and the number of
+    pages that moved in the round before (giving that round's c, which needs
+    its m).  So round i is confirmed as the last one by job i+1, whose work is
+    then discarded.
+
+    ``stop_after`` ends the call once that round (0-based) is finished, as an
+    interrupted run would; calling again with the same ``run_dir`` continues
+    from the stored state.
     """
     spark = adjacency.sparkSession
     work_root(spark)
@@ -126,68 +133,72 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
         prep = json.loads(read_marker(spark, prep_marker))
     else:
         adj_path = _unique(f"{run_dir}/adjacency")
+        obs = Observation(f"adjacency_{uuid.uuid4().hex[:8]}")
         adjacency.select(F.col("src").cast("long"), F.col("dsts").cast("array<bigint>")) \
-            .write.parquet(adj_path)
-        stored = spark.read.parquet(adj_path).repartition(parts, "src")
-        stats = stored.groupBy("src").agg(F.count(F.lit(1)).alias("n")) \
-            .agg(F.sum("n").alias("pages"), F.max("n").alias("most")).first()
-        pages = int(stats["pages"] or 0)
-        if pages and int(stats["most"]) > 1:
-            raise RepeatedHeadError("a page id heads more than one adjacency line")
-        vert_path = _unique(f"{run_dir}/vertices")
-        heads = stored.select(F.col("src").alias("id"), F.lit(True).alias("listed"))
-        targets = stored.select(F.explode("dsts").alias("id"), F.lit(False).alias("listed"))
-        heads.unionByName(targets).groupBy("id").agg(F.max("listed").alias("listed")) \
-            .write.parquet(vert_path)
-        prep = {"adjacency": adj_path, "vertices": vert_path, "pages": pages}
+            .observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(adj_path)
+        prep = {"adjacency": adj_path, "pages": int(obs.get.get("rows") or 0)}
         write_marker(spark, prep_marker, json.dumps(prep))
 
     pages = prep["pages"]
-    rows = _load_trace(spark, run_dir)
     if pages == 0:
-        empty = spark.createDataFrame([], RANK_SCHEMA)
-        return RankingRun(empty, _trace_frame(spark, []), 0, 0, True, run_dir)
+        return RankingRun(spark.createDataFrame([], RANK_SCHEMA), _trace_frame(spark, []), 0, 0, True, run_dir)
 
-    links = spark.read.parquet(prep["adjacency"]).filter(F.size("dsts") > 0) \
-        .repartition(parts, "src").persist()
-    vertices = spark.read.parquet(prep["vertices"])
+    stored = spark.read.parquet(prep["adjacency"])
+    links = stored.filter(F.size("dsts") > 0).repartition(parts, "src").persist()
+    rows = _load_trace(spark, run_dir)
+    states = _load_states(spark, run_dir)
 
-    def ranks_of(row: dict | None) -> DataFrame:
-        if row is None:
-            return vertices.select("id", F.when(F.col("listed"), F.lit(1.0)).alias("rank"))
-        return spark.read.parquet(row["path"]).select(
-            "id", (F.lit(base) + F.lit(damping) * (F.lit(row["m_over_n"]) + F.col("p"))).alias("rank"))
+    def rank_of(state: dict) -> F.Column:
+        return F.lit(base) + F.lit(damping) * (F.lit(state["m_over_n"]) + F.col("p"))
 
     try:
-        last = rows[-1] if rows else None
-        while last is None or last["non_converged"] >= fraction * pages:
-            if stop_after is not None and last is not None and last["iteration"] >= stop_after:
+        state = states[-1] if states else None
+        while True:
+            done = rows[-1] if rows else None
+            if done is not None and done["non_converged"] < fraction * pages:
+                final = next(s for s in states if s["iteration"] == done["iteration"])
+                break
+            if stop_after is not None and done is not None and done["iteration"] >= stop_after:
                 return RankingRun(None, _trace_frame(spark, rows), len(rows), pages, False, run_dir)
-            iteration = 0 if last is None else last["iteration"] + 1
-            if iteration >= max_iter:
+            iteration = 0 if state is None else state["iteration"] + 1
+            if iteration >= max_iter + 1:
                 raise NoConvergenceError(f"ranks still moving after {max_iter} rounds")
-            current = ranks_of(last).repartition(parts, "id")
-            shares = current.filter(F.col("rank").isNotNull())
-            contrib = links.join(shares, links["src"] == shares["id"]).select(
+            if state is None:
+                heads = stored.select(F.col("src").alias("id"), F.lit(1).alias("head"))
+                targets = stored.select(F.explode("dsts").alias("id"), F.lit(0).alias("head"))
+                current = heads.unionByName(targets).groupBy("id").agg(F.sum("head").alias("heads")).select(
+                    "id", F.when(F.col("heads") > 0, F.lit(1.0)).alias("rank"),
+                    F.lit(None).cast("double").alias("before"), "heads")
+            else:
+                current = spark.read.parquet(state["path"]).select(
+                    "id", rank_of(state).alias("rank"), F.col("prev").alias("before"), F.lit(0).alias("heads"))
+            current = current.repartition(parts, "id")
+            contrib = links.join(current, links["src"] == current["id"]).select(
                 F.explode("dsts").alias("dst"), (F.col("rank") / F.size("dsts")).alias("share"))
             sums = contrib.groupBy("dst").agg(F.sum("share").alias("s"))
             step = current.join(sums, current["id"] == sums["dst"], "left").select(
-                current["id"], current["rank"].alias("prev"), F.coalesce("s", F.lit(0.0)).alias("p"))
-            round_path = _unique(f"{run_dir}/rounds/{iteration:05d}")
+                current["id"], current["rank"].alias("prev"), current["before"], current["heads"],
+                F.coalesce("s", F.lit(0.0)).alias("p"))
+            moved = F.col("before").isNotNull() & (F.abs(F.col("prev") - F.col("before")) > tolerance)
             obs = Observation(f"round_{iteration}_{uuid.uuid4().hex[:6]}")
-            step.observe(obs, F.sum("p").alias("passed")).write.parquet(round_path)
-            passed = obs.get.get("passed") or 0.0
-            lost = pages - passed
-            m_over_n = lost / pages
-            new_rank = F.lit(base) + F.lit(damping) * (F.lit(m_over_n) + F.col("p"))
-            moving = spark.read.parquet(round_path).filter(
-                F.col("prev").isNotNull() & (F.abs(new_rank - F.col("prev")) > tolerance)).count()
-            last = {"iteration": iteration, "pages": pages, "dangling_mass": lost,
-                    "non_converged": int(moving), "path": round_path, "m_over_n": m_over_n}
-            _record_round(spark, run_dir, last)
-            rows.append(last)
+            round_path = _unique(f"{run_dir}/rounds/{iteration:05d}")
+            step.observe(obs, F.sum("p").alias("passed"), F.count_if(moved).alias("moved"),
+                         F.max("heads").alias("most_heads")) \
+                .select("id", "prev", "p").write.parquet(round_path)
+            got = obs.get
+            if iteration == 0 and (got.get("most_heads") or 0) > 1:
+                raise RepeatedHeadError("a page id heads more than one adjacency line")
+            lost = pages - (got.get("passed") or 0.0)
+            if state is not None:
+                finished = {"iteration": state["iteration"], "pages": pages, "dangling_mass": state["lost"],
+                            "non_converged": int(got.get("moved") or 0)}
+                _record_round(spark, run_dir, finished)
+                rows.append(finished)
+            state = {"iteration": iteration, "path": round_path, "lost": lost, "m_over_n": lost / pages}
+            write_marker(spark, f"{run_dir}/state/{iteration:05d}.json", json.dumps(state))
+            states.append(state)
         ranks_path = _unique(f"{run_dir}/ranks")
-        ranks_of(last).write.parquet(ranks_path)
+        spark.read.parquet(final["path"]).select("id", rank_of(final).alias("rank")).write.parquet(ranks_path)
         write_lines(spark.read.parquet(ranks_path), rank_line(), _unique(f"{run_dir}/ranks_text"))
         write_marker(spark, f"{run_dir}/_DONE", json.dumps({"ranks": ranks_path, "pages": pages}))
     finally:
@@ -196,6 +207,12 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
                       len(rows), pages, True, run_dir)
 
 
+def _load_states(spark: SparkSession, run_dir: str) -> list[dict]:
+    names = [n for n in _list_names(spark, f"{run_dir}/state") if n.endswith(".json")]
+    rows = [json.loads(read_marker(spark, f"{run_dir}/state/{n}")) for n in names]
+    return sorted(rows, key=lambda r: r["iteration"])
+
+
 def pagerank_static(lines: DataFrame, vertices: DataFrame, iterations: int = 2, reset: float = 0.15,
                     normalize: bool = True, run_dir: str | None = None,
                     stop_after: int | None = None, checkpoint_every: int = 4) -> RankingRun:

@@ -75,8 +75,13 @@ def approx_distinct_link_targets(spark: SparkSession, tables: str) -> DataFrame:
 
 def rank_article_frame(articles_df: DataFrame, rounds: int = STATIC_ROUNDS, run: str | None = None,
                        stop_after: int | None = None):
-    """Fixed-round PageRank over any articles frame with line_id, page_id, title and xml."""
-    lines = hashed_lines(articles_df).select("src", "title", "dsts")
+    """Fixed-round PageRank over any articles frame with line_id, page_id, title and xml.
+
+    Link decoding is the costly step, so the per-line hashed table is
+    materialized once (a reliable checkpoint) and feeds degrees, vertices and
+    the rounds.
+    """
+    lines = hashed_lines(articles_df).select("src", "title", "dsts").checkpoint()
     return pagerank_static(lines, _complete(lines), iterations=rounds, run_dir=run, stop_after=stop_after)
 
 

@@ -54,9 +54,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose lines are expensive to parse (regular expressions over whole
+# articles); their scans are spread over the cluster when the files give fewer
+# splits than there are cores.
+CPU_HEAVY = ("article_dump",)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; the raw line tables are read with their declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    if name in CPU_HEAVY:
+        df = spread(df, "line_id")
+    return df
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread rows over all cores when the scan yields fewer splits than cores.
+
+    Large inputs already arrive in many splits and are left alone; a small
+    input stored in one row group would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

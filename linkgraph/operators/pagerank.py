@@ -65,6 +65,32 @@ class RankingRun:
     run_dir: str | None
 
 
+def initial_ranks(adjacency: DataFrame) -> DataFrame:
+    """Rank 1.0 for every listed page (``src``), whatever its seed field held."""
+    return adjacency.select(F.col("src").alias("id"), F.lit(1.0).alias("rank"))
+
+
+def rank_contributions(links: DataFrame, ranks: DataFrame, share: F.Column) -> DataFrame:
+    """One (dst, share) row per link occurrence of every ranked source.
+
+    ``links`` has one row per source line (src, dsts); the join runs on those
+    rows and the targets are exploded afterwards, so a source with many
+    targets is one row on the join.
+    """
+    return links.join(ranks, links["src"] == ranks["id"]).select(
+        F.explode("dsts").alias("dst"), share.alias("share"))
+
+
+def sum_contributions(contributions: DataFrame) -> DataFrame:
+    """Keyed sum per target; Spark sums partially before the shuffle."""
+    return contributions.groupBy("dst").agg(F.sum("share").alias("s"))
+
+
+def damped_rank(passed: F.Column, spread: float, damping: float) -> F.Column:
+    """``(1 - d) + d * (spread + passed)``; ``spread`` is the lost mass per page (0 for static ranking)."""
+    return F.lit(1.0 - damping) + F.lit(damping) * (F.lit(spread) + passed)
+
+
 def _list_names(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -149,7 +175,7 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
     states = _load_states(spark, run_dir)
 
     def rank_of(state: dict) -> F.Column:
-        return F.lit(base) + F.lit(damping) * (F.lit(state["m_over_n"]) + F.col("p"))
+        return damped_rank(F.col("p"), state["m_over_n"], damping)
 
     try:
         state = states[-1] if states else None
@@ -164,7 +190,7 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
             if iteration >= max_iter + 1:
                 raise NoConvergenceError(f"ranks still moving after {max_iter} rounds")
             if state is None:
-                heads = stored.select(F.col("src").alias("id"), F.lit(1).alias("head"))
+                heads = initial_ranks(stored).select("id", F.lit(1).alias("head"))
                 targets = stored.select(F.explode("dsts").alias("id"), F.lit(0).alias("head"))
                 current = heads.unionByName(targets).groupBy("id").agg(F.sum("head").alias("heads")).select(
                     "id", F.when(F.col("heads") > 0, F.lit(1.0)).alias("rank"),
@@ -173,9 +199,7 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
                 current = spark.read.parquet(state["path"]).select(
                     "id", rank_of(state).alias("rank"), F.col("prev").alias("before"), F.lit(0).alias("heads"))
             current = current.repartition(parts, "id")
-            contrib = links.join(current, links["src"] == current["id"]).select(
-                F.explode("dsts").alias("dst"), (F.col("rank") / F.size("dsts")).alias("share"))
-            sums = contrib.groupBy("dst").agg(F.sum("share").alias("s"))
+            sums = sum_contributions(rank_contributions(links, current, F.col("rank") / F.size("dsts")))
             step = current.join(sums, current["id"] == sums["dst"], "left").select(
                 current["id"], current["rank"].alias("prev"), current["before"], current["heads"],
                 F.coalesce("s", F.lit(0.0)).alias("p"))
@@ -247,32 +271,30 @@ def pagerank_static(lines: DataFrame, vertices: DataFrame, iterations: int = 2,
 
     rows = _load_trace(spark, run_dir) if run_dir else []
     if rows:
-        ranks = table.join(spark.read.parquet(rows[-1]["path"]).repartition(parts, "id"), "id")
+        ranks = spark.read.parquet(rows[-1]["path"]).repartition(parts, "id")
         start = rows[-1]["iteration"] + 1
     else:
-        ranks = table.withColumn("rank", F.lit(1.0))
+        ranks = table.select("id", "outdeg", F.lit(1.0).alias("rank"))
         start = 0
     try:
         for iteration in range(start, iterations):
             if stop_after is not None and iteration > stop_after:
                 return RankingRun(None, _trace_frame(spark, []), iteration, 0, False, run_dir)
-            shares = ranks.filter(F.col("outdeg") > 0).select(
-                "id", (F.col("rank") / F.col("outdeg")).alias("share"))
-            contrib = links.join(shares, links["src"] == shares["id"]).select(
-                F.explode("dsts").alias("dst"), "share")
-            sums = contrib.groupBy("dst").agg(F.sum("share").alias("s"))
+            shares = ranks.filter(F.col("outdeg") > 0)
+            sums = sum_contributions(rank_contributions(links, shares, F.col("rank") / F.col("outdeg")))
             ranks = table.join(sums, table["id"] == sums["dst"], "left").select(
-                table["id"], table["title"], table["outdeg"],
-                (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"))
+                table["id"], table["outdeg"],
+                damped_rank(F.coalesce("s", F.lit(0.0)), 0.0, 1.0 - reset).alias("rank"))
             if run_dir:
                 path = _unique(f"{run_dir}/rounds/{iteration:05d}")
-                ranks.select("id", "rank").write.parquet(path)
+                ranks.write.parquet(path)
                 row = {"iteration": iteration, "pages": 0, "dangling_mass": 0.0,
                        "non_converged": 0, "path": path}
                 _record_round(spark, run_dir, row)
-                ranks = table.join(spark.read.parquet(path).repartition(parts, "id"), "id")
+                ranks = spark.read.parquet(path).repartition(parts, "id")
             elif (iteration + 1) % checkpoint_every == 0 and iteration + 1 < iterations:
                 ranks = ranks.checkpoint()
+        ranks = table.select("id", "title").join(ranks.select("id", "rank"), "id")
         if normalize:
             ranks = ranks.checkpoint()
             total = ranks.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).first()

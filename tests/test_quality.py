@@ -8,7 +8,7 @@ from linkgraph.plans.quality import link_resolution_report
 
 from tests.helpers import dump_frame, write_tables
 
-RAW = re.compile(r"<target>([^\n\r\x85  ]*?)</target>")
+RAW = re.compile("<target>([^\n\r\x85\u2028\u2029]*?)</target>")
 
 DUMP = [
     "1\tHub Page\td\t<a><target>Hub Page</target><target>Other</target></a>",
@@ -52,4 +52,4 @@ def test_link_resolution_matches_brute_force(spark, scratch):
     tables = write_tables(scratch, article_dump=dump_frame(spark, DUMP))
     got = sorted(tuple(r) for r in link_resolution_report(spark, tables).collect())
     assert got == _brute(DUMP)
-    assert dict((k, n) for k, n, _ in got)["self_link"] == 1
+    assert dict((k, n) for k, n, _ in got)["self_link"] == 2

@@ -1,0 +1,422 @@
+-- Converging ranking of the adjacency lines, all 100 permitted rounds unrolled.
+WITH parsed AS (
+  SELECT line_id, line, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM adjacency_lines),
+classified AS (
+  SELECT *, CASE
+      WHEN line = '' THEN 'empty'
+      WHEN len(f) >= 2 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+       AND len(list_filter(f[3:], lambda x: NOT (regexp_full_match(x, '[+-]?[0-9]+')
+                                            AND TRY_CAST(x AS BIGINT) IS NOT NULL))) = 0 THEN 'loaded'
+      ELSE 'malformed' END AS outcome
+  FROM parsed),
+adj AS (
+  SELECT line_id, CAST(f[1] AS BIGINT) AS src, list_transform(f[3:], lambda x: CAST(x AS BIGINT)) AS dsts
+  FROM classified WHERE outcome = 'loaded'),
+occ AS (SELECT src, unnest(dsts) AS dst, len(dsts) AS deg FROM adj),
+k AS (SELECT src AS id FROM adj UNION SELECT dst FROM occ),
+n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM adj),
+r0 AS MATERIALIZED (SELECT k.id, CASE WHEN a.src IS NOT NULL THEN 1.0 END AS rank FROM k LEFT JOIN adj a ON k.id = a.src),
+p1 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r0 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m1 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p1),
+r1 AS MATERIALIZED (SELECT p1.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m1) / (SELECT n FROM n) + p1.p) AS rank FROM p1),
+c1 AS MATERIALIZED (SELECT count(*) AS c FROM r1 JOIN r0 ON r1.id = r0.id WHERE r0.rank IS NOT NULL AND abs(r1.rank - r0.rank) > 0.001),
+p2 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r1 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m2 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p2),
+r2 AS MATERIALIZED (SELECT p2.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m2) / (SELECT n FROM n) + p2.p) AS rank FROM p2),
+c2 AS MATERIALIZED (SELECT count(*) AS c FROM r2 JOIN r1 ON r2.id = r1.id WHERE r1.rank IS NOT NULL AND abs(r2.rank - r1.rank) > 0.001),
+p3 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r2 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m3 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p3),
+r3 AS MATERIALIZED (SELECT p3.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m3) / (SELECT n FROM n) + p3.p) AS rank FROM p3),
+c3 AS MATERIALIZED (SELECT count(*) AS c FROM r3 JOIN r2 ON r3.id = r2.id WHERE r2.rank IS NOT NULL AND abs(r3.rank - r2.rank) > 0.001),
+p4 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r3 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m4 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p4),
+r4 AS MATERIALIZED (SELECT p4.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m4) / (SELECT n FROM n) + p4.p) AS rank FROM p4),
+c4 AS MATERIALIZED (SELECT count(*) AS c FROM r4 JOIN r3 ON r4.id = r3.id WHERE r3.rank IS NOT NULL AND abs(r4.rank - r3.rank) > 0.001),
+p5 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r4 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m5 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p5),
+r5 AS MATERIALIZED (SELECT p5.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m5) / (SELECT n FROM n) + p5.p) AS rank FROM p5),
+c5 AS MATERIALIZED (SELECT count(*) AS c FROM r5 JOIN r4 ON r5.id = r4.id WHERE r4.rank IS NOT NULL AND abs(r5.rank - r4.rank) > 0.001),
+p6 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r5 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m6 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p6),
+r6 AS MATERIALIZED (SELECT p6.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m6) / (SELECT n FROM n) + p6.p) AS rank FROM p6),
+c6 AS MATERIALIZED (SELECT count(*) AS c FROM r6 JOIN r5 ON r6.id = r5.id WHERE r5.rank IS NOT NULL AND abs(r6.rank - r5.rank) > 0.001),
+p7 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r6 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m7 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p7),
+r7 AS MATERIALIZED (SELECT p7.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m7) / (SELECT n FROM n) + p7.p) AS rank FROM p7),
+c7 AS MATERIALIZED (SELECT count(*) AS c FROM r7 JOIN r6 ON r7.id = r6.id WHERE r6.rank IS NOT NULL AND abs(r7.rank - r6.rank) > 0.001),
+p8 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r7 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m8 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p8),
+r8 AS MATERIALIZED (SELECT p8.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m8) / (SELECT n FROM n) + p8.p) AS rank FROM p8),
+c8 AS MATERIALIZED (SELECT count(*) AS c FROM r8 JOIN r7 ON r8.id = r7.id WHERE r7.rank IS NOT NULL AND abs(r8.rank - r7.rank) > 0.001),
+p9 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r8 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m9 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p9),
+r9 AS MATERIALIZED (SELECT p9.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m9) / (SELECT n FROM n) + p9.p) AS rank FROM p9),
+c9 AS MATERIALIZED (SELECT count(*) AS c FROM r9 JOIN r8 ON r9.id = r8.id WHERE r8.rank IS NOT NULL AND abs(r9.rank - r8.rank) > 0.001),
+p10 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r9 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m10 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p10),
+r10 AS MATERIALIZED (SELECT p10.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m10) / (SELECT n FROM n) + p10.p) AS rank FROM p10),
+c10 AS MATERIALIZED (SELECT count(*) AS c FROM r10 JOIN r9 ON r10.id = r9.id WHERE r9.rank IS NOT NULL AND abs(r10.rank - r9.rank) > 0.001),
+p11 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r10 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m11 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p11),
+r11 AS MATERIALIZED (SELECT p11.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m11) / (SELECT n FROM n) + p11.p) AS rank FROM p11),
+c11 AS MATERIALIZED (SELECT count(*) AS c FROM r11 JOIN r10 ON r11.id = r10.id WHERE r10.rank IS NOT NULL AND abs(r11.rank - r10.rank) > 0.001),
+p12 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r11 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m12 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p12),
+r12 AS MATERIALIZED (SELECT p12.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m12) / (SELECT n FROM n) + p12.p) AS rank FROM p12),
+c12 AS MATERIALIZED (SELECT count(*) AS c FROM r12 JOIN r11 ON r12.id = r11.id WHERE r11.rank IS NOT NULL AND abs(r12.rank - r11.rank) > 0.001),
+p13 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r12 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m13 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p13),
+r13 AS MATERIALIZED (SELECT p13.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m13) / (SELECT n FROM n) + p13.p) AS rank FROM p13),
+c13 AS MATERIALIZED (SELECT count(*) AS c FROM r13 JOIN r12 ON r13.id = r12.id WHERE r12.rank IS NOT NULL AND abs(r13.rank - r12.rank) > 0.001),
+p14 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r13 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m14 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p14),
+r14 AS MATERIALIZED (SELECT p14.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m14) / (SELECT n FROM n) + p14.p) AS rank FROM p14),
+c14 AS MATERIALIZED (SELECT count(*) AS c FROM r14 JOIN r13 ON r14.id = r13.id WHERE r13.rank IS NOT NULL AND abs(r14.rank - r13.rank) > 0.001),
+p15 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r14 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m15 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p15),
+r15 AS MATERIALIZED (SELECT p15.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m15) / (SELECT n FROM n) + p15.p) AS rank FROM p15),
+c15 AS MATERIALIZED (SELECT count(*) AS c FROM r15 JOIN r14 ON r15.id = r14.id WHERE r14.rank IS NOT NULL AND abs(r15.rank - r14.rank) > 0.001),
+p16 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r15 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m16 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p16),
+r16 AS MATERIALIZED (SELECT p16.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m16) / (SELECT n FROM n) + p16.p) AS rank FROM p16),
+c16 AS MATERIALIZED (SELECT count(*) AS c FROM r16 JOIN r15 ON r16.id = r15.id WHERE r15.rank IS NOT NULL AND abs(r16.rank - r15.rank) > 0.001),
+p17 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r16 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m17 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p17),
+r17 AS MATERIALIZED (SELECT p17.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m17) / (SELECT n FROM n) + p17.p) AS rank FROM p17),
+c17 AS MATERIALIZED (SELECT count(*) AS c FROM r17 JOIN r16 ON r17.id = r16.id WHERE r16.rank IS NOT NULL AND abs(r17.rank - r16.rank) > 0.001),
+p18 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r17 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m18 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p18),
+r18 AS MATERIALIZED (SELECT p18.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m18) / (SELECT n FROM n) + p18.p) AS rank FROM p18),
+c18 AS MATERIALIZED (SELECT count(*) AS c FROM r18 JOIN r17 ON r18.id = r17.id WHERE r17.rank IS NOT NULL AND abs(r18.rank - r17.rank) > 0.001),
+p19 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r18 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m19 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p19),
+r19 AS MATERIALIZED (SELECT p19.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m19) / (SELECT n FROM n) + p19.p) AS rank FROM p19),
+c19 AS MATERIALIZED (SELECT count(*) AS c FROM r19 JOIN r18 ON r19.id = r18.id WHERE r18.rank IS NOT NULL AND abs(r19.rank - r18.rank) > 0.001),
+p20 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r19 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m20 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p20),
+r20 AS MATERIALIZED (SELECT p20.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m20) / (SELECT n FROM n) + p20.p) AS rank FROM p20),
+c20 AS MATERIALIZED (SELECT count(*) AS c FROM r20 JOIN r19 ON r20.id = r19.id WHERE r19.rank IS NOT NULL AND abs(r20.rank - r19.rank) > 0.001),
+p21 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r20 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m21 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p21),
+r21 AS MATERIALIZED (SELECT p21.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m21) / (SELECT n FROM n) + p21.p) AS rank FROM p21),
+c21 AS MATERIALIZED (SELECT count(*) AS c FROM r21 JOIN r20 ON r21.id = r20.id WHERE r20.rank IS NOT NULL AND abs(r21.rank - r20.rank) > 0.001),
+p22 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r21 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m22 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p22),
+r22 AS MATERIALIZED (SELECT p22.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m22) / (SELECT n FROM n) + p22.p) AS rank FROM p22),
+c22 AS MATERIALIZED (SELECT count(*) AS c FROM r22 JOIN r21 ON r22.id = r21.id WHERE r21.rank IS NOT NULL AND abs(r22.rank - r21.rank) > 0.001),
+p23 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r22 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m23 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p23),
+r23 AS MATERIALIZED (SELECT p23.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m23) / (SELECT n FROM n) + p23.p) AS rank FROM p23),
+c23 AS MATERIALIZED (SELECT count(*) AS c FROM r23 JOIN r22 ON r23.id = r22.id WHERE r22.rank IS NOT NULL AND abs(r23.rank - r22.rank) > 0.001),
+p24 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r23 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m24 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p24),
+r24 AS MATERIALIZED (SELECT p24.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m24) / (SELECT n FROM n) + p24.p) AS rank FROM p24),
+c24 AS MATERIALIZED (SELECT count(*) AS c FROM r24 JOIN r23 ON r24.id = r23.id WHERE r23.rank IS NOT NULL AND abs(r24.rank - r23.rank) > 0.001),
+p25 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r24 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m25 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p25),
+r25 AS MATERIALIZED (SELECT p25.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m25) / (SELECT n FROM n) + p25.p) AS rank FROM p25),
+c25 AS MATERIALIZED (SELECT count(*) AS c FROM r25 JOIN r24 ON r25.id = r24.id WHERE r24.rank IS NOT NULL AND abs(r25.rank - r24.rank) > 0.001),
+p26 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r25 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m26 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p26),
+r26 AS MATERIALIZED (SELECT p26.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m26) / (SELECT n FROM n) + p26.p) AS rank FROM p26),
+c26 AS MATERIALIZED (SELECT count(*) AS c FROM r26 JOIN r25 ON r26.id = r25.id WHERE r25.rank IS NOT NULL AND abs(r26.rank - r25.rank) > 0.001),
+p27 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r26 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m27 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p27),
+r27 AS MATERIALIZED (SELECT p27.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m27) / (SELECT n FROM n) + p27.p) AS rank FROM p27),
+c27 AS MATERIALIZED (SELECT count(*) AS c FROM r27 JOIN r26 ON r27.id = r26.id WHERE r26.rank IS NOT NULL AND abs(r27.rank - r26.rank) > 0.001),
+p28 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r27 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m28 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p28),
+r28 AS MATERIALIZED (SELECT p28.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m28) / (SELECT n FROM n) + p28.p) AS rank FROM p28),
+c28 AS MATERIALIZED (SELECT count(*) AS c FROM r28 JOIN r27 ON r28.id = r27.id WHERE r27.rank IS NOT NULL AND abs(r28.rank - r27.rank) > 0.001),
+p29 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r28 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m29 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p29),
+r29 AS MATERIALIZED (SELECT p29.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m29) / (SELECT n FROM n) + p29.p) AS rank FROM p29),
+c29 AS MATERIALIZED (SELECT count(*) AS c FROM r29 JOIN r28 ON r29.id = r28.id WHERE r28.rank IS NOT NULL AND abs(r29.rank - r28.rank) > 0.001),
+p30 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r29 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m30 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p30),
+r30 AS MATERIALIZED (SELECT p30.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m30) / (SELECT n FROM n) + p30.p) AS rank FROM p30),
+c30 AS MATERIALIZED (SELECT count(*) AS c FROM r30 JOIN r29 ON r30.id = r29.id WHERE r29.rank IS NOT NULL AND abs(r30.rank - r29.rank) > 0.001),
+p31 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r30 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m31 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p31),
+r31 AS MATERIALIZED (SELECT p31.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m31) / (SELECT n FROM n) + p31.p) AS rank FROM p31),
+c31 AS MATERIALIZED (SELECT count(*) AS c FROM r31 JOIN r30 ON r31.id = r30.id WHERE r30.rank IS NOT NULL AND abs(r31.rank - r30.rank) > 0.001),
+p32 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r31 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m32 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p32),
+r32 AS MATERIALIZED (SELECT p32.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m32) / (SELECT n FROM n) + p32.p) AS rank FROM p32),
+c32 AS MATERIALIZED (SELECT count(*) AS c FROM r32 JOIN r31 ON r32.id = r31.id WHERE r31.rank IS NOT NULL AND abs(r32.rank - r31.rank) > 0.001),
+p33 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r32 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m33 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p33),
+r33 AS MATERIALIZED (SELECT p33.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m33) / (SELECT n FROM n) + p33.p) AS rank FROM p33),
+c33 AS MATERIALIZED (SELECT count(*) AS c FROM r33 JOIN r32 ON r33.id = r32.id WHERE r32.rank IS NOT NULL AND abs(r33.rank - r32.rank) > 0.001),
+p34 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r33 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m34 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p34),
+r34 AS MATERIALIZED (SELECT p34.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m34) / (SELECT n FROM n) + p34.p) AS rank FROM p34),
+c34 AS MATERIALIZED (SELECT count(*) AS c FROM r34 JOIN r33 ON r34.id = r33.id WHERE r33.rank IS NOT NULL AND abs(r34.rank - r33.rank) > 0.001),
+p35 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r34 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m35 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p35),
+r35 AS MATERIALIZED (SELECT p35.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m35) / (SELECT n FROM n) + p35.p) AS rank FROM p35),
+c35 AS MATERIALIZED (SELECT count(*) AS c FROM r35 JOIN r34 ON r35.id = r34.id WHERE r34.rank IS NOT NULL AND abs(r35.rank - r34.rank) > 0.001),
+p36 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r35 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m36 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p36),
+r36 AS MATERIALIZED (SELECT p36.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m36) / (SELECT n FROM n) + p36.p) AS rank FROM p36),
+c36 AS MATERIALIZED (SELECT count(*) AS c FROM r36 JOIN r35 ON r36.id = r35.id WHERE r35.rank IS NOT NULL AND abs(r36.rank - r35.rank) > 0.001),
+p37 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r36 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m37 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p37),
+r37 AS MATERIALIZED (SELECT p37.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m37) / (SELECT n FROM n) + p37.p) AS rank FROM p37),
+c37 AS MATERIALIZED (SELECT count(*) AS c FROM r37 JOIN r36 ON r37.id = r36.id WHERE r36.rank IS NOT NULL AND abs(r37.rank - r36.rank) > 0.001),
+p38 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r37 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m38 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p38),
+r38 AS MATERIALIZED (SELECT p38.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m38) / (SELECT n FROM n) + p38.p) AS rank FROM p38),
+c38 AS MATERIALIZED (SELECT count(*) AS c FROM r38 JOIN r37 ON r38.id = r37.id WHERE r37.rank IS NOT NULL AND abs(r38.rank - r37.rank) > 0.001),
+p39 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r38 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m39 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p39),
+r39 AS MATERIALIZED (SELECT p39.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m39) / (SELECT n FROM n) + p39.p) AS rank FROM p39),
+c39 AS MATERIALIZED (SELECT count(*) AS c FROM r39 JOIN r38 ON r39.id = r38.id WHERE r38.rank IS NOT NULL AND abs(r39.rank - r38.rank) > 0.001),
+p40 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r39 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m40 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p40),
+r40 AS MATERIALIZED (SELECT p40.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m40) / (SELECT n FROM n) + p40.p) AS rank FROM p40),
+c40 AS MATERIALIZED (SELECT count(*) AS c FROM r40 JOIN r39 ON r40.id = r39.id WHERE r39.rank IS NOT NULL AND abs(r40.rank - r39.rank) > 0.001),
+p41 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r40 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m41 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p41),
+r41 AS MATERIALIZED (SELECT p41.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m41) / (SELECT n FROM n) + p41.p) AS rank FROM p41),
+c41 AS MATERIALIZED (SELECT count(*) AS c FROM r41 JOIN r40 ON r41.id = r40.id WHERE r40.rank IS NOT NULL AND abs(r41.rank - r40.rank) > 0.001),
+p42 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r41 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m42 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p42),
+r42 AS MATERIALIZED (SELECT p42.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m42) / (SELECT n FROM n) + p42.p) AS rank FROM p42),
+c42 AS MATERIALIZED (SELECT count(*) AS c FROM r42 JOIN r41 ON r42.id = r41.id WHERE r41.rank IS NOT NULL AND abs(r42.rank - r41.rank) > 0.001),
+p43 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r42 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m43 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p43),
+r43 AS MATERIALIZED (SELECT p43.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m43) / (SELECT n FROM n) + p43.p) AS rank FROM p43),
+c43 AS MATERIALIZED (SELECT count(*) AS c FROM r43 JOIN r42 ON r43.id = r42.id WHERE r42.rank IS NOT NULL AND abs(r43.rank - r42.rank) > 0.001),
+p44 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r43 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m44 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p44),
+r44 AS MATERIALIZED (SELECT p44.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m44) / (SELECT n FROM n) + p44.p) AS rank FROM p44),
+c44 AS MATERIALIZED (SELECT count(*) AS c FROM r44 JOIN r43 ON r44.id = r43.id WHERE r43.rank IS NOT NULL AND abs(r44.rank - r43.rank) > 0.001),
+p45 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r44 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m45 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p45),
+r45 AS MATERIALIZED (SELECT p45.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m45) / (SELECT n FROM n) + p45.p) AS rank FROM p45),
+c45 AS MATERIALIZED (SELECT count(*) AS c FROM r45 JOIN r44 ON r45.id = r44.id WHERE r44.rank IS NOT NULL AND abs(r45.rank - r44.rank) > 0.001),
+p46 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r45 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m46 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p46),
+r46 AS MATERIALIZED (SELECT p46.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m46) / (SELECT n FROM n) + p46.p) AS rank FROM p46),
+c46 AS MATERIALIZED (SELECT count(*) AS c FROM r46 JOIN r45 ON r46.id = r45.id WHERE r45.rank IS NOT NULL AND abs(r46.rank - r45.rank) > 0.001),
+p47 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r46 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m47 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p47),
+r47 AS MATERIALIZED (SELECT p47.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m47) / (SELECT n FROM n) + p47.p) AS rank FROM p47),
+c47 AS MATERIALIZED (SELECT count(*) AS c FROM r47 JOIN r46 ON r47.id = r46.id WHERE r46.rank IS NOT NULL AND abs(r47.rank - r46.rank) > 0.001),
+p48 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r47 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m48 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p48),
+r48 AS MATERIALIZED (SELECT p48.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m48) / (SELECT n FROM n) + p48.p) AS rank FROM p48),
+c48 AS MATERIALIZED (SELECT count(*) AS c FROM r48 JOIN r47 ON r48.id = r47.id WHERE r47.rank IS NOT NULL AND abs(r48.rank - r47.rank) > 0.001),
+p49 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r48 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m49 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p49),
+r49 AS MATERIALIZED (SELECT p49.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m49) / (SELECT n FROM n) + p49.p) AS rank FROM p49),
+c49 AS MATERIALIZED (SELECT count(*) AS c FROM r49 JOIN r48 ON r49.id = r48.id WHERE r48.rank IS NOT NULL AND abs(r49.rank - r48.rank) > 0.001),
+p50 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r49 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m50 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p50),
+r50 AS MATERIALIZED (SELECT p50.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m50) / (SELECT n FROM n) + p50.p) AS rank FROM p50),
+c50 AS MATERIALIZED (SELECT count(*) AS c FROM r50 JOIN r49 ON r50.id = r49.id WHERE r49.rank IS NOT NULL AND abs(r50.rank - r49.rank) > 0.001),
+p51 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r50 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m51 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p51),
+r51 AS MATERIALIZED (SELECT p51.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m51) / (SELECT n FROM n) + p51.p) AS rank FROM p51),
+c51 AS MATERIALIZED (SELECT count(*) AS c FROM r51 JOIN r50 ON r51.id = r50.id WHERE r50.rank IS NOT NULL AND abs(r51.rank - r50.rank) > 0.001),
+p52 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r51 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m52 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p52),
+r52 AS MATERIALIZED (SELECT p52.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m52) / (SELECT n FROM n) + p52.p) AS rank FROM p52),
+c52 AS MATERIALIZED (SELECT count(*) AS c FROM r52 JOIN r51 ON r52.id = r51.id WHERE r51.rank IS NOT NULL AND abs(r52.rank - r51.rank) > 0.001),
+p53 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r52 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m53 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p53),
+r53 AS MATERIALIZED (SELECT p53.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m53) / (SELECT n FROM n) + p53.p) AS rank FROM p53),
+c53 AS MATERIALIZED (SELECT count(*) AS c FROM r53 JOIN r52 ON r53.id = r52.id WHERE r52.rank IS NOT NULL AND abs(r53.rank - r52.rank) > 0.001),
+p54 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r53 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m54 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p54),
+r54 AS MATERIALIZED (SELECT p54.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m54) / (SELECT n FROM n) + p54.p) AS rank FROM p54),
+c54 AS MATERIALIZED (SELECT count(*) AS c FROM r54 JOIN r53 ON r54.id = r53.id WHERE r53.rank IS NOT NULL AND abs(r54.rank - r53.rank) > 0.001),
+p55 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r54 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m55 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p55),
+r55 AS MATERIALIZED (SELECT p55.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m55) / (SELECT n FROM n) + p55.p) AS rank FROM p55),
+c55 AS MATERIALIZED (SELECT count(*) AS c FROM r55 JOIN r54 ON r55.id = r54.id WHERE r54.rank IS NOT NULL AND abs(r55.rank - r54.rank) > 0.001),
+p56 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r55 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m56 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p56),
+r56 AS MATERIALIZED (SELECT p56.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m56) / (SELECT n FROM n) + p56.p) AS rank FROM p56),
+c56 AS MATERIALIZED (SELECT count(*) AS c FROM r56 JOIN r55 ON r56.id = r55.id WHERE r55.rank IS NOT NULL AND abs(r56.rank - r55.rank) > 0.001),
+p57 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r56 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m57 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p57),
+r57 AS MATERIALIZED (SELECT p57.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m57) / (SELECT n FROM n) + p57.p) AS rank FROM p57),
+c57 AS MATERIALIZED (SELECT count(*) AS c FROM r57 JOIN r56 ON r57.id = r56.id WHERE r56.rank IS NOT NULL AND abs(r57.rank - r56.rank) > 0.001),
+p58 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r57 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m58 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p58),
+r58 AS MATERIALIZED (SELECT p58.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m58) / (SELECT n FROM n) + p58.p) AS rank FROM p58),
+c58 AS MATERIALIZED (SELECT count(*) AS c FROM r58 JOIN r57 ON r58.id = r57.id WHERE r57.rank IS NOT NULL AND abs(r58.rank - r57.rank) > 0.001),
+p59 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r58 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m59 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p59),
+r59 AS MATERIALIZED (SELECT p59.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m59) / (SELECT n FROM n) + p59.p) AS rank FROM p59),
+c59 AS MATERIALIZED (SELECT count(*) AS c FROM r59 JOIN r58 ON r59.id = r58.id WHERE r58.rank IS NOT NULL AND abs(r59.rank - r58.rank) > 0.001),
+p60 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r59 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m60 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p60),
+r60 AS MATERIALIZED (SELECT p60.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m60) / (SELECT n FROM n) + p60.p) AS rank FROM p60),
+c60 AS MATERIALIZED (SELECT count(*) AS c FROM r60 JOIN r59 ON r60.id = r59.id WHERE r59.rank IS NOT NULL AND abs(r60.rank - r59.rank) > 0.001),
+p61 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r60 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m61 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p61),
+r61 AS MATERIALIZED (SELECT p61.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m61) / (SELECT n FROM n) + p61.p) AS rank FROM p61),
+c61 AS MATERIALIZED (SELECT count(*) AS c FROM r61 JOIN r60 ON r61.id = r60.id WHERE r60.rank IS NOT NULL AND abs(r61.rank - r60.rank) > 0.001),
+p62 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r61 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m62 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p62),
+r62 AS MATERIALIZED (SELECT p62.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m62) / (SELECT n FROM n) + p62.p) AS rank FROM p62),
+c62 AS MATERIALIZED (SELECT count(*) AS c FROM r62 JOIN r61 ON r62.id = r61.id WHERE r61.rank IS NOT NULL AND abs(r62.rank - r61.rank) > 0.001),
+p63 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r62 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m63 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p63),
+r63 AS MATERIALIZED (SELECT p63.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m63) / (SELECT n FROM n) + p63.p) AS rank FROM p63),
+c63 AS MATERIALIZED (SELECT count(*) AS c FROM r63 JOIN r62 ON r63.id = r62.id WHERE r62.rank IS NOT NULL AND abs(r63.rank - r62.rank) > 0.001),
+p64 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r63 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m64 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p64),
+r64 AS MATERIALIZED (SELECT p64.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m64) / (SELECT n FROM n) + p64.p) AS rank FROM p64),
+c64 AS MATERIALIZED (SELECT count(*) AS c FROM r64 JOIN r63 ON r64.id = r63.id WHERE r63.rank IS NOT NULL AND abs(r64.rank - r63.rank) > 0.001),
+p65 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r64 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m65 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p65),
+r65 AS MATERIALIZED (SELECT p65.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m65) / (SELECT n FROM n) + p65.p) AS rank FROM p65),
+c65 AS MATERIALIZED (SELECT count(*) AS c FROM r65 JOIN r64 ON r65.id = r64.id WHERE r64.rank IS NOT NULL AND abs(r65.rank - r64.rank) > 0.001),
+p66 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r65 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m66 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p66),
+r66 AS MATERIALIZED (SELECT p66.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m66) / (SELECT n FROM n) + p66.p) AS rank FROM p66),
+c66 AS MATERIALIZED (SELECT count(*) AS c FROM r66 JOIN r65 ON r66.id = r65.id WHERE r65.rank IS NOT NULL AND abs(r66.rank - r65.rank) > 0.001),
+p67 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r66 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m67 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p67),
+r67 AS MATERIALIZED (SELECT p67.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m67) / (SELECT n FROM n) + p67.p) AS rank FROM p67),
+c67 AS MATERIALIZED (SELECT count(*) AS c FROM r67 JOIN r66 ON r67.id = r66.id WHERE r66.rank IS NOT NULL AND abs(r67.rank - r66.rank) > 0.001),
+p68 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r67 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m68 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p68),
+r68 AS MATERIALIZED (SELECT p68.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m68) / (SELECT n FROM n) + p68.p) AS rank FROM p68),
+c68 AS MATERIALIZED (SELECT count(*) AS c FROM r68 JOIN r67 ON r68.id = r67.id WHERE r67.rank IS NOT NULL AND abs(r68.rank - r67.rank) > 0.001),
+p69 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r68 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m69 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p69),
+r69 AS MATERIALIZED (SELECT p69.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m69) / (SELECT n FROM n) + p69.p) AS rank FROM p69),
+c69 AS MATERIALIZED (SELECT count(*) AS c FROM r69 JOIN r68 ON r69.id = r68.id WHERE r68.rank IS NOT NULL AND abs(r69.rank - r68.rank) > 0.001),
+p70 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r69 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m70 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p70),
+r70 AS MATERIALIZED (SELECT p70.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m70) / (SELECT n FROM n) + p70.p) AS rank FROM p70),
+c70 AS MATERIALIZED (SELECT count(*) AS c FROM r70 JOIN r69 ON r70.id = r69.id WHERE r69.rank IS NOT NULL AND abs(r70.rank - r69.rank) > 0.001),
+p71 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r70 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m71 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p71),
+r71 AS MATERIALIZED (SELECT p71.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m71) / (SELECT n FROM n) + p71.p) AS rank FROM p71),
+c71 AS MATERIALIZED (SELECT count(*) AS c FROM r71 JOIN r70 ON r71.id = r70.id WHERE r70.rank IS NOT NULL AND abs(r71.rank - r70.rank) > 0.001),
+p72 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r71 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m72 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p72),
+r72 AS MATERIALIZED (SELECT p72.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m72) / (SELECT n FROM n) + p72.p) AS rank FROM p72),
+c72 AS MATERIALIZED (SELECT count(*) AS c FROM r72 JOIN r71 ON r72.id = r71.id WHERE r71.rank IS NOT NULL AND abs(r72.rank - r71.rank) > 0.001),
+p73 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r72 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m73 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p73),
+r73 AS MATERIALIZED (SELECT p73.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m73) / (SELECT n FROM n) + p73.p) AS rank FROM p73),
+c73 AS MATERIALIZED (SELECT count(*) AS c FROM r73 JOIN r72 ON r73.id = r72.id WHERE r72.rank IS NOT NULL AND abs(r73.rank - r72.rank) > 0.001),
+p74 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r73 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m74 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p74),
+r74 AS MATERIALIZED (SELECT p74.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m74) / (SELECT n FROM n) + p74.p) AS rank FROM p74),
+c74 AS MATERIALIZED (SELECT count(*) AS c FROM r74 JOIN r73 ON r74.id = r73.id WHERE r73.rank IS NOT NULL AND abs(r74.rank - r73.rank) > 0.001),
+p75 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r74 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m75 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p75),
+r75 AS MATERIALIZED (SELECT p75.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m75) / (SELECT n FROM n) + p75.p) AS rank FROM p75),
+c75 AS MATERIALIZED (SELECT count(*) AS c FROM r75 JOIN r74 ON r75.id = r74.id WHERE r74.rank IS NOT NULL AND abs(r75.rank - r74.rank) > 0.001),
+p76 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r75 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m76 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p76),
+r76 AS MATERIALIZED (SELECT p76.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m76) / (SELECT n FROM n) + p76.p) AS rank FROM p76),
+c76 AS MATERIALIZED (SELECT count(*) AS c FROM r76 JOIN r75 ON r76.id = r75.id WHERE r75.rank IS NOT NULL AND abs(r76.rank - r75.rank) > 0.001),
+p77 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r76 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m77 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p77),
+r77 AS MATERIALIZED (SELECT p77.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m77) / (SELECT n FROM n) + p77.p) AS rank FROM p77),
+c77 AS MATERIALIZED (SELECT count(*) AS c FROM r77 JOIN r76 ON r77.id = r76.id WHERE r76.rank IS NOT NULL AND abs(r77.rank - r76.rank) > 0.001),
+p78 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r77 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m78 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p78),
+r78 AS MATERIALIZED (SELECT p78.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m78) / (SELECT n FROM n) + p78.p) AS rank FROM p78),
+c78 AS MATERIALIZED (SELECT count(*) AS c FROM r78 JOIN r77 ON r78.id = r77.id WHERE r77.rank IS NOT NULL AND abs(r78.rank - r77.rank) > 0.001),
+p79 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r78 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m79 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p79),
+r79 AS MATERIALIZED (SELECT p79.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m79) / (SELECT n FROM n) + p79.p) AS rank FROM p79),
+c79 AS MATERIALIZED (SELECT count(*) AS c FROM r79 JOIN r78 ON r79.id = r78.id WHERE r78.rank IS NOT NULL AND abs(r79.rank - r78.rank) > 0.001),
+p80 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r79 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m80 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p80),
+r80 AS MATERIALIZED (SELECT p80.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m80) / (SELECT n FROM n) + p80.p) AS rank FROM p80),
+c80 AS MATERIALIZED (SELECT count(*) AS c FROM r80 JOIN r79 ON r80.id = r79.id WHERE r79.rank IS NOT NULL AND abs(r80.rank - r79.rank) > 0.001),
+p81 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r80 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m81 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p81),
+r81 AS MATERIALIZED (SELECT p81.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m81) / (SELECT n FROM n) + p81.p) AS rank FROM p81),
+c81 AS MATERIALIZED (SELECT count(*) AS c FROM r81 JOIN r80 ON r81.id = r80.id WHERE r80.rank IS NOT NULL AND abs(r81.rank - r80.rank) > 0.001),
+p82 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r81 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m82 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p82),
+r82 AS MATERIALIZED (SELECT p82.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m82) / (SELECT n FROM n) + p82.p) AS rank FROM p82),
+c82 AS MATERIALIZED (SELECT count(*) AS c FROM r82 JOIN r81 ON r82.id = r81.id WHERE r81.rank IS NOT NULL AND abs(r82.rank - r81.rank) > 0.001),
+p83 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r82 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m83 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p83),
+r83 AS MATERIALIZED (SELECT p83.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m83) / (SELECT n FROM n) + p83.p) AS rank FROM p83),
+c83 AS MATERIALIZED (SELECT count(*) AS c FROM r83 JOIN r82 ON r83.id = r82.id WHERE r82.rank IS NOT NULL AND abs(r83.rank - r82.rank) > 0.001),
+p84 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r83 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m84 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p84),
+r84 AS MATERIALIZED (SELECT p84.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m84) / (SELECT n FROM n) + p84.p) AS rank FROM p84),
+c84 AS MATERIALIZED (SELECT count(*) AS c FROM r84 JOIN r83 ON r84.id = r83.id WHERE r83.rank IS NOT NULL AND abs(r84.rank - r83.rank) > 0.001),
+p85 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r84 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m85 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p85),
+r85 AS MATERIALIZED (SELECT p85.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m85) / (SELECT n FROM n) + p85.p) AS rank FROM p85),
+c85 AS MATERIALIZED (SELECT count(*) AS c FROM r85 JOIN r84 ON r85.id = r84.id WHERE r84.rank IS NOT NULL AND abs(r85.rank - r84.rank) > 0.001),
+p86 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r85 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m86 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p86),
+r86 AS MATERIALIZED (SELECT p86.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m86) / (SELECT n FROM n) + p86.p) AS rank FROM p86),
+c86 AS MATERIALIZED (SELECT count(*) AS c FROM r86 JOIN r85 ON r86.id = r85.id WHERE r85.rank IS NOT NULL AND abs(r86.rank - r85.rank) > 0.001),
+p87 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r86 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m87 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p87),
+r87 AS MATERIALIZED (SELECT p87.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m87) / (SELECT n FROM n) + p87.p) AS rank FROM p87),
+c87 AS MATERIALIZED (SELECT count(*) AS c FROM r87 JOIN r86 ON r87.id = r86.id WHERE r86.rank IS NOT NULL AND abs(r87.rank - r86.rank) > 0.001),
+p88 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r87 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m88 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p88),
+r88 AS MATERIALIZED (SELECT p88.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m88) / (SELECT n FROM n) + p88.p) AS rank FROM p88),
+c88 AS MATERIALIZED (SELECT count(*) AS c FROM r88 JOIN r87 ON r88.id = r87.id WHERE r87.rank IS NOT NULL AND abs(r88.rank - r87.rank) > 0.001),
+p89 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r88 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m89 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p89),
+r89 AS MATERIALIZED (SELECT p89.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m89) / (SELECT n FROM n) + p89.p) AS rank FROM p89),
+c89 AS MATERIALIZED (SELECT count(*) AS c FROM r89 JOIN r88 ON r89.id = r88.id WHERE r88.rank IS NOT NULL AND abs(r89.rank - r88.rank) > 0.001),
+p90 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r89 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m90 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p90),
+r90 AS MATERIALIZED (SELECT p90.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m90) / (SELECT n FROM n) + p90.p) AS rank FROM p90),
+c90 AS MATERIALIZED (SELECT count(*) AS c FROM r90 JOIN r89 ON r90.id = r89.id WHERE r89.rank IS NOT NULL AND abs(r90.rank - r89.rank) > 0.001),
+p91 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r90 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m91 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p91),
+r91 AS MATERIALIZED (SELECT p91.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m91) / (SELECT n FROM n) + p91.p) AS rank FROM p91),
+c91 AS MATERIALIZED (SELECT count(*) AS c FROM r91 JOIN r90 ON r91.id = r90.id WHERE r90.rank IS NOT NULL AND abs(r91.rank - r90.rank) > 0.001),
+p92 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r91 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m92 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p92),
+r92 AS MATERIALIZED (SELECT p92.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m92) / (SELECT n FROM n) + p92.p) AS rank FROM p92),
+c92 AS MATERIALIZED (SELECT count(*) AS c FROM r92 JOIN r91 ON r92.id = r91.id WHERE r91.rank IS NOT NULL AND abs(r92.rank - r91.rank) > 0.001),
+p93 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r92 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m93 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p93),
+r93 AS MATERIALIZED (SELECT p93.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m93) / (SELECT n FROM n) + p93.p) AS rank FROM p93),
+c93 AS MATERIALIZED (SELECT count(*) AS c FROM r93 JOIN r92 ON r93.id = r92.id WHERE r92.rank IS NOT NULL AND abs(r93.rank - r92.rank) > 0.001),
+p94 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r93 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m94 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p94),
+r94 AS MATERIALIZED (SELECT p94.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m94) / (SELECT n FROM n) + p94.p) AS rank FROM p94),
+c94 AS MATERIALIZED (SELECT count(*) AS c FROM r94 JOIN r93 ON r94.id = r93.id WHERE r93.rank IS NOT NULL AND abs(r94.rank - r93.rank) > 0.001),
+p95 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r94 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m95 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p95),
+r95 AS MATERIALIZED (SELECT p95.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m95) / (SELECT n FROM n) + p95.p) AS rank FROM p95),
+c95 AS MATERIALIZED (SELECT count(*) AS c FROM r95 JOIN r94 ON r95.id = r94.id WHERE r94.rank IS NOT NULL AND abs(r95.rank - r94.rank) > 0.001),
+p96 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r95 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m96 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p96),
+r96 AS MATERIALIZED (SELECT p96.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m96) / (SELECT n FROM n) + p96.p) AS rank FROM p96),
+c96 AS MATERIALIZED (SELECT count(*) AS c FROM r96 JOIN r95 ON r96.id = r95.id WHERE r95.rank IS NOT NULL AND abs(r96.rank - r95.rank) > 0.001),
+p97 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r96 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m97 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p97),
+r97 AS MATERIALIZED (SELECT p97.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m97) / (SELECT n FROM n) + p97.p) AS rank FROM p97),
+c97 AS MATERIALIZED (SELECT count(*) AS c FROM r97 JOIN r96 ON r97.id = r96.id WHERE r96.rank IS NOT NULL AND abs(r97.rank - r96.rank) > 0.001),
+p98 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r97 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m98 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p98),
+r98 AS MATERIALIZED (SELECT p98.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m98) / (SELECT n FROM n) + p98.p) AS rank FROM p98),
+c98 AS MATERIALIZED (SELECT count(*) AS c FROM r98 JOIN r97 ON r98.id = r97.id WHERE r97.rank IS NOT NULL AND abs(r98.rank - r97.rank) > 0.001),
+p99 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r98 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m99 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p99),
+r99 AS MATERIALIZED (SELECT p99.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m99) / (SELECT n FROM n) + p99.p) AS rank FROM p99),
+c99 AS MATERIALIZED (SELECT count(*) AS c FROM r99 JOIN r98 ON r99.id = r98.id WHERE r98.rank IS NOT NULL AND abs(r99.rank - r98.rank) > 0.001),
+p100 AS MATERIALIZED (SELECT k.id, coalesce(s.s, 0.0) AS p FROM k LEFT JOIN (SELECT o.dst, sum(r.rank / o.deg) AS s FROM occ o JOIN r99 r ON o.src = r.id GROUP BY o.dst) s ON k.id = s.dst),
+m100 AS MATERIALIZED (SELECT (SELECT n FROM n) - sum(p) AS m FROM p100),
+r100 AS MATERIALIZED (SELECT p100.id, 0.15000000000000002 + 0.85 * ((SELECT m FROM m100) / (SELECT n FROM n) + p100.p) AS rank FROM p100),
+c100 AS MATERIALIZED (SELECT count(*) AS c FROM r100 JOIN r99 ON r100.id = r99.id WHERE r99.rank IS NOT NULL AND abs(r100.rank - r99.rank) > 0.001),
+trace AS MATERIALIZED (SELECT 1 AS round, (SELECT m FROM m1) AS m, (SELECT c FROM c1) AS c UNION ALL SELECT 2 AS round, (SELECT m FROM m2) AS m, (SELECT c FROM c2) AS c UNION ALL SELECT 3 AS round, (SELECT m FROM m3) AS m, (SELECT c FROM c3) AS c UNION ALL SELECT 4 AS round, (SELECT m FROM m4) AS m, (SELECT c FROM c4) AS c UNION ALL SELECT 5 AS round, (SELECT m FROM m5) AS m, (SELECT c FROM c5) AS c UNION ALL SELECT 6 AS round, (SELECT m FROM m6) AS m, (SELECT c FROM c6) AS c UNION ALL SELECT 7 AS round, (SELECT m FROM m7) AS m, (SELECT c FROM c7) AS c UNION ALL SELECT 8 AS round, (SELECT m FROM m8) AS m, (SELECT c FROM c8) AS c UNION ALL SELECT 9 AS round, (SELECT m FROM m9) AS m, (SELECT c FROM c9) AS c UNION ALL SELECT 10 AS round, (SELECT m FROM m10) AS m, (SELECT c FROM c10) AS c UNION ALL SELECT 11 AS round, (SELECT m FROM m11) AS m, (SELECT c FROM c11) AS c UNION ALL SELECT 12 AS round, (SELECT m FROM m12) AS m, (SELECT c FROM c12) AS c UNION ALL SELECT 13 AS round, (SELECT m FROM m13) AS m, (SELECT c FROM c13) AS c UNION ALL SELECT 14 AS round, (SELECT m FROM m14) AS m, (SELECT c FROM c14) AS c UNION ALL SELECT 15 AS round, (SELECT m FROM m15) AS m, (SELECT c FROM c15) AS c UNION ALL SELECT 16 AS round, (SELECT m FROM m16) AS m, (SELECT c FROM c16) AS c UNION ALL SELECT 17 AS round, (SELECT m FROM m17) AS m, (SELECT c FROM c17) AS c UNION ALL SELECT 18 AS round, (SELECT m FROM m18) AS m, (SELECT c FROM c18) AS c UNION ALL SELECT 19 AS round, (SELECT m FROM m19) AS m, (SELECT c FROM c19) AS c UNION ALL SELECT 20 AS round, (SELECT m FROM m20) AS m, (SELECT c FROM c20) AS c UNION ALL SELECT 21 AS round, (SELECT m FROM m21) AS m, (SELECT c FROM c21) AS c UNION ALL SELECT 22 AS round, (SELECT m FROM m22) AS m, (SELECT c FROM c22) AS c UNION ALL SELECT 23 AS round, (SELECT m FROM m23) AS m, (SELECT c FROM c23) AS c UNION ALL SELECT 24 AS round, (SELECT m FROM m24) AS m, (SELECT c FROM c24) AS c UNION ALL SELECT 25 AS round, (SELECT m FROM m25) AS m, (SELECT c FROM c25) AS c UNION ALL SELECT 26 AS round, (SELECT m FROM m26) AS m, (SELECT c FROM c26) AS c UNION ALL SELECT 27 AS round, (SELECT m FROM m27) AS m, (SELECT c FROM c27) AS c UNION ALL SELECT 28 AS round, (SELECT m FROM m28) AS m, (SELECT c FROM c28) AS c UNION ALL SELECT 29 AS round, (SELECT m FROM m29) AS m, (SELECT c FROM c29) AS c UNION ALL SELECT 30 AS round, (SELECT m FROM m30) AS m, (SELECT c FROM c30) AS c UNION ALL SELECT 31 AS round, (SELECT m FROM m31) AS m, (SELECT c FROM c31) AS c UNION ALL SELECT 32 AS round, (SELECT m FROM m32) AS m, (SELECT c FROM c32) AS c UNION ALL SELECT 33 AS round, (SELECT m FROM m33) AS m, (SELECT c FROM c33) AS c UNION ALL SELECT 34 AS round, (SELECT m FROM m34) AS m, (SELECT c FROM c34) AS c UNION ALL SELECT 35 AS round, (SELECT m FROM m35) AS m, (SELECT c FROM c35) AS c UNION ALL SELECT 36 AS round, (SELECT m FROM m36) AS m, (SELECT c FROM c36) AS c UNION ALL SELECT 37 AS round, (SELECT m FROM m37) AS m, (SELECT c FROM c37) AS c UNION ALL SELECT 38 AS round, (SELECT m FROM m38) AS m, (SELECT c FROM c38) AS c UNION ALL SELECT 39 AS round, (SELECT m FROM m39) AS m, (SELECT c FROM c39) AS c UNION ALL SELECT 40 AS round, (SELECT m FROM m40) AS m, (SELECT c FROM c40) AS c UNION ALL SELECT 41 AS round, (SELECT m FROM m41) AS m, (SELECT c FROM c41) AS c UNION ALL SELECT 42 AS round, (SELECT m FROM m42) AS m, (SELECT c FROM c42) AS c UNION ALL SELECT 43 AS round, (SELECT m FROM m43) AS m, (SELECT c FROM c43) AS c UNION ALL SELECT 44 AS round, (SELECT m FROM m44) AS m, (SELECT c FROM c44) AS c UNION ALL SELECT 45 AS round, (SELECT m FROM m45) AS m, (SELECT c FROM c45) AS c UNION ALL SELECT 46 AS round, (SELECT m FROM m46) AS m, (SELECT c FROM c46) AS c UNION ALL SELECT 47 AS round, (SELECT m FROM m47) AS m, (SELECT c FROM c47) AS c UNION ALL SELECT 48 AS round, (SELECT m FROM m48) AS m, (SELECT c FROM c48) AS c UNION ALL SELECT 49 AS round, (SELECT m FROM m49) AS m, (SELECT c FROM c49) AS c UNION ALL SELECT 50 AS round, (SELECT m FROM m50) AS m, (SELECT c FROM c50) AS c UNION ALL SELECT 51 AS round, (SELECT m FROM m51) AS m, (SELECT c FROM c51) AS c UNION ALL SELECT 52 AS round, (SELECT m FROM m52) AS m, (SELECT c FROM c52) AS c UNION ALL SELECT 53 AS round, (SELECT m FROM m53) AS m, (SELECT c FROM c53) AS c UNION ALL SELECT 54 AS round, (SELECT m FROM m54) AS m, (SELECT c FROM c54) AS c UNION ALL SELECT 55 AS round, (SELECT m FROM m55) AS m, (SELECT c FROM c55) AS c UNION ALL SELECT 56 AS round, (SELECT m FROM m56) AS m, (SELECT c FROM c56) AS c UNION ALL SELECT 57 AS round, (SELECT m FROM m57) AS m, (SELECT c FROM c57) AS c UNION ALL SELECT 58 AS round, (SELECT m FROM m58) AS m, (SELECT c FROM c58) AS c UNION ALL SELECT 59 AS round, (SELECT m FROM m59) AS m, (SELECT c FROM c59) AS c UNION ALL SELECT 60 AS round, (SELECT m FROM m60) AS m, (SELECT c FROM c60) AS c UNION ALL SELECT 61 AS round, (SELECT m FROM m61) AS m, (SELECT c FROM c61) AS c UNION ALL SELECT 62 AS round, (SELECT m FROM m62) AS m, (SELECT c FROM c62) AS c UNION ALL SELECT 63 AS round, (SELECT m FROM m63) AS m, (SELECT c FROM c63) AS c UNION ALL SELECT 64 AS round, (SELECT m FROM m64) AS m, (SELECT c FROM c64) AS c UNION ALL SELECT 65 AS round, (SELECT m FROM m65) AS m, (SELECT c FROM c65) AS c UNION ALL SELECT 66 AS round, (SELECT m FROM m66) AS m, (SELECT c FROM c66) AS c UNION ALL SELECT 67 AS round, (SELECT m FROM m67) AS m, (SELECT c FROM c67) AS c UNION ALL SELECT 68 AS round, (SELECT m FROM m68) AS m, (SELECT c FROM c68) AS c UNION ALL SELECT 69 AS round, (SELECT m FROM m69) AS m, (SELECT c FROM c69) AS c UNION ALL SELECT 70 AS round, (SELECT m FROM m70) AS m, (SELECT c FROM c70) AS c UNION ALL SELECT 71 AS round, (SELECT m FROM m71) AS m, (SELECT c FROM c71) AS c UNION ALL SELECT 72 AS round, (SELECT m FROM m72) AS m, (SELECT c FROM c72) AS c UNION ALL SELECT 73 AS round, (SELECT m FROM m73) AS m, (SELECT c FROM c73) AS c UNION ALL SELECT 74 AS round, (SELECT m FROM m74) AS m, (SELECT c FROM c74) AS c UNION ALL SELECT 75 AS round, (SELECT m FROM m75) AS m, (SELECT c FROM c75) AS c UNION ALL SELECT 76 AS round, (SELECT m FROM m76) AS m, (SELECT c FROM c76) AS c UNION ALL SELECT 77 AS round, (SELECT m FROM m77) AS m, (SELECT c FROM c77) AS c UNION ALL SELECT 78 AS round, (SELECT m FROM m78) AS m, (SELECT c FROM c78) AS c UNION ALL SELECT 79 AS round, (SELECT m FROM m79) AS m, (SELECT c FROM c79) AS c UNION ALL SELECT 80 AS round, (SELECT m FROM m80) AS m, (SELECT c FROM c80) AS c UNION ALL SELECT 81 AS round, (SELECT m FROM m81) AS m, (SELECT c FROM c81) AS c UNION ALL SELECT 82 AS round, (SELECT m FROM m82) AS m, (SELECT c FROM c82) AS c UNION ALL SELECT 83 AS round, (SELECT m FROM m83) AS m, (SELECT c FROM c83) AS c UNION ALL SELECT 84 AS round, (SELECT m FROM m84) AS m, (SELECT c FROM c84) AS c UNION ALL SELECT 85 AS round, (SELECT m FROM m85) AS m, (SELECT c FROM c85) AS c UNION ALL SELECT 86 AS round, (SELECT m FROM m86) AS m, (SELECT c FROM c86) AS c UNION ALL SELECT 87 AS round, (SELECT m FROM m87) AS m, (SELECT c FROM c87) AS c UNION ALL SELECT 88 AS round, (SELECT m FROM m88) AS m, (SELECT c FROM c88) AS c UNION ALL SELECT 89 AS round, (SELECT m FROM m89) AS m, (SELECT c FROM c89) AS c UNION ALL SELECT 90 AS round, (SELECT m FROM m90) AS m, (SELECT c FROM c90) AS c UNION ALL SELECT 91 AS round, (SELECT m FROM m91) AS m, (SELECT c FROM c91) AS c UNION ALL SELECT 92 AS round, (SELECT m FROM m92) AS m, (SELECT c FROM c92) AS c UNION ALL SELECT 93 AS round, (SELECT m FROM m93) AS m, (SELECT c FROM c93) AS c UNION ALL SELECT 94 AS round, (SELECT m FROM m94) AS m, (SELECT c FROM c94) AS c UNION ALL SELECT 95 AS round, (SELECT m FROM m95) AS m, (SELECT c FROM c95) AS c UNION ALL SELECT 96 AS round, (SELECT m FROM m96) AS m, (SELECT c FROM c96) AS c UNION ALL SELECT 97 AS round, (SELECT m FROM m97) AS m, (SELECT c FROM c97) AS c UNION ALL SELECT 98 AS round, (SELECT m FROM m98) AS m, (SELECT c FROM c98) AS c UNION ALL SELECT 99 AS round, (SELECT m FROM m99) AS m, (SELECT c FROM c99) AS c UNION ALL SELECT 100 AS round, (SELECT m FROM m100) AS m, (SELECT c FROM c100) AS c),
+stop AS (SELECT min(round) AS round FROM trace WHERE c < 0.01 * (SELECT n FROM n)),
+final AS (SELECT id, rank FROM r1 WHERE (SELECT round FROM stop) = 1 UNION ALL SELECT id, rank FROM r2 WHERE (SELECT round FROM stop) = 2 UNION ALL SELECT id, rank FROM r3 WHERE (SELECT round FROM stop) = 3 UNION ALL SELECT id, rank FROM r4 WHERE (SELECT round FROM stop) = 4 UNION ALL SELECT id, rank FROM r5 WHERE (SELECT round FROM stop) = 5 UNION ALL SELECT id, rank FROM r6 WHERE (SELECT round FROM stop) = 6 UNION ALL SELECT id, rank FROM r7 WHERE (SELECT round FROM stop) = 7 UNION ALL SELECT id, rank FROM r8 WHERE (SELECT round FROM stop) = 8 UNION ALL SELECT id, rank FROM r9 WHERE (SELECT round FROM stop) = 9 UNION ALL SELECT id, rank FROM r10 WHERE (SELECT round FROM stop) = 10 UNION ALL SELECT id, rank FROM r11 WHERE (SELECT round FROM stop) = 11 UNION ALL SELECT id, rank FROM r12 WHERE (SELECT round FROM stop) = 12 UNION ALL SELECT id, rank FROM r13 WHERE (SELECT round FROM stop) = 13 UNION ALL SELECT id, rank FROM r14 WHERE (SELECT round FROM stop) = 14 UNION ALL SELECT id, rank FROM r15 WHERE (SELECT round FROM stop) = 15 UNION ALL SELECT id, rank FROM r16 WHERE (SELECT round FROM stop) = 16 UNION ALL SELECT id, rank FROM r17 WHERE (SELECT round FROM stop) = 17 UNION ALL SELECT id, rank FROM r18 WHERE (SELECT round FROM stop) = 18 UNION ALL SELECT id, rank FROM r19 WHERE (SELECT round FROM stop) = 19 UNION ALL SELECT id, rank FROM r20 WHERE (SELECT round FROM stop) = 20 UNION ALL SELECT id, rank FROM r21 WHERE (SELECT round FROM stop) = 21 UNION ALL SELECT id, rank FROM r22 WHERE (SELECT round FROM stop) = 22 UNION ALL SELECT id, rank FROM r23 WHERE (SELECT round FROM stop) = 23 UNION ALL SELECT id, rank FROM r24 WHERE (SELECT round FROM stop) = 24 UNION ALL SELECT id, rank FROM r25 WHERE (SELECT round FROM stop) = 25 UNION ALL SELECT id, rank FROM r26 WHERE (SELECT round FROM stop) = 26 UNION ALL SELECT id, rank FROM r27 WHERE (SELECT round FROM stop) = 27 UNION ALL SELECT id, rank FROM r28 WHERE (SELECT round FROM stop) = 28 UNION ALL SELECT id, rank FROM r29 WHERE (SELECT round FROM stop) = 29 UNION ALL SELECT id, rank FROM r30 WHERE (SELECT round FROM stop) = 30 UNION ALL SELECT id, rank FROM r31 WHERE (SELECT round FROM stop) = 31 UNION ALL SELECT id, rank FROM r32 WHERE (SELECT round FROM stop) = 32 UNION ALL SELECT id, rank FROM r33 WHERE (SELECT round FROM stop) = 33 UNION ALL SELECT id, rank FROM r34 WHERE (SELECT round FROM stop) = 34 UNION ALL SELECT id, rank FROM r35 WHERE (SELECT round FROM stop) = 35 UNION ALL SELECT id, rank FROM r36 WHERE (SELECT round FROM stop) = 36 UNION ALL SELECT id, rank FROM r37 WHERE (SELECT round FROM stop) = 37 UNION ALL SELECT id, rank FROM r38 WHERE (SELECT round FROM stop) = 38 UNION ALL SELECT id, rank FROM r39 WHERE (SELECT round FROM stop) = 39 UNION ALL SELECT id, rank FROM r40 WHERE (SELECT round FROM stop) = 40 UNION ALL SELECT id, rank FROM r41 WHERE (SELECT round FROM stop) = 41 UNION ALL SELECT id, rank FROM r42 WHERE (SELECT round FROM stop) = 42 UNION ALL SELECT id, rank FROM r43 WHERE (SELECT round FROM stop) = 43 UNION ALL SELECT id, rank FROM r44 WHERE (SELECT round FROM stop) = 44 UNION ALL SELECT id, rank FROM r45 WHERE (SELECT round FROM stop) = 45 UNION ALL SELECT id, rank FROM r46 WHERE (SELECT round FROM stop) = 46 UNION ALL SELECT id, rank FROM r47 WHERE (SELECT round FROM stop) = 47 UNION ALL SELECT id, rank FROM r48 WHERE (SELECT round FROM stop) = 48 UNION ALL SELECT id, rank FROM r49 WHERE (SELECT round FROM stop) = 49 UNION ALL SELECT id, rank FROM r50 WHERE (SELECT round FROM stop) = 50 UNION ALL SELECT id, rank FROM r51 WHERE (SELECT round FROM stop) = 51 UNION ALL SELECT id, rank FROM r52 WHERE (SELECT round FROM stop) = 52 UNION ALL SELECT id, rank FROM r53 WHERE (SELECT round FROM stop) = 53 UNION ALL SELECT id, rank FROM r54 WHERE (SELECT round FROM stop) = 54 UNION ALL SELECT id, rank FROM r55 WHERE (SELECT round FROM stop) = 55 UNION ALL SELECT id, rank FROM r56 WHERE (SELECT round FROM stop) = 56 UNION ALL SELECT id, rank FROM r57 WHERE (SELECT round FROM stop) = 57 UNION ALL SELECT id, rank FROM r58 WHERE (SELECT round FROM stop) = 58 UNION ALL SELECT id, rank FROM r59 WHERE (SELECT round FROM stop) = 59 UNION ALL SELECT id, rank FROM r60 WHERE (SELECT round FROM stop) = 60 UNION ALL SELECT id, rank FROM r61 WHERE (SELECT round FROM stop) = 61 UNION ALL SELECT id, rank FROM r62 WHERE (SELECT round FROM stop) = 62 UNION ALL SELECT id, rank FROM r63 WHERE (SELECT round FROM stop) = 63 UNION ALL SELECT id, rank FROM r64 WHERE (SELECT round FROM stop) = 64 UNION ALL SELECT id, rank FROM r65 WHERE (SELECT round FROM stop) = 65 UNION ALL SELECT id, rank FROM r66 WHERE (SELECT round FROM stop) = 66 UNION ALL SELECT id, rank FROM r67 WHERE (SELECT round FROM stop) = 67 UNION ALL SELECT id, rank FROM r68 WHERE (SELECT round FROM stop) = 68 UNION ALL SELECT id, rank FROM r69 WHERE (SELECT round FROM stop) = 69 UNION ALL SELECT id, rank FROM r70 WHERE (SELECT round FROM stop) = 70 UNION ALL SELECT id, rank FROM r71 WHERE (SELECT round FROM stop) = 71 UNION ALL SELECT id, rank FROM r72 WHERE (SELECT round FROM stop) = 72 UNION ALL SELECT id, rank FROM r73 WHERE (SELECT round FROM stop) = 73 UNION ALL SELECT id, rank FROM r74 WHERE (SELECT round FROM stop) = 74 UNION ALL SELECT id, rank FROM r75 WHERE (SELECT round FROM stop) = 75 UNION ALL SELECT id, rank FROM r76 WHERE (SELECT round FROM stop) = 76 UNION ALL SELECT id, rank FROM r77 WHERE (SELECT round FROM stop) = 77 UNION ALL SELECT id, rank FROM r78 WHERE (SELECT round FROM stop) = 78 UNION ALL SELECT id, rank FROM r79 WHERE (SELECT round FROM stop) = 79 UNION ALL SELECT id, rank FROM r80 WHERE (SELECT round FROM stop) = 80 UNION ALL SELECT id, rank FROM r81 WHERE (SELECT round FROM stop) = 81 UNION ALL SELECT id, rank FROM r82 WHERE (SELECT round FROM stop) = 82 UNION ALL SELECT id, rank FROM r83 WHERE (SELECT round FROM stop) = 83 UNION ALL SELECT id, rank FROM r84 WHERE (SELECT round FROM stop) = 84 UNION ALL SELECT id, rank FROM r85 WHERE (SELECT round FROM stop) = 85 UNION ALL SELECT id, rank FROM r86 WHERE (SELECT round FROM stop) = 86 UNION ALL SELECT id, rank FROM r87 WHERE (SELECT round FROM stop) = 87 UNION ALL SELECT id, rank FROM r88 WHERE (SELECT round FROM stop) = 88 UNION ALL SELECT id, rank FROM r89 WHERE (SELECT round FROM stop) = 89 UNION ALL SELECT id, rank FROM r90 WHERE (SELECT round FROM stop) = 90 UNION ALL SELECT id, rank FROM r91 WHERE (SELECT round FROM stop) = 91 UNION ALL SELECT id, rank FROM r92 WHERE (SELECT round FROM stop) = 92 UNION ALL SELECT id, rank FROM r93 WHERE (SELECT round FROM stop) = 93 UNION ALL SELECT id, rank FROM r94 WHERE (SELECT round FROM stop) = 94 UNION ALL SELECT id, rank FROM r95 WHERE (SELECT round FROM stop) = 95 UNION ALL SELECT id, rank FROM r96 WHERE (SELECT round FROM stop) = 96 UNION ALL SELECT id, rank FROM r97 WHERE (SELECT round FROM stop) = 97 UNION ALL SELECT id, rank FROM r98 WHERE (SELECT round FROM stop) = 98 UNION ALL SELECT id, rank FROM r99 WHERE (SELECT round FROM stop) = 99 UNION ALL SELECT id, rank FROM r100 WHERE (SELECT round FROM stop) = 100)
+SELECT CAST((SELECT n FROM n) AS BIGINT) AS pages, (SELECT count(*) FROM final) AS ranked, (SELECT sum(rank) FROM final) AS rank_sum, (SELECT m FROM trace WHERE round = (SELECT round FROM stop)) AS lost_mass, (SELECT n FROM n) + ((SELECT count(*) FROM final) - (SELECT n FROM n)) * (0.15 + 0.85 * (SELECT m FROM trace WHERE round = (SELECT round FROM stop)) / (SELECT n FROM n)) AS expected_sum

@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs; all run inside the JVM."""
 
-from linkgraph.functions.text import (  # noqa: F401
+from linkgraph.functions.text import (
     decimal_double,
     decoded_links,
     element_text,
@@ -12,3 +12,16 @@ from linkgraph.functions.text import (  # noqa: F401
     title_id,
     unescape_newlines,
 )
+
+__all__ = [
+    "decimal_double",
+    "decoded_links",
+    "element_text",
+    "format_tuple",
+    "normalize_title",
+    "raw_links",
+    "split_fields",
+    "strict_long",
+    "title_id",
+    "unescape_newlines",
+]

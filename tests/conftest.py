@@ -1,12 +1,8 @@
 import os
-import sys
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from linkgraph.session import build_session  # noqa: E402
+from linkgraph.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -69,8 +69,9 @@ def write_tables(folder: str, **frames: DataFrame) -> str:
     return folder
 
 
-# The small article fixture: six pages with repeats, self-links, an empty target,
-# entities, an upper-case tag, attributes and a literal backslash-n.
+# The small article fixture, made up for the tests: six pages with repeats,
+# self-links, an empty target, entities, an upper-case tag, attributes and a
+# literal backslash-n.
 ARTICLES = [
     "10\tAlpha\tx\t<a><target>Beta</target><target>Beta</target><target>Alpha</target><target>New York</target></a>",
     "20\tBeta\tx\t<a><target>newyork</target><target>Nowhere</target></a>",

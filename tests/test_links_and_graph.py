@@ -75,6 +75,7 @@ def test_merge_is_order_independent_and_replay_safe(spark):
 
 
 def test_edge_cleaning_law(spark):
+    # Edge lines made up for the test, including empty and malformed ones.
     lines = ["A\tB", "A\tB", "A\tA", "A\ta", "A\t", "A", "", "\tB", "A\tC\textra", "A\t\tX", "\t", "B\tB \r"]
     cleaned = clean_title_edges(load_title_edges(relation_frame(spark, lines)))
     got = sorted((r.src, r.dst) for r in cleaned.collect())

@@ -10,6 +10,7 @@ from tests.helpers import dump_frame, write_tables
 
 RAW = re.compile("<target>([^\n\r\x85\u2028\u2029]*?)</target>")
 
+# A small dump made up for the test, with a malformed last line.
 DUMP = [
     "1\tHub Page\td\t<a><target>Hub Page</target><target>Other</target></a>",
     "2\tOther\td\t<a><target>hub page</target><target>HubPage</target><target></target><target>Nowhere</target></a>",

@@ -9,6 +9,7 @@ from tests.helpers import adjacency_frame, dump_frame, rank_frame, relation_fram
 
 
 def test_dump_lines_are_classified(spark):
+    # Malformed and odd dump lines made up for the test.
     lines = ["", "7", "7\tTitle", "7\tTitle\tdate", "page_id\ttitle\tdate\txml", "007\tSeven\td\t<x/>",
              " 8\tEight\td\t<x/>", "9\tNine\td\t<article><target>cut", "10\tTen\t\t<x/>\textra\t",
              "11\tEleven\td\t<x/>\t\t", "99999999999999999999\tBig\td\t<x/>", "-3\tNeg\td\t<x/>"]
@@ -24,6 +25,7 @@ def test_dump_lines_are_classified(spark):
 
 
 def test_adjacency_reader_cases(spark):
+    # Well-formed and deliberately malformed adjacency lines, made up for the test.
     lines = ["1,1,2,", "1,99,2", "1,,2", "1,1,", "", "1", "1,", "x,1,2", "1,1,,2", "3,1,4,4,3", "5,1,6\r", "6,1.0,7"]
     classified = {r.line_id: (r.outcome, r.src, r.dsts) for r in
                   classify_adjacency_lines(adjacency_frame(spark, lines)).collect()}
@@ -40,6 +42,7 @@ def test_adjacency_reader_cases(spark):
 
 
 def test_rank_reader_cases(spark):
+    # Rank lines made up for the test, including a header and broken ranks.
     lines = ["10,1.5", "20,0.5,extra", "(30,2.0)", "id,rank", "", "40,abc", "50", "((60,4.5E-4))", "20,0.7"]
     got = {r.line_id: (r.id, r.rank) for r in load_rank_lines(rank_frame(spark, lines)).collect()}
     assert got == {1: (10, 1.5), 2: (20, 0.5), 3: (30, 2.0), 8: (60, 4.5e-4), 9: (20, 0.7)}
@@ -48,6 +51,7 @@ def test_rank_reader_cases(spark):
 
 
 def test_title_edge_reader_keeps_every_line(spark):
+    # Edge lines made up for the test, with missing and empty fields.
     lines = ["A\tB", "A\t", "A", "", "\tB", "A\tC\textra", "A\t\tX", "\t"]
     got = [(r.src, r.dst) for r in load_title_edges(relation_frame(spark, lines)).orderBy("line_id").collect()]
     assert got == [("A", "B"), ("A", None), ("A", None), ("", None), ("", "B"), ("A", "C"), ("A", ""), ("", None)]

@@ -42,6 +42,7 @@ def test_line_numbers_are_exact_across_splits(spark, scratch):
 
 
 def test_dump_text_round_trip(spark, scratch):
+    # The fixture articles plus an empty and a malformed line, made up for the test.
     path = os.path.join(scratch, "articles.tsv")
     with open(path, "w", encoding="utf-8") as f:
         f.write("\n".join(ARTICLES + ["", "bad line"]) + "\n")

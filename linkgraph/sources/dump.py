@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.functions.text import split_fields, strict_long
+from linkgraph.functions.text import strict_long
 
 # Quarantine reasons, in the order they are tested.
 DUMP_REASONS = ("empty", "too_few_fields", "bad_page_id")
@@ -18,22 +18,35 @@ DUMP_REASONS = ("empty", "too_few_fields", "bad_page_id")
 ARTICLE_COLUMNS = ("line_id", "dump_file", "line_no", "page_id", "title", "xml")
 
 
+# At least four tab-separated fields once trailing empty fields are dropped:
+# three tabs, then some non-tab character after the third.
+_FOUR_FIELDS = r"(?s)^(?:[^\t]*\t){3}.*[^\t]"
+
+
+def _field(line, index: int):
+    """Field ``index`` (0-based) of a tab-separated line that has more than ``index`` tabs."""
+    return F.substring_index(F.substring_index(line, "\t", index + 1), "\t", -1)
+
+
 def classify_dump_lines(lines: DataFrame) -> DataFrame:
-    """Every dump line with its parsed fields and ``reason`` (NULL when well-formed)."""
-    fields = split_fields("line", "\t")
-    parsed = lines.select(
-        "line_id", "dump_file", "line_no", "fetched_at", "line", fields.alias("_f"))
-    page_id = strict_long(F.get("_f", 0))
+    """Every dump line with its parsed fields and ``reason`` (NULL when well-formed).
+
+    Fields are cut with ``substring_index`` and the field count is tested with
+    one anchored regular expression, so a long line is scanned a few times
+    without being split into an array of copies.
+    """
+    line = F.col("line")
+    page_id = strict_long(F.substring_index(line, "\t", 1))
     reason = (
-        F.when(F.col("line") == "", F.lit("empty"))
-        .when(F.size("_f") < 4, F.lit("too_few_fields"))
+        F.when(line == "", F.lit("empty"))
+        .when(~line.rlike(_FOUR_FIELDS), F.lit("too_few_fields"))
         .when(page_id.isNull(), F.lit("bad_page_id"))
     )
-    return parsed.select(
+    return lines.select(
         "line_id", "dump_file", "line_no", "fetched_at", "line",
         page_id.alias("page_id"),
-        F.get("_f", 1).alias("title"),
-        F.get("_f", 3).alias("xml"),
+        _field(line, 1).alias("title"),
+        _field(line, 3).alias("xml"),
         reason.alias("reason"),
     )
 

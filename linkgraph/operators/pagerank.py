@@ -44,6 +44,13 @@ TRACE_SCHEMA = T.StructType([
 
 RANK_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("rank", T.DoubleType())])
 
+ADJACENCY_SCHEMA = T.StructType([T.StructField("src", T.LongType()),
+                                 T.StructField("dsts", T.ArrayType(T.LongType()))])
+
+# One stored converging round: the rank before the round and the mass gathered in it.
+ROUND_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("prev", T.DoubleType()),
+                             T.StructField("p", T.DoubleType())])
+
 
 class RepeatedHeadError(ValueError):
     """A page id heads more than one adjacency row."""
@@ -149,7 +156,7 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
     base = 1.0 - damping
 
     if path_exists(spark, f"{run_dir}/_DONE"):
-        rows = _load_trace(spark, run_dir)
+        rows = [s["finished"] for s in _load_states(spark, run_dir) if s.get("finished")]
         meta = json.loads(read_marker(spark, f"{run_dir}/_DONE"))
         return RankingRun(spark.read.schema(RANK_SCHEMA).parquet(meta["ranks"]), _trace_frame(spark, rows),
                           len(rows), meta["pages"], True, run_dir)
@@ -169,10 +176,10 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
     if pages == 0:
         return RankingRun(spark.createDataFrame([], RANK_SCHEMA), _trace_frame(spark, []), 0, 0, True, run_dir)
 
-    stored = spark.read.parquet(prep["adjacency"])
+    stored = spark.read.schema(ADJACENCY_SCHEMA).parquet(prep["adjacency"])
     links = stored.filter(F.size("dsts") > 0).repartition(parts, "src").persist()
-    rows = _load_trace(spark, run_dir)
     states = _load_states(spark, run_dir)
+    rows = [s["finished"] for s in states if s.get("finished")]
 
     def rank_of(state: dict) -> F.Column:
         return damped_rank(F.col("p"), state["m_over_n"], damping)
@@ -196,9 +203,8 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
                     "id", F.when(F.col("heads") > 0, F.lit(1.0)).alias("rank"),
                     F.lit(None).cast("double").alias("before"), "heads")
             else:
-                current = spark.read.parquet(state["path"]).select(
+                current = spark.read.schema(ROUND_SCHEMA).parquet(state["path"]).select(
                     "id", rank_of(state).alias("rank"), F.col("prev").alias("before"), F.lit(0).alias("heads"))
-            current = current.repartition(parts, "id")
             sums = sum_contributions(rank_contributions(links, current, F.col("rank") / F.size("dsts")))
             step = current.join(sums, current["id"] == sums["dst"], "left").select(
                 current["id"], current["rank"].alias("prev"), current["before"], current["heads"],
@@ -213,16 +219,18 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
             if iteration == 0 and (got.get("most_heads") or 0) > 1:
                 raise RepeatedHeadError("a page id heads more than one adjacency line")
             lost = pages - (got.get("passed") or 0.0)
+            finished = None
             if state is not None:
                 finished = {"iteration": state["iteration"], "pages": pages, "dangling_mass": state["lost"],
                             "non_converged": int(got.get("moved") or 0)}
-                _record_round(spark, run_dir, finished)
                 rows.append(finished)
-            state = {"iteration": iteration, "path": round_path, "lost": lost, "m_over_n": lost / pages}
+            state = {"iteration": iteration, "path": round_path, "lost": lost, "m_over_n": lost / pages,
+                     "finished": finished}
             write_marker(spark, f"{run_dir}/state/{iteration:05d}.json", json.dumps(state))
             states.append(state)
         ranks_path = _unique(f"{run_dir}/ranks")
-        spark.read.parquet(final["path"]).select("id", rank_of(final).alias("rank")).write.parquet(ranks_path)
+        spark.read.schema(ROUND_SCHEMA).parquet(final["path"]).select("id", rank_of(final).alias("rank")) \
+            .write.parquet(ranks_path)
         write_lines(spark.read.parquet(ranks_path), rank_line(), _unique(f"{run_dir}/ranks_text"))
         write_marker(spark, f"{run_dir}/_DONE", json.dumps({"ranks": ranks_path, "pages": pages}))
     finally:

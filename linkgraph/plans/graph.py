@@ -14,6 +14,7 @@ from linkgraph.functions.text import decoded_links, normalize_title, raw_links,
 from linkgraph.operators.graph import complete_vertices as _complete, hashed_lines, hashed_link_edges as _edges
 from linkgraph.operators.pagerank import pagerank_static
 from linkgraph.plans.common import TOP_K, articles, current, quarantine_dump, run_dir, tie_order
+from linkgraph.session import work_root
 from linkgraph.sources.sinks import top_page_line, write_lines
 
 STATIC_ROUNDS = 2
@@ -81,6 +82,7 @@ def rank_article_frame(articles_df: DataFrame, rounds: int = STATIC_ROUNDS, run:
     materialized once (a reliable checkpoint) and feeds degrees, vertices and
     the rounds.
     """
+    work_root(articles_df.sparkSession)
     lines = hashed_lines(articles_df).select("src", "title", "dsts").checkpoint()
     return pagerank_static(lines, _complete(lines), iterations=rounds, run_dir=run, stop_after=stop_after)
 

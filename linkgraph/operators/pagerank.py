@@ -44,6 +44,10 @@ TRACE_SCHEMA = T.StructType([
 
 RANK_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("rank", T.DoubleType())])
 
+# One stored static round: out-degree and rank of every vertex.
+STATIC_ROUND_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("outdeg", T.LongType()),
+                                    T.StructField("rank", T.DoubleType())])
+
 ADJACENCY_SCHEMA = T.StructType([T.StructField("src", T.LongType()),
                                  T.StructField("dsts", T.ArrayType(T.LongType()))])
 
@@ -273,13 +277,13 @@ def pagerank_static(lines: DataFrame, vertices: DataFrame, iterations: int = 2,
     degree = lines.select("src", F.size("dsts").alias("k")).groupBy("src") \
         .agg(F.sum("k").alias("outdeg"))
     table = vertices.join(degree, vertices["id"] == degree["src"], "left").select(
-        vertices["id"], vertices["title"], F.coalesce("outdeg", F.lit(0)).alias("outdeg")) \
+        vertices["id"], vertices["title"], F.coalesce("outdeg", F.lit(0)).cast("long").alias("outdeg")) \
         .repartition(parts, "id").persist()
     links = lines.filter(F.size("dsts") > 0).select("src", "dsts").repartition(parts, "src").persist()
 
     rows = _load_trace(spark, run_dir) if run_dir else []
     if rows:
-        ranks = spark.read.parquet(rows[-1]["path"]).repartition(parts, "id")
+        ranks = spark.read.schema(STATIC_ROUND_SCHEMA).parquet(rows[-1]["path"]).repartition(parts, "id")
         start = rows[-1]["iteration"] + 1
     else:
         ranks = table.select("id", "outdeg", F.lit(1.0).alias("rank"))
@@ -299,7 +303,7 @@ def pagerank_static(lines: DataFrame, vertices: DataFrame, iterations: int = 2,
                 row = {"iteration": iteration, "pages": 0, "dangling_mass": 0.0,
                        "non_converged": 0, "path": path}
                 _record_round(spark, run_dir, row)
-                ranks = spark.read.parquet(path).repartition(parts, "id")
+                ranks = spark.read.schema(STATIC_ROUND_SCHEMA).parquet(path).repartition(parts, "id")
             elif (iteration + 1) % checkpoint_every == 0 and iteration + 1 < iterations:
                 ranks = ranks.checkpoint()
         ranks = table.select("id", "title").join(ranks.select("id", "rank"), "id")

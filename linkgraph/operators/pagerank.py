@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkgraph.sources.sinks import rank_line, write_lines
-from linkgraph.session import path_exists, read_marker, shuffle_partitions, work_root, write_marker
+from linkgraph.session import (
+    partitions_for_bytes, path_exists, plan_size, read_marker, stored_size, work_root, write_marker)
 
 TRACE_SCHEMA = T.StructType([
     T.StructField("iteration", T.IntegerType()),
@@ -156,8 +157,6 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
     """
     spark = adjacency.sparkSession
     work_root(spark)
-    parts = shuffle_partitions(spark)
-    base = 1.0 - damping
 
     if path_exists(spark, f"{run_dir}/_DONE"):
         rows = [s["finished"] for s in _load_states(spark, run_dir) if s.get("finished")]
@@ -181,6 +180,7 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
         return RankingRun(spark.createDataFrame([], RANK_SCHEMA), _trace_frame(spark, []), 0, 0, True, run_dir)
 
     stored = spark.read.schema(ADJACENCY_SCHEMA).parquet(prep["adjacency"])
+    parts = partitions_for_bytes(spark, stored_size(spark, prep["adjacency"]))
     links = stored.filter(F.size("dsts") > 0).repartition(parts, "src").persist()
     states = _load_states(spark, run_dir)
     rows = [s["finished"] for s in states if s.get("finished")]
@@ -251,7 +251,8 @@ def _load_states(spark: SparkSession, run_dir: str) -> list[dict]:
 
 def pagerank_static(lines: DataFrame, vertices: DataFrame, iterations: int = 2, reset: float = 0.15,
                     normalize: bool = True, run_dir: str | None = None,
-                    stop_after: int | None = None, checkpoint_every: int = 4) -> RankingRun:
+                    stop_after: int | None = None, checkpoint_every: int = 4,
+                    partitions: int | None = None) -> RankingRun:
     """Fixed-round PageRank: id, rank, title for every vertex.
 
     ``lines`` holds (src, dsts) rows, several per source allowed; ``vertices``
@@ -263,10 +264,12 @@ def pagerank_static(lines: DataFrame, vertices: DataFrame, iterations: int = 2,
 
     With ``run_dir`` every round is stored and a stopped run resumes; without
     it the lineage is cut by a checkpoint every ``checkpoint_every`` rounds.
+    ``partitions`` sets the partition count of the kept vertex and line
+    tables; by default it follows Spark's size estimate of ``lines``.
     """
     spark = lines.sparkSession
     work_root(spark)
-    parts = shuffle_partitions(spark)
+    parts = partitions or partitions_for_bytes(spark, plan_size(lines))
 
     if run_dir and path_exists(spark, f"{run_dir}/_DONE"):
         meta = json.loads(read_marker(spark, f"{run_dir}/_DONE"))

@@ -14,7 +14,7 @@ from linkgraph.functions.text import decoded_links, normalize_title, raw_links,
 from linkgraph.operators.graph import complete_vertices as _complete, hashed_lines, hashed_link_edges as _edges
 from linkgraph.operators.pagerank import pagerank_static
 from linkgraph.plans.common import TOP_K, articles, current, quarantine_dump, run_dir, tie_order
-from linkgraph.session import work_root
+from linkgraph.session import new_run_dir, partitions_for_bytes, path_exists, stored_size
 from linkgraph.sources.sinks import top_page_line, write_lines
 
 STATIC_ROUNDS = 2
@@ -78,13 +78,18 @@ def rank_article_frame(articles_df: DataFrame, rounds: int = STATIC_ROUNDS, run:
                        stop_after: int | None = None):
     """Fixed-round PageRank over any articles frame with line_id, page_id, title and xml.
 
-    Link decoding is the costly step, so the per-line hashed table is
-    materialized once (a reliable checkpoint) and feeds degrees, vertices and
-    the rounds.
+    Link decoding is the costly step, so the per-line hashed table is stored
+    once in a run folder and feeds degrees, vertices and the rounds; its
+    stored size sets the partition count of the tables kept across rounds.
     """
-    work_root(articles_df.sparkSession)
-    lines = hashed_lines(articles_df).select("src", "title", "dsts").checkpoint()
-    return pagerank_static(lines, _complete(lines), iterations=rounds, run_dir=run, stop_after=stop_after)
+    spark = articles_df.sparkSession
+    folder = f"{run or new_run_dir(spark, 'static_ranking')}/hashed_lines"
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        hashed_lines(articles_df).select("src", "title", "dsts").write.mode("append").parquet(folder)
+    lines = spark.read.parquet(folder)
+    parts = partitions_for_bytes(spark, stored_size(spark, folder))
+    return pagerank_static(lines, _complete(lines), iterations=rounds, run_dir=run, stop_after=stop_after,
+                           partitions=parts)
 
 
 def top_pages(ranks: DataFrame, k: int = TOP_K) -> DataFrame:

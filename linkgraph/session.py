@@ -99,3 +99,32 @@ def read_marker(spark: SparkSession, path: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+# Bytes of stored input per partition of a loop invariant.
+PARTITION_BYTES = 64 * 1024 * 1024
+
+
+def partitions_for_bytes(spark: SparkSession, size: int | None) -> int:
+    """Partitions for data kept across rounds: about 64 MiB each, at least one per core.
+
+    Cached and checkpointed data keep their partitioning for every round, so
+    the count follows the data rather than the session's shuffle setting.  An
+    unknown size falls back to ``spark.sql.shuffle.partitions``; the count is
+    capped at 100,000 partitions (or the shuffle setting, if higher).
+    """
+    if size is None:
+        return shuffle_partitions(spark)
+    wanted = max(spark.sparkContext.defaultParallelism, -(-int(size) // PARTITION_BYTES))
+    return min(wanted, max(shuffle_partitions(spark), 100_000))
+
+
+def stored_size(spark: SparkSession, path: str) -> int:
+    fs, p = _path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
+def plan_size(df) -> int | None:
+    """Spark's size estimate of a DataFrame's optimized plan in bytes, or None when Spark has none."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return None if size >= 1 << 62 else size

@@ -14,12 +14,12 @@ from linkgraph.functions.text import format_tuple, null_text
 
 def write_lines(df: DataFrame, line: Column, path: str, single_file: bool = False,
                 order_by: list | None = None) -> None:
-    out = df.select(line.alias("value"), *(order_by or []))
+    """Write ``line`` for every row; with ``single_file`` into one part file, in ``order_by`` order."""
     if single_file:
-        out = out.coalesce(1)
+        df = df.coalesce(1)
         if order_by:
-            out = out.sortWithinPartitions(*order_by)
-    out.select("value").write.text(path)
+            df = df.sortWithinPartitions(*order_by)
+    df.select(line.alias("value")).write.text(path)
 
 
 def edge_line(src="src", dst="dst") -> Column:

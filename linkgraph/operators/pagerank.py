@@ -9,15 +9,16 @@ Two variants with different numbers:
   passes nothing from vertices without out-edges and rescales once at the end.
 
 Plan shape per round: the loop-invariant adjacency is hash-partitioned by
-source once and kept; the rank table is partitioned the same way, so joining
-ranks to sources needs no shuffle of the adjacency.  Contributions are
-exploded after the join (one adjacency row per source, no hot key on the join)
-and summed per target with a partial aggregate before the only shuffle of the
-round, which also absorbs targets with huge in-degree.  Only scalars (sums and
-counts) reach the driver.
-
-Durability: with a run folder, every finished round is written there with a
-small trace record, so a stopped run resumes from its last finished round and
+source once, with a partition count sized from its stored bytes, and kept.
+Each round the rank table is exchanged once to meet it (or broadcast when
+adaptive execution measures it small), contributions are exploded after the
+join (one adjacency row per source, so no hot key on the join), and they are
+summed per target with a partial aggregate before the round's other shuffle,
+which also absorbs targets with huge in-degree.  Only scalars (sums and
+counts, observed on the round's write) reach the driver.
+
+Durability: with a run folder, every round is written there together with a
+small state record, so a stopped run resumes from its last finished round and
 a finished run returns its stored result.  Nothing is ever overwritten; a
 round interrupted half-way is simply written again under a new name.
 """

@@ -10,6 +10,7 @@ from linkgraph.functions.text import (
     split_fields,
     strict_long,
     title_id,
+    title_id64,
     unescape_newlines,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "split_fields",
     "strict_long",
     "title_id",
+    "title_id64",
     "unescape_newlines",
 ]

@@ -93,6 +93,17 @@ def title_id(c) -> Column:
     return h.cast("int").cast("long")
 
 
+def title_id64(c) -> Column:
+    """A 64-bit vertex id of a title (xxhash64 of its normalized form).
+
+    An alternative to ``title_id`` for large corpora: a million titles give
+    about a hundred colliding pairs under any 32-bit hash, and those pages
+    silently merge; 64 bits make collisions negligible.  Case and U+0020 still
+    do not matter.
+    """
+    return F.xxhash64(normalize_title(c))
+
+
 def null_text(c) -> Column:
     """Text form of a value for line output; NULL prints as ``null``."""
     return F.coalesce(_col(c).cast("string"), F.lit("null"))

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from linkgraph.functions.text import decoded_links, raw_links, title_id
 
 
-def hashed_lines(articles: DataFrame) -> DataFrame:
-    """Per article line: line_id, page_id, title, src = title_id(title), dsts = ids of its decoded links.
+def hashed_lines(articles: DataFrame, vertex_id=title_id) -> DataFrame:
+    """Per article line: line_id, page_id, title, src = vertex id of the title, dsts = ids of its decoded links.
 
-    The source is hashed once per line, before any explode.
+    The source is hashed once per line, before any explode.  ``vertex_id`` is
+    ``title_id`` (the 32-bit string hash) or ``title_id64``.
     """
     return articles.select(
         "line_id", "page_id", "title",
-        title_id("title").alias("src"),
-        F.transform(decoded_links("xml"), title_id).alias("dsts"))
+        vertex_id("title").alias("src"),
+        F.transform(decoded_links("xml"), vertex_id).alias("dsts"))
 
 
 def hashed_link_edges(articles: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def approx_distinct_link_targets(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rank_article_frame(articles_df: DataFrame, rounds: int = STATIC_ROUNDS, run: str | None = None,
-                       stop_after: int | None = None):
+                       stop_after: int | None = None, vertex_id=title_id):
     """Fixed-round PageRank over any articles frame with line_id, page_id, title and xml.
 
     Link decoding is the costly step, so the per-line hashed table is stored
@@ -85,7 +85,7 @@ def rank_article_frame(articles_df: DataFrame, rounds: int = STATIC_ROUNDS, run:
     spark = articles_df.sparkSession
     folder = f"{run or new_run_dir(spark, 'static_ranking')}/hashed_lines"
     if not path_exists(spark, f"{folder}/_SUCCESS"):
-        hashed_lines(articles_df).select("src", "title", "dsts").write.mode("append").parquet(folder)
+        hashed_lines(articles_df, vertex_id).select("src", "title", "dsts").write.mode("append").parquet(folder)
     lines = spark.read.parquet(folder)
     parts = partitions_for_bytes(spark, stored_size(spark, folder))
     return pagerank_static(lines, _complete(lines), iterations=rounds, run_dir=run, stop_after=stop_after,

@@ -60,3 +60,9 @@ def test_decoded_links_read_markup(spark):
 
 def test_element_text_decodes_after_removing_tags(spark):
     assert _one(spark, element_text, ["&lt;b&gt;x&lt;/b&gt; <i>y</i>"]) == ["<b>x</b> y"]
+
+
+def test_wide_title_ids_separate_short_collisions(spark):
+    from linkgraph.functions.text import title_id64
+    got = _one(spark, title_id64, ["an", "c0", "New York", "newyork"])
+    assert got[0] != got[1] and got[2] == got[3]

@@ -80,3 +80,13 @@ def test_edge_cleaning_law(spark):
     cleaned = clean_title_edges(load_title_edges(relation_frame(spark, lines)))
     got = sorted((r.src, r.dst) for r in cleaned.collect())
     assert got == sorted([("A", "B"), ("A", "B"), ("A", "a"), ("", "B"), ("A", "C"), ("B", "B \r")])
+
+
+def test_static_ranking_with_wide_ids(spark):
+    from linkgraph.functions.text import title_id64
+    # Two titles made up for the test whose 32-bit ids collide.
+    lines = ["1\tan\tx\t<a><target>c0</target></a>", "2\tc0\tx\t<a><target>an</target></a>"]
+    narrow = rank_article_frame(_articles(spark, lines)).ranks.collect()
+    wide = rank_article_frame(_articles(spark, lines), vertex_id=title_id64).ranks.collect()
+    assert len(narrow) == 1 and len(wide) == 2
+    assert abs(sum(r.rank for r in wide) - 2) < 1e-9

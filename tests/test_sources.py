@@ -55,3 +55,17 @@ def test_title_edge_reader_keeps_every_line(spark):
     lines = ["A\tB", "A\t", "A", "", "\tB", "A\tC\textra", "A\t\tX", "\t"]
     got = [(r.src, r.dst) for r in load_title_edges(relation_frame(spark, lines)).orderBy("line_id").collect()]
     assert got == [("A", "B"), ("A", None), ("A", None), ("", None), ("", "B"), ("A", "C"), ("A", ""), ("", None)]
+
+
+def test_strict_loads_fail_on_malformed_lines(spark):
+    import pytest
+
+    from linkgraph.sources import MalformedLinesError, require_well_formed
+    # Lines made up for the test: one good dump line and one broken one.
+    good = classify_dump_lines(dump_frame(spark, ["1\tA\td\t<a/>"]))
+    require_well_formed(good)
+    with pytest.raises(MalformedLinesError):
+        require_well_formed(classify_dump_lines(dump_frame(spark, ["1\tA\td\t<a/>", "x\tB"])))
+    adj = classify_adjacency_lines(adjacency_frame(spark, ["1,1,2", "", "1,1,,2"]))
+    with pytest.raises(MalformedLinesError):
+        require_well_formed(adj)

@@ -11,6 +11,17 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# Streams whose final output equals a batch job's result.
+STREAM_EQUALS_BATCH = {
+    "stream_extract_title_edges": "extract_title_edges",
+    "stream_clean_title_edges": "clean_title_edges",
+    "stream_title_dictionary": "title_dictionary",
+    "stream_translate_rank_lines": "translate_ranks_to_titles",
+}
+
 
 def oracle_statements() -> dict[str, str]:
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
+    found = {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
+    for stream, batch in STREAM_EQUALS_BATCH.items():
+        found[stream] = found[batch]
+    return found

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from linkgraph.sources.sinks import rank_line, write_lines
 from linkgraph.session import (
-    partitions_for_bytes, path_exists, plan_size, read_marker, stored_size, work_root, write_marker)
+    list_names, partitions_for_bytes, path_exists, plan_size, read_marker, stored_size, work_root, write_marker)
 
 TRACE_SCHEMA = T.StructType([
     T.StructField("iteration", T.IntegerType()),
@@ -104,17 +104,8 @@ def damped_rank(passed: F.Column, spread: float, damping: float) -> F.Column:
     return F.lit(1.0 - damping) + F.lit(damping) * (F.lit(spread) + passed)
 
 
-def _list_names(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
-
 def _load_trace(spark: SparkSession, run_dir: str) -> list[dict]:
-    names = [n for n in _list_names(spark, f"{run_dir}/trace") if n.endswith(".json")]
+    names = [n for n in list_names(spark, f"{run_dir}/trace") if n.endswith(".json")]
     rows = [json.loads(read_marker(spark, f"{run_dir}/trace/{n}")) for n in names]
     return sorted(rows, key=lambda r: r["iteration"])
 
@@ -245,7 +236,7 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
 
 
 def _load_states(spark: SparkSession, run_dir: str) -> list[dict]:
-    names = [n for n in _list_names(spark, f"{run_dir}/state") if n.endswith(".json")]
+    names = [n for n in list_names(spark, f"{run_dir}/state") if n.endswith(".json")]
     rows = [json.loads(read_marker(spark, f"{run_dir}/state/{n}")) for n in names]
     return sorted(rows, key=lambda r: r["iteration"])
 

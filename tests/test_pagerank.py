@@ -113,3 +113,14 @@ def test_static_sums_to_vertex_count(spark, adj_rows):
     vertices = spark.createDataFrame([(i, None) for i in ids], "id long, title string")
     total = sum(r.rank for r in pagerank_static(adj, vertices, iterations=3).ranks.collect())
     assert abs(total - len(ids)) < 1e-9 * len(ids)
+
+
+def test_resume_ignores_a_round_written_without_its_record(spark, scratch):
+    adj = spark.createDataFrame(MIXED, SCHEMA)
+    whole = _ranks(pagerank_converged(adj, f"{scratch}/whole"))
+    folder = f"{scratch}/crashed"
+    pagerank_converged(adj, folder, stop_after=3)
+    # A half-finished round left behind by a stop, made up for the test: data without a state record.
+    spark.createDataFrame([(1, 9.0, 9.0)], "id long, prev double, p double") \
+        .write.parquet(f"{folder}/rounds/00005-leftover")
+    assert _ranks(pagerank_converged(adj, folder)) == whole

@@ -145,7 +145,9 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
 
     ``stop_after`` ends the call once that round (0-based) is finished, as an
     interrupted run would; calling again with the same ``run_dir`` continues
-    from the stored state.
+    from the stored state.  A finished run leaves in ``run_dir`` the ranks as
+    a table and as ``(id,rank)`` lines, and the per-round trace (page count,
+    lost mass, moving pages) as a table.
     """
     spark = adjacency.sparkSession
     work_root(spark)
@@ -228,6 +230,7 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
         spark.read.schema(ROUND_SCHEMA).parquet(final["path"]).select("id", rank_of(final).alias("rank")) \
             .write.parquet(ranks_path)
         write_lines(spark.read.parquet(ranks_path), rank_line(), _unique(f"{run_dir}/ranks_text"))
+        _trace_frame(spark, rows).coalesce(1).write.parquet(_unique(f"{run_dir}/trace_table"))
         write_marker(spark, f"{run_dir}/_DONE", json.dumps({"ranks": ranks_path, "pages": pages}))
     finally:
         links.unpersist()

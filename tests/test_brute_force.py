@@ -86,7 +86,7 @@ class Model:
         return {v: r * scale for v, r in ranks.items()}
 
 
-SCALES = ["sf0.001", "odd"]
+SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.fixture(scope="module", params=SCALES)

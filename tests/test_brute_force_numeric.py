@@ -31,7 +31,7 @@ def converge(adj: dict, d: float = 0.85, tol: float = 0.001, frac: float = 0.01)
             return ranks
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def case(request, data_dir):
     folder = os.path.join(data_dir, request.param)
     return folder, Model(folder)

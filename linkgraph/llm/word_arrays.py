@@ -103,3 +103,12 @@ def sizes_to_bounds(sizes: np.ndarray | list[int]) -> np.ndarray:
     bounds = np.zeros(len(sizes) + 1, np.int64)
     np.cumsum(sizes, out=bounds[1:])
     return bounds
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: int = 1 << 18) -> np.ndarray:
+    """Hashes of words given by their offsets, worked out in blocks so that a very long text needs little memory."""
+    parts = [np.empty(0, np.uint64)]
+    for first in range(0, len(starts), words):
+        a, b = starts[first:first + words], ends[first:first + words]
+        parts.append(span_hashes(data[a[0]:b[-1]], a - a[0], b - a[0]))
+    return np.concatenate(parts)

@@ -216,6 +216,11 @@ def read_ranks(path: str) -> str:
     return "\n".join(token for _, token in lines)
 
 
+def default_ranks() -> str:
+    """The ranks in the folder that the environment variable TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def encode_texts(docs: DataFrame, ranks: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, ids) of every row: the token ids of the whole text, none if it is null or empty."""
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
@@ -252,9 +257,9 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     return encoded.mapInArrow(decoded, f"id {encoded.schema['id'].dataType.simpleString()}, ids array<int>, decoded binary")
 
 
-def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of tokens of every document with digests of its ids and of the text decoded from them."""
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    ranks = default_ranks()
     coded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents"), ranks), ranks)
     return coded.select(
         F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),

@@ -157,7 +157,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int,
                 out.append(pd.DataFrame({
                     "point": np.repeat(some["point"].to_numpy(), best.shape[1]), "near": leaf["point"].to_numpy()[best.ravel()],
                     "ids": leaf["ids"].to_numpy()[best.ravel()], "score": np.take_along_axis(cosines, best, axis=1).ravel()}))
-        return pd.concat(out) if out else pd.DataFrame({"point": [], "near": [], "ids": [], "score": []})
+        return pd.concat(out) if out else pd.DataFrame(columns=["point", "near", "ids", "score"], dtype=object)
 
     # Two trees may find the same vector, with the last bits of its cosine summed in another order.
     best = W.partitionBy("point").orderBy(F.desc("score"), "id")

@@ -90,14 +90,15 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
                                       ["row", "first", "windows", "anchor", "whole"])
 
     all_spans = rows.select("row", "text").mapInArrow(spans, "row long, first int, windows int, anchor long, whole long")
-    shared = all_spans.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Counts are stored before they are joined, so that Spark can split the rows of a very frequent key.
+    shared = steps.keep("shared", all_spans.groupBy("anchor").count().where("count > 1").select("anchor"))
     candidates = steps.keep("candidates", all_spans.join(shared, "anchor", "left_semi"))
     kinds = steps.keep("kinds", candidates.groupBy("anchor", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "first", "windows")).alias("at")))
     copied = candidates.join(kinds.where("copies > 1"), ["anchor", "whole"], "left_semi").select("row", "first", "windows")
 
     # One span of each kind stands for its copies; a kind without copies is open until its windows are compared.
-    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+    mixed = steps.keep("mixed", kinds.groupBy("anchor").count().where("count > 1").select("anchor"))
     compared = (kinds.join(mixed, "anchor", "left_semi").select("at.*", (F.col("copies") == 1).alias("open"))
                 .groupBy("row").agg(F.collect_list(F.struct("first", "windows", "open")).alias("spans")))
 
@@ -122,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
 
     single = steps.keep("windows", rows.select("row", "text").dropDuplicates(["row"]).join(compared, "row")
                         .mapInArrow(windows, "row long, first int, words long, open boolean"))
-    again = single.groupBy("words").count().where("count > 1").select("words")
+    again = steps.keep("again", single.groupBy("words").count().where("count > 1").select("words"))
     matched = single.where("open").join(again, "words", "left_semi").select("row", "first", F.lit(1).alias("windows"))
     removed = copied.union(matched).distinct().groupBy("row").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
 

@@ -64,7 +64,8 @@ def text_vectors(texts: list[str]) -> np.ndarray:
         ends = np.cumsum([len(part.lower()) + 3 for part in parts])
         code = np.where(is_letter()[code], code, 0)
         triple = (code[:-2] << 42) | (code[1:-1] << 21) | code[2:]
-        row = np.searchsorted(ends, np.arange(len(triple)), "right")
+        # The middle one is always a letter and tells which text the triple belongs to.
+        row = np.searchsorted(ends, np.arange(1, len(triple) + 1), "right")
         some = (code[:-2] + code[1:-1] + code[2:] > 0) & (code[1:-1] > 0)
         kinds, number = np.unique(triple[some], return_inverse=True)
         if len(kinds):

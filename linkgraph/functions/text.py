@@ -6,6 +6,9 @@ it stays in the JVM and inside whole-stage code generation where Spark allows.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5, name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,15 @@ DECODED_LINK_PATTERN = r"(?is)<target(?:\s[^>]*?)?(?:/>|>(.*?)</target\s*>)"
 # form feed, carriage return and no-break space.
 _LINK_SPACE = r"[ \t\n\f\r\u00a0]+"
 
+# References to numbers above 10FFFF (1114111).
+_BEYOND_UNICODE = (r"(?i)&#(?:x0*(?:11[0-9a-f]{4}|1[2-9a-f][0-9a-f]{4}|[2-9a-f][0-9a-f]{5}|[0-9a-f]{7,})"
+                   r"|0*(?:11141(?:1[2-9]|[2-9][0-9])|1114[2-9][0-9]{2}|111[5-9][0-9]{3}|11[2-9][0-9]{4}|1[2-9][0-9]{5}"
+                   r"|[2-9][0-9]{6}|[0-9]{8,}));")
+# Names that came after HTML 4, whose own names the JVM's decoder knows.  Of these
+# only AMP gives an ampersand, which must not start another reference.
+_LATER_NAMES = {name[:-1]: value.replace("&", "&amp;") for name, value in html5.items()
+                if name.endswith(";") and name[:-1] not in name2codepoint}
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -51,14 +63,30 @@ def unescape_newlines(c) -> Column:
     return F.replace(_col(c), F.lit("\\n"), F.lit("\n"))
 
 
+def decode_entities(c) -> Column:
+    """Decode numeric and named character references that end with a semicolon.
+
+    Numbers beyond the last code point give U+FFFD; unknown names stay as they are.
+    """
+    valid = F.regexp_replace(_col(c), F.lit(_BEYOND_UNICODE), F.lit("\ufffd"))
+    names = F.from_json(F.lit(json.dumps(_LATER_NAMES)), "map<string,string>")
+
+    def named(part: Column) -> Column:
+        value = F.try_element_at(names, F.substring_index(part, ";", 1))
+        return F.when(part.contains(";") & value.isNotNull(), F.concat(value, F.substring(part, F.instr(part, ";") + 1, F.length(part)))) \
+            .otherwise(F.concat(F.lit("&"), part))
+
+    parts = F.split(valid, "&")
+    later = F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), named), ""))
+    decoded = F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), later)
+    return F.when(_col(c).contains("&"), decoded).otherwise(_col(c))
+
+
 def element_text(c) -> Column:
     """Text of an element's markup: tags removed, entities decoded, spaces collapsed."""
     c = _col(c)
     no_tags = F.regexp_replace(c, F.lit("<[^>]*>"), F.lit(""))
-    # HTML 4 has no &apos;; give it the numeric form the decoder knows.
-    apos = F.replace(no_tags, F.lit("&apos;"), F.lit("&#39;"))
-    decoded = F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), apos)
-    return F.trim(F.regexp_replace(decoded, F.lit(_LINK_SPACE), F.lit(" ")))
+    return F.trim(F.regexp_replace(decode_entities(no_tags), F.lit(_LINK_SPACE), F.lit(" ")))
 
 
 def raw_links(xml) -> Column:

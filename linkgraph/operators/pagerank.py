@@ -104,10 +104,16 @@ def damped_rank(passed: F.Column, spread: float, damping: float) -> F.Column:
     return F.lit(1.0 - damping) + F.lit(damping) * (F.lit(spread) + passed)
 
 
+def _record(spark: SparkSession, path: str) -> dict | None:
+    """A stored record; None for an empty file, whose step is then done again."""
+    text = read_marker(spark, path)
+    return json.loads(text) if text.strip() else None
+
+
 def _load_trace(spark: SparkSession, run_dir: str) -> list[dict]:
     names = [n for n in list_names(spark, f"{run_dir}/trace") if n.endswith(".json")]
-    rows = [json.loads(read_marker(spark, f"{run_dir}/trace/{n}")) for n in names]
-    return sorted(rows, key=lambda r: r["iteration"])
+    rows = [_record(spark, f"{run_dir}/trace/{n}") for n in names]
+    return sorted(filter(None, rows), key=lambda r: r["iteration"])
 
 
 def _trace_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
@@ -159,9 +165,8 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
                           len(rows), meta["pages"], True, run_dir)
 
     prep_marker = f"{run_dir}/prepared.json"
-    if path_exists(spark, prep_marker):
-        prep = json.loads(read_marker(spark, prep_marker))
-    else:
+    prep = _record(spark, prep_marker) if path_exists(spark, prep_marker) else None
+    if prep is None:
         adj_path = _unique(f"{run_dir}/adjacency")
         obs = Observation(f"adjacency_{uuid.uuid4().hex[:8]}")
         adjacency.select(F.col("src").cast("long"), F.col("dsts").cast("array<bigint>")) \
@@ -171,7 +176,11 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
 
     pages = prep["pages"]
     if pages == 0:
-        return RankingRun(spark.createDataFrame([], RANK_SCHEMA), _trace_frame(spark, []), 0, 0, True, run_dir)
+        ranks_path = _unique(f"{run_dir}/ranks")
+        none = spark.createDataFrame([], RANK_SCHEMA)
+        none.write.parquet(ranks_path)
+        write_marker(spark, f"{run_dir}/_DONE", json.dumps({"ranks": ranks_path, "pages": 0}))
+        return RankingRun(none, _trace_frame(spark, []), 0, 0, True, run_dir)
 
     stored = spark.read.schema(ADJACENCY_SCHEMA).parquet(prep["adjacency"])
     parts = partitions_for_bytes(spark, stored_size(spark, prep["adjacency"]))
@@ -240,8 +249,8 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
 
 def _load_states(spark: SparkSession, run_dir: str) -> list[dict]:
     names = [n for n in list_names(spark, f"{run_dir}/state") if n.endswith(".json")]
-    rows = [json.loads(read_marker(spark, f"{run_dir}/state/{n}")) for n in names]
-    return sorted(rows, key=lambda r: r["iteration"])
+    rows = [_record(spark, f"{run_dir}/state/{n}") for n in names]
+    return sorted(filter(None, rows), key=lambda r: r["iteration"])
 
 
 def pagerank_static(lines: DataFrame, vertices: DataFrame, iterations: int = 2, reset: float = 0.15,

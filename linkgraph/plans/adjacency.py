@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.operators.graph import out_degrees as _out_degrees
 from linkgraph.operators.pagerank import RankingRun, pagerank_converged
 from linkgraph.plans.common import TOP_K, dictionary, run_dir, stored, tie_order
+from linkgraph.session import finished_folder
 from linkgraph.sources.adjacency import classify_adjacency_lines, load_adjacency as _load
 from linkgraph.sources.ranks import latest_rank_per_id, load_rank_lines as _load_ranks
 from linkgraph.sources.sinks import adjacency_line, write_lines
@@ -111,20 +114,21 @@ def converged_run(spark: SparkSession, tables: str, job: str = "rank_adjacency_c
     """Converging PageRank of the adjacency files in a run folder of its own."""
     run = run or run_dir(spark, job)
     adj = classify_adjacency_lines(read_table(spark, tables, "adjacency_lines"))
-    if not stop_after:
+    if finished_folder(spark, run, "quarantine") is None:
         adj.filter(F.col("outcome") == "malformed").select("line_id", "line", "reason") \
-            .write.mode("errorifexists").parquet(f"{run}/quarantine-{job}")
+            .write.parquet(f"{run}/quarantine-{uuid.uuid4().hex[:12]}")
     adjacency = adj.filter(F.col("outcome") == "loaded").select("src", "dsts")
     return pagerank_converged(adjacency, f"{run}/ranking", stop_after=stop_after)
 
 
-def rank_adjacency_converged(spark: SparkSession, tables: str) -> DataFrame:
+def rank_adjacency_converged(spark: SparkSession, tables: str, run: str | None = None) -> DataFrame:
     """Rank the adjacency until fewer than 1% of pages move; id, rank for every page in K.
 
     Malformed lines are quarantined, a repeated head fails the job, every
     finished round is stored and the result is written as ``(id,rank)`` lines.
+    Called again with the same ``run`` folder, a stopped run continues.
     """
-    return converged_run(spark, tables).ranks
+    return converged_run(spark, tables, run=run).ranks
 
 
 def convergence_trace(spark: SparkSession, tables: str) -> DataFrame:

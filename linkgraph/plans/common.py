@@ -46,10 +46,11 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def tie_order(rank: str = "rank"):
+def tie_order(rank: str = "rank", exact: bool = False):
     """Ordering for rank reports: rank descending, title descending with NULL last, id descending.
 
-    Ranks are compared at 9 decimals so that values equal up to floating-point
-    summation order tie and fall through to the title.
+    Computed ranks are compared at 9 decimals so that values equal up to
+    floating-point summation order tie and fall through to the title.  Ranks read
+    from a file are compared exactly, with ``exact``.
     """
-    return [F.round(F.col(rank), 9).desc(), F.col("title").desc_nulls_last(), F.col("id").desc()]
+    return [(F.col(rank) if exact else F.round(F.col(rank), 9)).desc(), F.col("title").desc_nulls_last(), F.col("id").desc()]

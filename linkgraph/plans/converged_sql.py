@@ -3,14 +3,11 @@
 The ranking stops at a data-dependent round, so the statement computes all
 rounds up to the round limit as materialized steps, counts the moving pages of
 each and keeps the first round whose count is under 1% of N.  ``adjacency``
-must be a relation ``adj(src, dsts)``; the generated text is written to the
-``sql`` folder by ``write_statements``.
+must be a relation ``adj(src, dsts)``.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
 MAX_ROUNDS = 100
 DAMPING = 0.85
 TOLERANCE = 0.001
@@ -130,11 +127,3 @@ STATEMENTS = {
     "top_converged_pages": TOP_CONVERGED_PAGES_SQL,
     "prior_rank_drift": PRIOR_RANK_DRIFT_SQL,
 }
-
-
-def write_statements(folder: Path | None = None) -> None:
-    folder = folder or Path(__file__).with_name("sql")
-    for name, sql in STATEMENTS.items():
-        (folder / f"{name}.sql").write_text(
-            f"-- Converging ranking of the adjacency lines, all {MAX_ROUNDS} permitted rounds unrolled.\n" + sql,
-            encoding="utf-8")

@@ -9,7 +9,7 @@ from linkgraph.functions.text import title_id
 from linkgraph.operators.graph import resolve_ordered, title_resolver
 from linkgraph.operators.links import EDGE_OUTCOMES, clean_title_edges as _clean, edge_outcome, edges_to_adjacency
 from linkgraph.operators.pagerank import pagerank_converged, pagerank_static
-from linkgraph.plans.common import current, run_dir, stored
+from linkgraph.plans.common import dictionary, run_dir, stored
 from linkgraph.sources.edges import load_title_edges as _load
 from linkgraph.sources.sinks import adjacency_line, edge_line, rank_line, write_lines
 from linkgraph.tables import read_table
@@ -37,8 +37,12 @@ def clean_title_edges(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def edge_cleaning_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Count relation lines by what the cleaner does with them (all four outcomes present)."""
-    counted = _edges(spark, tables).groupBy(edge_outcome().alias("outcome")) \
+    """Count relation lines by what the cleaner does with them (all four outcomes present).
+
+    The stored target is judged: a line without a tab misses its target, a line
+    that ends after the tab has an empty one.
+    """
+    counted = read_table(spark, tables, "relation_lines").groupBy(edge_outcome().alias("outcome")) \
         .agg(F.count(F.lit(1)).alias("lines"))
     outcomes = spark.createDataFrame([(o,) for o in EDGE_OUTCOMES], "outcome string")
     return outcomes.join(counted, "outcome", "left").select(
@@ -80,7 +84,7 @@ def rank_clean_edges_converged(spark: SparkSession, tables: str) -> DataFrame:
     adjacency is stored and the ranks are written as ``(id,rank)`` lines.
     """
     out = run_dir(spark, "rank_clean_edges_converged")
-    resolver = title_resolver(current(spark, tables))
+    resolver = title_resolver(dictionary(spark, tables))
     edges = _clean_edges(spark, tables)
     src_ids = resolver.select(F.col("title").alias("src_title"), F.col("page_id").alias("src_id"))
     heads = edges.join(src_ids, edges["src"] == src_ids["src_title"]).select(

@@ -7,6 +7,8 @@ unit of work: decoding happens once per line and edges are exploded late.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from linkgraph.functions.text import decoded_links, normalize_title, raw_links,
 from linkgraph.operators.graph import complete_vertices as _complete, hashed_lines, hashed_link_edges as _edges
 from linkgraph.operators.pagerank import pagerank_static
 from linkgraph.plans.common import TOP_K, articles, current, quarantine_dump, run_dir, tie_order
-from linkgraph.session import new_run_dir, partitions_for_bytes, path_exists, stored_size
+from linkgraph.session import finished_folder, new_run_dir, partitions_for_bytes, stored_size
 from linkgraph.sources.sinks import top_page_line, write_lines
 
 STATIC_ROUNDS = 2
@@ -59,11 +61,11 @@ def most_linked_pages(spark: SparkSession, tables: str) -> DataFrame:
 def approx_top_linked_pages(spark: SparkSession, tables: str) -> DataFrame:
     """The 100 most-linked vertices with their link counts.
 
-    The counts come from a keyed partial aggregate, which at this level of the
-    plan is as cheap as a sketch and exact, so the error bound holds with zero
-    error.
+    Only one count per target is kept, summed partially before the shuffle, so
+    the counts are exact and within any error bound.
     """
-    counts = in_link_counts(spark, tables)
+    links = hashed_lines(articles(spark, tables)).select(F.explode("dsts").alias("id"))
+    counts = links.groupBy("id").agg(F.count(F.lit(1)).alias("links_in"))
     return counts.orderBy(F.col("links_in").desc(), F.col("id").asc()).limit(TOP_K) \
         .select("id", F.col("links_in").cast("double").alias("links_in"))
 
@@ -83,9 +85,12 @@ def rank_article_frame(articles_df: DataFrame, rounds: int = STATIC_ROUNDS, run:
     stored size sets the partition count of the tables kept across rounds.
     """
     spark = articles_df.sparkSession
-    folder = f"{run or new_run_dir(spark, 'static_ranking')}/hashed_lines"
-    if not path_exists(spark, f"{folder}/_SUCCESS"):
-        hashed_lines(articles_df, vertex_id).select("src", "title", "dsts").write.mode("append").parquet(folder)
+    run_folder = run or new_run_dir(spark, "static_ranking")
+    folder = finished_folder(spark, run_folder, "hashed_lines")
+    if folder is None:
+        # A stopped attempt leaves a folder without _SUCCESS, which nothing reads.
+        folder = f"{run_folder}/hashed_lines-{uuid.uuid4().hex[:12]}"
+        hashed_lines(articles_df, vertex_id).select("src", "title", "dsts").write.parquet(folder)
     lines = spark.read.parquet(folder)
     parts = partitions_for_bytes(spark, stored_size(spark, folder))
     return pagerank_static(lines, _complete(lines), iterations=rounds, run_dir=run, stop_after=stop_after,

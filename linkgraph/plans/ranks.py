@@ -73,4 +73,4 @@ def top_prior_ranks(spark: SparkSession, tables: str) -> DataFrame:
     latest = latest_rank_per_id(_ranks(spark, tables))
     titled = latest.join(dictionary(spark, tables), latest["id"] == F.col("page_id"), "left") \
         .select("id", "rank", "title")
-    return titled.orderBy(*tie_order()).limit(TOP_K)
+    return titled.orderBy(*tie_order(exact=True)).limit(TOP_K)

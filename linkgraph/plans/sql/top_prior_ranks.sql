@@ -31,5 +31,5 @@ latest AS (
     SELECT id, rank, row_number() OVER (PARTITION BY id ORDER BY rank_file DESC, line_no DESC) AS k FROM ranks)
   WHERE k = 1)
 SELECT l.id, l.rank, c.title FROM latest l LEFT JOIN cur c ON l.id = c.page_id
-ORDER BY round(l.rank, 9) DESC, c.title DESC NULLS LAST, l.id DESC
+ORDER BY l.rank DESC, c.title DESC NULLS LAST, l.id DESC
 LIMIT 100

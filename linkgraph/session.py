@@ -2,13 +2,13 @@
 file-system checks on it.
 
 Durable state (finished ranking rounds, stream sinks, merged tables) lives in
-the folder the cluster names in ``spark.checkpoint.dir``.  Only a local-mode
-session without that setting gets a private folder of its own.
+the folder that ``spark.checkpoint.dir`` names.  It must be shared by the driver
+and all executors, so there is no default: a cluster sets it, or the session is
+built with it.
 """
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -16,8 +16,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "linkgraph") -> SparkSession:
-    """Create or reuse a session with the settings the jobs are tuned for."""
+                  app_name: str = "linkgraph", checkpoint_dir: str | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs are tuned for.
+
+    ``checkpoint_dir`` is the shared folder for job state, where the cluster's
+    own settings do not name one.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -30,26 +34,20 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for durable job state.
-
-    Taken from ``spark.checkpoint.dir``.  When it is unset and the session runs
-    in local mode, a fresh folder is created and registered as the checkpoint
-    folder; on a cluster an unset value is an error, because a machine-local
-    folder would not survive the loss of an executor.
-    """
+    """The shared folder for durable job state, from ``spark.checkpoint.dir``."""
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for job state")
-        root = tempfile.mkdtemp(prefix="linkgraph-state-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder for job state; "
+                           "set it for the cluster or pass checkpoint_dir to build_session")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -80,19 +78,41 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def finished_folders(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
+    """Completely written folders below ``parent`` whose names start with ``prefix``, in the order of their names."""
+    return [f"{parent}/{name}" for name in list_names(spark, parent)
+            if name.startswith(prefix) and path_exists(spark, f"{parent}/{name}/_SUCCESS")]
+
+
+def finished_folder(spark: SparkSession, parent: str, name: str) -> str | None:
+    """The first completely written folder of a step that each attempt writes as ``name-<attempt>``."""
+    return next(iter(finished_folders(spark, parent, f"{name}-")), None)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file that records that a step has finished."""
-    fs, p = _path(spark, path)
-    out = fs.create(p, True)
+    """Create a small file that records that a step has finished.
+
+    The text is written under another name first, so a reader finds the old
+    record or the whole new one, also after a stop in between.
+    """
+    fs, final = _path(spark, path)
+    _, draft = _path(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    jvm = spark.sparkContext._jvm
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(draft, final, options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -118,13 +138,11 @@ def partitions_for_bytes(spark: SparkSession, size: int | None) -> int:
 
     Cached and checkpointed data keep their partitioning for every round, so
     the count follows the data rather than the session's shuffle setting.  An
-    unknown size falls back to ``spark.sql.shuffle.partitions``; the count is
-    capped at 100,000 partitions (or the shuffle setting, if higher).
+    unknown size falls back to ``spark.sql.shuffle.partitions``.
     """
     if size is None:
         return shuffle_partitions(spark)
-    wanted = max(spark.sparkContext.defaultParallelism, -(-int(size) // PARTITION_BYTES))
-    return min(wanted, max(shuffle_partitions(spark), 100_000))
+    return max(spark.sparkContext.defaultParallelism, -(-int(size) // PARTITION_BYTES))
 
 
 def stored_size(spark: SparkSession, path: str) -> int:

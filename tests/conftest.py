@@ -6,8 +6,9 @@ from linkgraph.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[8]", 8, app_name="linkgraph-tests")
+def spark(tmp_path_factory):
+    session = build_session("local[8]", 8, app_name="linkgraph-tests",
+                            checkpoint_dir=str(tmp_path_factory.mktemp("state")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -16,9 +16,10 @@ from linkgraph.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Write the recognised language into `lang` and drop documents in which none can be recognised."""
     profiles = language.learn_profiles(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
-    found = language.identify(docs.select(F.struct("*").alias("row"), "text"), profiles, id_column="row")
+    others = F.struct(*(name for name in docs.columns if name != "text")).alias("others")
+    found = language.identify(docs.select(others, "text"), profiles, id_column="others", with_text=True)
     return found.where(F.col("lang") != language.UNDETERMINED).select(
-        *(F.col("lang") if name == "lang" else F.col("id")[name].alias(name) for name in docs.columns))
+        *(F.col(name) if name in ("lang", "text") else F.col("id")[name].alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -29,8 +29,9 @@ from linkgraph.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Encoded pieces and checked pairs of tokens that a Python worker remembers.
-PIECES_KEPT = 1 << 20
-PAIRS_KEPT = 1 << 18
+PIECES_KEPT = 3 << 17
+NEW_PIECES_KEPT = 1 << 17
+PAIRS_KEPT = 1 << 17
 TEXT_CHARACTERS = 1 << 20
 SPACE, LETTER, NUMBER, OTHER, END = range(5)
 
@@ -166,17 +167,31 @@ def text_parts(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
         yield rows, parts
 
 
-class PieceIds(dict):
-    """Ids by piece as 32-bit integers, encoded when first asked for; emptied when it holds PIECES_KEPT pieces."""
+class PieceIds:
+    """Ids by piece as 32-bit integers, encoded when first asked for.
+
+    Most pieces of a large corpus are rare.  Pieces asked for again move from a
+    list of new ones to one of known ones; either is emptied when it is full.
+    """
 
     def __init__(self, encoder: PrefixEncoder):
-        super().__init__()
         self.encoder = encoder
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= PIECES_KEPT:
-            self.clear()
-        ids = self[piece] = array("i", self.encoder.encode(piece.encode())).tobytes()
+        self.known: dict[str, bytes] = {}
+        self.new: dict[str, bytes] = {}
+
+    def __getitem__(self, piece: str) -> bytes:
+        ids = self.known.get(piece)
+        if ids is None:
+            ids = self.new.pop(piece, None)
+            if ids is None:
+                ids = array("i", self.encoder.encode(piece.encode())).tobytes()
+                if len(self.new) >= NEW_PIECES_KEPT:
+                    self.new.clear()
+                self.new[piece] = ids
+            else:
+                if len(self.known) >= PIECES_KEPT:
+                    self.known.clear()
+                self.known[piece] = ids
         return ids
 
     def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

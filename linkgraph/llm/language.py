@@ -114,8 +114,9 @@ def learn_profiles(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> dic
     return profiles
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, lang, score) of every row: the language with the nearest profile and the cosine, at least 0.
+def identify(docs: DataFrame, profiles: dict[str, np.ndarray], id_column: str = "doc_id", text_column: str = "text",
+             with_text: bool = False) -> DataFrame:
+    """(id, lang, score) of every row, and its text if asked for: the language with the nearest profile and the cosine, at least 0.
 
     A text that is null or has no letters gets `und` and score 0, as does every
     text if no language was learned.  Of languages at equal distance the first
@@ -135,9 +136,11 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], id_column: str =
                 known = np.abs(vectors).max(axis=1) > 0
                 lang = [names[i] if letters else UNDETERMINED for i, letters in zip(best, known, strict=True)]
                 score = np.clip(np.where(known, cosines.max(axis=1), 0), 0, 1).astype(np.float64)
-                yield pa.record_batch([batch.column("id").slice(start, 256), pa.array(lang), pa.array(score)], ["id", "lang", "score"])
+                part = batch.slice(start, 256)
+                columns = {"id": part.column("id"), "lang": pa.array(lang), "score": pa.array(score)}
+                yield pa.RecordBatch.from_pydict(columns | ({"text": part.column("text")} if with_text else {}))
 
-    return rows.mapInArrow(scored, f"id {rows.schema['id'].dataType.simpleString()}, lang string, score double")
+    return rows.mapInArrow(scored, f"id {rows.schema['id'].dataType.simpleString()}, lang string, score double" + ", text string" * with_text)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

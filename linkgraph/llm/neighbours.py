@@ -26,9 +26,10 @@ TREES = 4
 SAMPLE_VECTORS = 1 << 15
 LEAF_VECTORS = 256
 LEAST_SAMPLE_IN_LEAF = 8
-# Share of the leaves of all trees that a query looks into.  A fixed number would
-# do for vectors in clusters; without clusters recall needs a fixed share.
-SEARCHED_SHARE = 0.25
+# A query looks into FIRST_LEAVES leaves and a share of all leaves.  A fixed number
+# alone would do for vectors in clusters; without clusters recall needs the share.
+FIRST_LEAVES = 32
+SEARCHED_SHARE = 0.17
 # A leaf with more vectors is searched in parts by several tasks.
 PART_VECTORS = 1 << 16
 
@@ -70,7 +71,7 @@ class Forest:
             leaves[row, tree] = self.children[node, right.astype(int)]
 
     def search(self, vector: np.ndarray, leaves: int) -> list[int]:
-        """The `leaves` leaves nearest to a vector over all trees, by the widest split that parts it from them."""
+        """The `leaves` leaves nearest to a vector over all trees, by the summed squares of its distances across the splits that part it from them."""
         sides = self.normals @ vector - self.cuts
         queue, found = [(0.0, root) for root in self.roots], []
         while queue and len(found) < leaves:
@@ -80,8 +81,8 @@ class Forest:
                 found.append(node)
                 continue
             side = sides[node]
-            heapq.heappush(queue, (max(far, side), left))
-            heapq.heappush(queue, (max(far, -side), right))
+            heapq.heappush(queue, (far + max(side, 0.0) ** 2, left))
+            heapq.heappush(queue, (far + max(-side, 0.0) ** 2, right))
         return found
 
 
@@ -120,7 +121,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int,
     sample = _unit(sample["vector"]) if len(sample) else np.zeros((1, len(points.first()["vector"])))
     forest = Forest(sample, max(LEAST_SAMPLE_IN_LEAF, LEAF_VECTORS / share))
 
-    leaves = int(np.ceil(searched_share * np.count_nonzero(forest.children[:, 0] < 0)))
+    leaves = FIRST_LEAVES + int(searched_share * np.count_nonzero(forest.children[:, 0] < 0))
 
     def indexed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:

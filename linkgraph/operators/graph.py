@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.functions.text import decoded_links, raw_links, title_id
+from linkgraph.functions.text import decoded_links, title_id
 
 
 def hashed_lines(articles: DataFrame, vertex_id=title_id) -> DataFrame:
@@ -71,15 +71,14 @@ def resolve_ordered(items: DataFrame, key: str, text: str, order: str, resolver:
 def encode_title_adjacency(current: DataFrame) -> DataFrame:
     """Numeric adjacency of current articles: src = page_id, dsts = resolved target ids.
 
-    One row per current article with at least one raw link.  Links exactly equal
+    ``current`` holds page_id, title and links, the raw link texts.  One row per current article with at least one raw link.  Links exactly equal
     to the article's own title are removed, the others are replaced by the
     lowest page_id of a current article with exactly that title; unresolved
     links are dropped.  Order and repeats are kept and the list may be empty.
     """
-    linking = current.select("page_id", "title", raw_links("xml").alias("_links")) \
-        .filter(F.size("_links") > 0)
+    linking = current.select("page_id", "title", "links").filter(F.size("links") > 0)
     items = linking.select(F.col("page_id").alias("src"),
-                           F.posexplode(F.array_remove("_links", F.col("title"))).alias("pos", "link"))
+                           F.posexplode(F.array_remove("links", F.col("title"))).alias("pos", "link"))
     encoded = resolve_ordered(items, "src", "link", "pos", title_resolver(current))
     heads = linking.select(F.col("page_id").alias("src"))
     return heads.join(encoded, "src", "left").select(

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.operators.graph import out_degrees as _out_degrees
 from linkgraph.operators.pagerank import RankingRun, pagerank_converged
-from linkgraph.plans.common import TOP_K, dictionary, run_dir, stored, tie_order
-from linkgraph.session import finished_folder
+from linkgraph.plans.common import TOP_K, dictionary, run_dir, stored, stored_lines, tie_order
 from linkgraph.sources.adjacency import classify_adjacency_lines, load_adjacency as _load
 from linkgraph.sources.ranks import latest_rank_per_id, load_rank_lines as _load_ranks
-from linkgraph.sources.sinks import adjacency_line, write_lines
+from linkgraph.sources.sinks import adjacency_line
 from linkgraph.tables import read_table
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -30,8 +27,7 @@ def load_adjacency(spark: SparkSession, tables: str) -> DataFrame:
     """
     out = run_dir(spark, "load_adjacency")
     classified = classify_adjacency_lines(read_table(spark, tables, "adjacency_lines"))
-    classified.filter(F.col("outcome") == "malformed").select("line_id", "line", "reason") \
-        .write.parquet(f"{out}/quarantine")
+    stored(classified.filter(F.col("outcome") == "malformed").select("line_id", "line", "reason"), f"{out}/quarantine")
     return stored(classified.filter(F.col("outcome") == "loaded").select("line_id", "src", "dsts"),
                   f"{out}/adjacency")
 
@@ -105,7 +101,7 @@ def export_numeric_adjacency(spark: SparkSession, tables: str) -> DataFrame:
     out = run_dir(spark, "export_numeric_adjacency")
     lines = _adjacency(spark, tables).select("line_id", adjacency_line().alias("line"))
     result = stored(lines, f"{out}/lines_table")
-    write_lines(result, F.col("line"), f"{out}/adjacency_text")
+    stored_lines(result, F.col("line"), f"{out}/adjacency_text")
     return result
 
 
@@ -114,9 +110,7 @@ def converged_run(spark: SparkSession, tables: str, job: str = "rank_adjacency_c
     """Converging PageRank of the adjacency files in a run folder of its own."""
     run = run or run_dir(spark, job)
     adj = classify_adjacency_lines(read_table(spark, tables, "adjacency_lines"))
-    if finished_folder(spark, run, "quarantine") is None:
-        adj.filter(F.col("outcome") == "malformed").select("line_id", "line", "reason") \
-            .write.parquet(f"{run}/quarantine-{uuid.uuid4().hex[:12]}")
+    stored(adj.filter(F.col("outcome") == "malformed").select("line_id", "line", "reason"), f"{run}/quarantine")
     adjacency = adj.filter(F.col("outcome") == "loaded").select("src", "dsts")
     return pagerank_converged(adjacency, f"{run}/ranking", stop_after=stop_after)
 

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.operators.articles import current_articles, title_dictionary
-from linkgraph.session import new_run_dir
+from linkgraph.operators.articles import latest_by_page, title_dictionary
+from linkgraph.session import finished_folder, new_run_dir
 from linkgraph.sources.dump import dump_quarantine, load_article_dump
+from linkgraph.sources.sinks import write_lines
 from linkgraph.tables import read_table
 
 TOP_K = 100
 
+# Session setting that names the folder for a run's outputs and state.
+RUN_SETTING = "spark.linkgraph.run.dir"
+
 
 def dump_lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "article_dump")
@@ -22,28 +29,53 @@ def articles(spark: SparkSession, tables: str) -> DataFrame:
     return load_article_dump(dump_lines(spark, tables))
 
 
-def current(spark: SparkSession, tables: str) -> DataFrame:
-    """The last well-formed line of every page."""
-    return current_articles(articles(spark, tables))
+def current(spark: SparkSession, tables: str, **columns: Column) -> DataFrame:
+    """page_id, title and ``columns`` (worked out from the line) of the last well-formed line of every page.
+
+    The columns are computed before the last line is chosen, so the markup of an
+    article never leaves its scan.
+    """
+    lines = articles(spark, tables).select("page_id", "dump_file", "line_no", "title",
+                                           *(column.alias(name) for name, column in columns.items()))
+    return latest_by_page(lines, "title", *columns)
 
 
 def dictionary(spark: SparkSession, tables: str) -> DataFrame:
     return title_dictionary(articles(spark, tables))
 
 
+def named_run_dir(spark: SparkSession, job: str) -> str | None:
+    """The job's folder below the one that the session names for this run, if it names one."""
+    folder = spark.conf.get(RUN_SETTING, None)
+    return f"{folder.rstrip('/')}/{job}" if folder else None
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
-    return new_run_dir(spark, job)
+    """Where a job keeps its outputs and state; a named folder makes a stopped job go on where it stopped."""
+    return named_run_dir(spark, job) or new_run_dir(spark, job)
 
 
 def quarantine_dump(spark: SparkSession, tables: str, folder: str) -> None:
     """Write the malformed dump lines of this run, with their reasons."""
-    dump_quarantine(dump_lines(spark, tables)).write.parquet(f"{folder}/quarantine")
+    stored(dump_quarantine(dump_lines(spark, tables)), f"{folder}/quarantine")
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
-    """Write a result once and read it back, so later steps and the caller share it."""
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a result once, as ``path-<attempt>``, and read it back, so later steps and the caller share it.
+
+    A result that an earlier attempt finished is read, not written again.
+    """
+    found = finished_folder(df.sparkSession, os.path.dirname(path), os.path.basename(path))
+    if found is None:
+        found = f"{path}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(found)
+    return df.sparkSession.read.schema(df.schema).parquet(found)
+
+
+def stored_lines(df: DataFrame, line: Column, path: str, **options) -> None:
+    """Write text lines once, as ``path-<attempt>``; see ``write_lines`` for the options."""
+    if finished_folder(df.sparkSession, os.path.dirname(path), os.path.basename(path)) is None:
+        write_lines(df, line, f"{path}-{uuid.uuid4().hex[:12]}", **options)
 
 
 def tie_order(rank: str = "rank", exact: bool = False):

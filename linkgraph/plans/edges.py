@@ -9,9 +9,9 @@ from linkgraph.functions.text import title_id
 from linkgraph.operators.graph import resolve_ordered, title_resolver
 from linkgraph.operators.links import EDGE_OUTCOMES, clean_title_edges as _clean, edge_outcome, edges_to_adjacency
 from linkgraph.operators.pagerank import pagerank_converged, pagerank_static
-from linkgraph.plans.common import dictionary, run_dir, stored
+from linkgraph.plans.common import dictionary, named_run_dir, run_dir, stored, stored_lines
 from linkgraph.sources.edges import load_title_edges as _load
-from linkgraph.sources.sinks import adjacency_line, edge_line, rank_line, write_lines
+from linkgraph.sources.sinks import adjacency_line, edge_line, rank_line
 from linkgraph.tables import read_table
 
 
@@ -32,7 +32,7 @@ def clean_title_edges(spark: SparkSession, tables: str) -> DataFrame:
     """Drop lines without a target and exact self-loops; write ``src<TAB>dst`` lines."""
     out = run_dir(spark, "clean_title_edges")
     kept = stored(_clean_edges(spark, tables).select("line_id", "src", "dst"), f"{out}/clean_edges")
-    write_lines(kept, edge_line(), f"{out}/clean_edges_text")
+    stored_lines(kept, edge_line(), f"{out}/clean_edges_text")
     return kept
 
 
@@ -60,7 +60,7 @@ def clean_edges_to_adjacency(spark: SparkSession, tables: str) -> DataFrame:
     return edges_to_adjacency(_clean_edges(spark, tables))
 
 
-def rank_clean_edges_static(spark: SparkSession, tables: str) -> DataFrame:
+def rank_clean_edges_static(spark: SparkSession, tables: str, rounds: int = 2) -> DataFrame:
     """Fixed-round PageRank of the cleaned edge list over hashed title ids.
 
     Repeated pairs are collapsed into one row with a repeated target before
@@ -73,7 +73,8 @@ def rank_clean_edges_static(spark: SparkSession, tables: str) -> DataFrame:
     titled = edges.groupBy(F.col("s").alias("id")).agg(F.min("src").alias("title"))
     targets = pairs.select(F.col("d").alias("id"), F.lit(None).cast("string").alias("title"))
     vertices = titled.unionByName(targets).groupBy("id").agg(F.min("title").alias("title"))
-    return pagerank_static(lines, vertices, iterations=2).ranks
+    return pagerank_static(lines, vertices, iterations=rounds,
+                           run_dir=named_run_dir(spark, f"rank_clean_edges_static_{rounds}_rounds")).ranks
 
 
 def rank_clean_edges_converged(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,6 +95,6 @@ def rank_clean_edges_converged(spark: SparkSession, tables: str) -> DataFrame:
     adjacency = sources.join(encoded, "src_id", "left").select(
         F.col("src_id").alias("src"), F.coalesce("dsts", F.array().cast("array<bigint>")).alias("dsts"))
     adjacency = stored(adjacency, f"{out}/encoded_adjacency")
-    write_lines(adjacency, adjacency_line(), f"{out}/encoded_adjacency_text")
+    stored_lines(adjacency, adjacency_line(), f"{out}/encoded_adjacency_text")
     run = pagerank_converged(adjacency, f"{out}/ranking")
     return run.ranks

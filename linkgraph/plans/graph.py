@@ -7,17 +7,15 @@ unit of work: decoding happens once per line and edges are exploded late.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.functions.text import decoded_links, normalize_title, raw_links, title_id
 from linkgraph.operators.graph import complete_vertices as _complete, hashed_lines, hashed_link_edges as _edges
 from linkgraph.operators.pagerank import pagerank_static
-from linkgraph.plans.common import TOP_K, articles, current, quarantine_dump, run_dir, tie_order
+from linkgraph.plans.common import TOP_K, articles, current, named_run_dir, quarantine_dump, run_dir, stored, stored_lines, tie_order
 from linkgraph.session import finished_folder, new_run_dir, partitions_for_bytes, stored_size
-from linkgraph.sources.sinks import top_page_line, write_lines
+from linkgraph.sources.sinks import top_page_line
 
 STATIC_ROUNDS = 2
 LONG_STATIC_ROUNDS = 50
@@ -86,13 +84,8 @@ def rank_article_frame(articles_df: DataFrame, rounds: int = STATIC_ROUNDS, run:
     """
     spark = articles_df.sparkSession
     run_folder = run or new_run_dir(spark, "static_ranking")
-    folder = finished_folder(spark, run_folder, "hashed_lines")
-    if folder is None:
-        # A stopped attempt leaves a folder without _SUCCESS, which nothing reads.
-        folder = f"{run_folder}/hashed_lines-{uuid.uuid4().hex[:12]}"
-        hashed_lines(articles_df, vertex_id).select("src", "title", "dsts").write.parquet(folder)
-    lines = spark.read.parquet(folder)
-    parts = partitions_for_bytes(spark, stored_size(spark, folder))
+    lines = stored(hashed_lines(articles_df, vertex_id).select("src", "title", "dsts"), f"{run_folder}/hashed_lines")
+    parts = partitions_for_bytes(spark, stored_size(spark, finished_folder(spark, run_folder, "hashed_lines")))
     return pagerank_static(lines, _complete(lines), iterations=rounds, run_dir=run, stop_after=stop_after,
                            partitions=parts)
 
@@ -104,12 +97,13 @@ def top_pages(ranks: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def _static(spark: SparkSession, tables: str, rounds: int, run: str | None = None,
             stop_after: int | None = None):
+    run = run or named_run_dir(spark, f"static_ranking_{rounds}_rounds")
     return rank_article_frame(articles(spark, tables), rounds, run, stop_after)
 
 
-def static_pagerank(spark: SparkSession, tables: str) -> DataFrame:
+def static_pagerank(spark: SparkSession, tables: str, rounds: int = STATIC_ROUNDS) -> DataFrame:
     """Fixed-round PageRank (2 rounds, rescaled to sum |V|) of every hashed vertex."""
-    return _static(spark, tables, STATIC_ROUNDS).ranks
+    return _static(spark, tables, rounds).ranks
 
 
 def rank_articles_top(spark: SparkSession, tables: str, rounds: int = STATIC_ROUNDS) -> DataFrame:
@@ -123,7 +117,7 @@ def rank_articles_top(spark: SparkSession, tables: str, rounds: int = STATIC_ROU
     ranks = _static(spark, tables, rounds).ranks
     top = ranks.orderBy(*tie_order()).limit(TOP_K)
     top = top.checkpoint()
-    write_lines(top, top_page_line(), f"{out}/top_pages", single_file=True, order_by=tie_order())
+    stored_lines(top, top_page_line(), f"{out}/top_pages", single_file=True, order_by=tie_order())
     return top
 
 
@@ -133,7 +127,7 @@ def rank_articles_top_by_id(spark: SparkSession, tables: str) -> DataFrame:
     quarantine_dump(spark, tables, out)
     ranks = _static(spark, tables, STATIC_ROUNDS).ranks
     top = ranks.orderBy(F.col("id").desc()).limit(TOP_K).checkpoint()
-    write_lines(top, top_page_line(), f"{out}/top_pages", single_file=True, order_by=[F.col("id").desc()])
+    stored_lines(top, top_page_line(), f"{out}/top_pages", single_file=True, order_by=[F.col("id").desc()])
     return top
 
 
@@ -152,13 +146,12 @@ def resume_static_ranking(spark: SparkSession, tables: str) -> DataFrame:
 # Reports over the current articles (the last well-formed line of every page).
 
 def _current_links(spark: SparkSession, tables: str) -> DataFrame:
-    return current(spark, tables).select("page_id", "title", "xml", decoded_links("xml").alias("links"))
+    return current(spark, tables, links=decoded_links("xml"))
 
 
 def article_link_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per current article: raw and decoded link counts, distinct targets, empty and unresolved links."""
-    cur = current(spark, tables).select(
-        "page_id", "title", raw_links("xml").alias("raw"), decoded_links("xml").alias("dec"))
+    cur = current(spark, tables, raw=raw_links("xml"), dec=decoded_links("xml"))
     cur = cur.withColumn("ids", F.transform("dec", title_id))
     known = cur.select(title_id("title").alias("tid")).distinct()
     targets = cur.select("page_id", F.explode("ids").alias("tid"))
@@ -207,8 +200,8 @@ def orphan_articles(spark: SparkSession, tables: str) -> DataFrame:
 
 def reciprocal_link_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Vertex pairs a < b of the current articles' hashed graph that link both ways."""
-    cur = current(spark, tables)
-    edges = hashed_lines(cur).select("src", F.explode("dsts").alias("dst")) \
+    cur = current(spark, tables, dsts=F.transform(decoded_links("xml"), title_id))
+    edges = cur.select(title_id("title").alias("src"), F.explode("dsts").alias("dst")) \
         .filter(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     forward = edges.filter(F.col("src") < F.col("dst")).select(
         F.col("src").alias("a"), F.col("dst").alias("b"), F.col("n").alias("links_ab"))
@@ -219,9 +212,8 @@ def reciprocal_link_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 def self_linking_articles(spark: SparkSession, tables: str) -> DataFrame:
     """Current articles linking to themselves, counted by exact title and by title id."""
-    cur = current(spark, tables).select(
-        "page_id", "title", raw_links("xml").alias("raw"),
-        F.transform(decoded_links("xml"), title_id).alias("ids"), title_id("title").alias("tid"))
+    cur = current(spark, tables, raw=raw_links("xml"), ids=F.transform(decoded_links("xml"), title_id)) \
+        .withColumn("tid", title_id("title"))
     counted = cur.select(
         "page_id", "title",
         F.size(F.filter("raw", lambda t: t == F.col("title"))).cast("long").alias("exact_self_links"),

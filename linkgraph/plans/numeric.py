@@ -6,29 +6,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.functions.text import title_id
+from linkgraph.functions.text import raw_links, title_id
 from linkgraph.operators.graph import encode_title_adjacency as _encode
 from linkgraph.operators.pagerank import RankingRun, pagerank_converged
-from linkgraph.plans.common import current, dictionary, quarantine_dump, run_dir, stored
+from linkgraph.plans.common import current, quarantine_dump, run_dir, stored, stored_lines
 from linkgraph.plans.graph import static_pagerank
-from linkgraph.sources.sinks import adjacency_line, titled_rank_line, write_lines
+from linkgraph.sources.sinks import adjacency_line, titled_rank_line
+
+
+def _linking(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """page_id, title and raw links of the current articles, stored so that the dump is parsed once."""
+    return stored(current(spark, tables, links=raw_links("xml")), f"{out}/current_articles")
 
 
 def encode_title_adjacency(spark: SparkSession, tables: str) -> DataFrame:
     """Numeric adjacency of the current articles, stored as a table and as ``id,1,d1,d2,`` lines."""
     out = run_dir(spark, "encode_title_adjacency")
-    adjacency = stored(_encode(current(spark, tables)), f"{out}/encoded_adjacency")
-    write_lines(adjacency, adjacency_line(), f"{out}/encoded_adjacency_text")
+    adjacency = stored(_encode(_linking(spark, tables, out)), f"{out}/encoded_adjacency")
+    stored_lines(adjacency, adjacency_line(), f"{out}/encoded_adjacency_text")
     return adjacency
 
 
 def articles_converged_run(spark: SparkSession, tables: str,
                            job: str = "rank_articles_converged") -> tuple[RankingRun, DataFrame, str]:
-    """Run the whole flow in a new run folder; returns the run, the stored dictionary and the folder."""
+    """Run the whole flow in the job's run folder; returns the run, the current titles and the folder."""
     out = run_dir(spark, job)
     quarantine_dump(spark, tables, out)
-    titles = stored(dictionary(spark, tables), f"{out}/title_dictionary")
-    adjacency = stored(_encode(current(spark, tables)), f"{out}/encoded_adjacency")
+    articles = _linking(spark, tables, out)
+    titles = articles.select("page_id", "title")
+    adjacency = stored(_encode(articles), f"{out}/encoded_adjacency")
     return pagerank_converged(adjacency, f"{out}/ranking"), titles, out
 
 
@@ -37,7 +43,7 @@ def rank_articles_converged(spark: SparkSession, tables: str) -> DataFrame:
     run, titles, out = articles_converged_run(spark, tables)
     ranked = stored(run.ranks.join(titles, run.ranks["id"] == titles["page_id"], "left")
                     .select("id", "rank", "title"), f"{out}/titled_ranks")
-    write_lines(ranked, titled_rank_line(), f"{out}/titled_ranks_text")
+    stored_lines(ranked, titled_rank_line(), f"{out}/titled_ranks_text")
     return ranked
 
 

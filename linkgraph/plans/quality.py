@@ -27,8 +27,8 @@ def link_resolution_report(spark: SparkSession, tables: str) -> DataFrame:
     Links are first counted per (page, text) with a partial aggregate, so a
     hub text costs one row per linking page on the lookups.
     """
-    cur = current(spark, tables)
-    per_text = cur.select("page_id", "title", F.explode(raw_links("xml")).alias("link")) \
+    cur = current(spark, tables, links=raw_links("xml"))
+    per_text = cur.select("page_id", "title", F.explode("links").alias("link")) \
         .groupBy("page_id", "title", "link").agg(F.count(F.lit(1)).alias("n"))
     exact = cur.select(F.col("title").alias("link")).distinct().withColumn("exact", F.lit(True))
     forms = cur.select(normalize_title("title").alias("form")).distinct().withColumn("close", F.lit(True))

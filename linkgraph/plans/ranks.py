@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.plans.common import TOP_K, articles, dictionary, quarantine_dump, run_dir, stored, tie_order
+from linkgraph.plans.common import TOP_K, articles, dictionary, quarantine_dump, run_dir, stored, stored_lines, tie_order
 from linkgraph.sources.adjacency import classify_adjacency_lines
 from linkgraph.sources.ranks import classify_rank_lines, latest_rank_per_id, load_rank_lines as _load
-from linkgraph.sources.sinks import titled_rank_line, write_lines
+from linkgraph.sources.sinks import titled_rank_line
 from linkgraph.tables import read_table
 
 
@@ -20,8 +20,7 @@ def load_rank_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Validate rank lines (plain or parenthesised), quarantine the malformed ones."""
     out = run_dir(spark, "load_rank_lines")
     classified = classify_rank_lines(read_table(spark, tables, "rank_lines"))
-    classified.filter(F.col("outcome") == "malformed").select("line_id", "line", "reason") \
-        .write.parquet(f"{out}/quarantine")
+    stored(classified.filter(F.col("outcome") == "malformed").select("line_id", "line", "reason"), f"{out}/quarantine")
     return stored(classified.filter(F.col("outcome") == "loaded")
                   .select("line_id", "rank_file", "line_no", "id", "rank"), f"{out}/ranks")
 
@@ -54,11 +53,10 @@ def translate_ranks_to_titles(spark: SparkSession, tables: str) -> DataFrame:
     """
     out = run_dir(spark, "translate_ranks_to_titles")
     quarantine_dump(spark, tables, out)
-    classify_rank_lines(read_table(spark, tables, "rank_lines")).filter(F.col("outcome") == "malformed") \
-        .select("line_id", "line", "reason").write.parquet(f"{out}/rank_quarantine")
+    stored(classify_rank_lines(read_table(spark, tables, "rank_lines")).filter(F.col("outcome") == "malformed")
+           .select("line_id", "line", "reason"), f"{out}/rank_quarantine")
     result = stored(_translated(spark, tables), f"{out}/titled_ranks")
-    ordered = result.orderBy("rank_file", "line_no")
-    ordered.select(titled_rank_line().alias("value")).write.text(f"{out}/titled_ranks_text")
+    stored_lines(result.orderBy("rank_file", "line_no"), titled_rank_line(), f"{out}/titled_ranks_text")
     return result.select("line_id", "id", "rank", "title")
 
 

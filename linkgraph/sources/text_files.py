@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkgraph.tables import ADJACENCY_LINES, ARTICLE_DUMP, RANK_LINES, RELATION_LINES
+from linkgraph.tables import ADJACENCY_LINES, ARTICLE_DUMP, RANK_LINES, RELATION_LINES, table_path
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,3 +68,16 @@ def adjacency_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
 def rank_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     t = read_text_lines(spark, path)
     return t.select("line_id", F.col("file").alias("rank_file"), "line_no", "line").to(RANK_LINES)
+
+
+READERS = {
+    "article_dump": article_dump_from_text,
+    "relation_lines": relation_lines_from_text,
+    "adjacency_lines": adjacency_lines_from_text,
+    "rank_lines": rank_lines_from_text,
+}
+
+
+def import_text(spark: SparkSession, name: str, path: str, tables: str) -> None:
+    """Write the text files at ``path`` as the new line table ``name`` of a table folder."""
+    READERS[name](spark, path).write.parquet(table_path(tables, name))

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators.articles import current_articles, dictionary_conflicts, merge_latest, title_dictionary
 from linkgraph.operators.graph import complete_vertices, encode_title_adjacency, hashed_lines
-from linkgraph.operators.links import clean_title_edges, title_adjacency, title_edges
+from linkgraph.operators.links import clean_title_edges, title_adjacency, title_edges, with_raw_links
 from linkgraph.plans.graph import rank_article_frame, top_pages
 from linkgraph.sources.dump import load_article_dump
 from linkgraph.sources.edges import load_title_edges
@@ -29,13 +29,13 @@ def test_title_adjacency_removes_self_links(spark):
 
 
 def test_encoding_resolves_exact_titles(spark):
-    got = {r.src: r.dsts for r in encode_title_adjacency(current_articles(_articles(spark))).collect()}
+    got = {r.src: r.dsts for r in encode_title_adjacency(with_raw_links(current_articles(_articles(spark)))).collect()}
     assert got == {10: [20, 20, 30], 20: [], 40: [], 50: [60], 60: []}
 
 
 def test_encoding_takes_lowest_page_id_for_shared_title(spark):
     lines = ["5\tTwin\tx\t<a/>", "3\tTwin\tx\t<a/>", "1\tHub\tx\t<a><target>Twin</target><target>Hub</target></a>"]
-    got = {r.src: r.dsts for r in encode_title_adjacency(current_articles(_articles(spark, lines))).collect()}
+    got = {r.src: r.dsts for r in encode_title_adjacency(with_raw_links(current_articles(_articles(spark, lines)))).collect()}
     assert got == {1: [3]}
 
 

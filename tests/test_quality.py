@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 
+from linkgraph.plans import graph
 from linkgraph.plans.quality import link_resolution_report
 
 from tests.helpers import dump_frame, write_tables
@@ -54,3 +56,13 @@ def test_link_resolution_matches_brute_force(spark, scratch):
     got = sorted(tuple(r) for r in link_resolution_report(spark, tables).collect())
     assert got == _brute(DUMP)
     assert dict((k, n) for k, n, _ in got)["self_link"] == 2
+
+
+def test_most_linked_estimates_stay_within_their_bounds(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    exact = {r["id"]: r["links_in"] for r in graph.in_link_counts(spark, folder).collect()}
+    found = {r["id"]: r["links_in"] for r in graph.approx_top_linked_pages(spark, folder).collect()}
+    slack = 0.001 * sum(exact.values())
+    assert all(abs(exact[i] - n) <= slack for i, n in found.items())
+    last = sorted(exact.values(), reverse=True)[:100][-1]
+    assert {i for i, n in exact.items() if n > last + slack} <= found.keys()

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -149,6 +150,59 @@ def test_licences(spark):
     assert sorted((r["id"], r["licence"], r["whole_text"], r["line"]) for r in found) == [(9, "MIT", True, None), (10, "MIT", False, 2)]
 
 
+# Headers of source files as the licences word them, and the headings above the full texts.
+HEADERS = {
+    "Apache-2.0": '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.\n',
+    "GPL-2.0": """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.""",
+    "GPL-3.0": """ * This program is free software: you can redistribute it and/or modify it under
+ * the terms of the GNU General Public License as published by the Free Software
+ * Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "LGPL-2.1": """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.""",
+    "LGPL-3.0": """ * This library is free software: you can redistribute it and/or modify it under the terms of the
+ * GNU Lesser General Public License as published by the Free Software Foundation, version 3.""",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+    "CC0-1.0": "// SPDX-License-Identifier: CC0-1.0",
+    "BSD-3-Clause": "// SPDX-License-Identifier: BSD-3-Clause",
+}
+TITLES = {
+    "Apache-2.0": "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0\n====",
+    "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal",
+    "BSD-3-Clause": "Copyright 2020 Some One. All rights reserved.",
+}
+
+
+@pytest.fixture(scope="module")
+def common_licences(spark):
+    """For the full text and the header of each licence, what is found in them."""
+    texts = {}
+    for name, title in TITLES.items():
+        full = files("linkgraph.llm").joinpath("licence_texts", f"{name}.txt").read_text()
+        texts[name, "text"] = f"{title}\n\n{full}".replace("University", "Some Company, Inc.")
+        texts[name, "header"] = f"#!/bin/sh\n# Copyright 2020 Some One\n#\n{HEADERS[name]}\n\nsome code\n"
+    found = licences.find_licences(frame(spark, texts.values()), licences.known_licences(spark)).collect()
+    return {key: [(r["licence"], r["whole_text"], r["line"]) for r in found if r["id"] == i and (r["whole_text"] or key[1] == "header")]
+            for i, key in enumerate(texts)}
+
+
+@pytest.mark.parametrize("name", TITLES)
+def test_common_licences(common_licences, name):
+    assert common_licences[name, "text"] == [(name, True, None)]
+    assert common_licences[name, "header"] == [(name, False, 4)]
+
+
 def test_shards(spark):
     rows = spark.range(20000).select((F.col("id") * 7).alias("key"), F.lit("x").alias("id")).union(
         spark.createDataFrame([(None, "n")] * 3 + [(7, "again")] * 50, "key long, id string"))

@@ -17,18 +17,25 @@ from pyspark.sql import functions as F
 
 from linkgraph.tables import read_table
 
-# The headings of licences whose stored text starts after them.
+# The usual headings of full texts, which are stored without them.
 HEADINGS = {
-    "Apache-2.0": ["Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
+    "Apache-2.0": ["Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+                   "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/LICENSE-2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License",
+                     "The Simplified BSD License", "BSD License", "The BSD License", "BSD-2-Clause", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License",
+                     "The New BSD License", "Modified BSD License", "Revised BSD License", "BSD License", "The BSD License", "BSD-3-Clause"],
     "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0 Universal"],
     "GFDL-1.2": ["GNU Free Documentation License Version 1.2, November 2002"],
     "GFDL-1.3": ["GNU Free Documentation License Version 1.3, 3 November 2008"],
     "GPL-1.0": ["GNU General Public License Version 1, February 1989"],
     "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
     "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)", "ISC"],
     "LGPL-2.0": ["GNU Library General Public License Version 2, June 1991"],
     "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
     "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT", "Expat License"],
     "MPL-1.1": ["Mozilla Public License Version 1.1"],
     "MPL-2.0": ["Mozilla Public License Version 2.0", "Mozilla Public License, version 2.0"],
 }

@@ -203,6 +203,16 @@ def test_common_licences(common_licences, name):
     assert common_licences[name, "header"] == [(name, False, 4)]
 
 
+def test_licence_files_with_headings(spark):
+    headings = {"MIT": ["MIT License", "The MIT License (MIT)"], "ISC": ["ISC License"], "BSD-2-Clause": ["BSD 2-Clause License"],
+                "BSD-3-Clause": ["BSD 3-Clause License"]}
+    cases = [(name, heading) for name, several in headings.items() for heading in several]
+    texts = [f"{heading}\n\nCopyright (c) 2020 Some One\n\n" + files("linkgraph.llm").joinpath("licence_texts", f"{name}.txt").read_text()
+             for name, heading in cases]
+    found = licences.find_licences(frame(spark, texts), licences.known_licences(spark)).where("whole_text").collect()
+    assert sorted((r["id"], r["licence"]) for r in found) == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
 def test_shards(spark):
     rows = spark.range(20000).select((F.col("id") * 7).alias("key"), F.lit("x").alias("id")).union(
         spark.createDataFrame([(None, "n")] * 3 + [(7, "again")] * 50, "key long, id string"))

@@ -2,8 +2,9 @@
 
 The test items are indexed, and every passage of every document is a query.  An
 item's score is divided by the score it gives itself, so one threshold holds for
-all.  Items above it are checked word by word: the passage must hold most
-five-word runs of the item's question and of its answer.
+all.  Items above it are checked word by word: the passage must hold most of the
+item's question and of its answer, as words in the same order or as five-word
+runs in any order.
 """
 
 from __future__ import annotations
@@ -47,12 +48,32 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (text[:cut], text[cut:]) if cut else (text, "")
 
 
-def overlap(part: np.ndarray, passage: np.ndarray) -> float:
-    """The share of a part's word runs that the passage holds; 1 for a part without words."""
+def with_context(question: np.ndarray, answer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both parts, filled up to RUN_WORDS words from the other one, so that one changed word does not undo a short part."""
+    words = np.concatenate([question, answer])
+    return words[:max(len(question), RUN_WORDS)], words[max(0, min(len(question), len(words) - RUN_WORDS)):]
+
+
+def words_in_order(part: np.ndarray, passage: np.ndarray) -> int:
+    """The length of the longest common subsequence, with one bit for each word of the part."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(part.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every = (1 << len(part)) - 1
+    free = every
+    for word in passage[np.isin(passage, part)].tolist():
+        taken = free & places[word]
+        free = (free + taken | free - taken) & every
+    return len(part) - free.bit_count()
+
+
+def overlap(part: np.ndarray, in_context: np.ndarray, passage: np.ndarray) -> float:
+    """The share of a part that the passage holds, as word runs or as words in order; 1 for a part without words."""
     if not len(part):
         return 1.0
     width = min(RUN_WORDS, len(part))
-    return float(np.isin(window_hashes(part, width), window_hashes(passage, width)).mean())
+    runs = float(np.isin(window_hashes(part, width), window_hashes(passage, width)).mean())
+    return runs if runs == 1 else max(runs, words_in_order(in_context, passage) / len(in_context))
 
 
 class ItemIndex:
@@ -61,7 +82,8 @@ class ItemIndex:
     def __init__(self, items: list[tuple[object, str]], longest: int, threshold: float = LEAST_SCORE):
         self.longest, self.threshold = longest, threshold
         self.ids = [item for item, _ in items]
-        self.parts = [tuple(map(words_of, question_and_answer(text))) for _, text in items]
+        parts = [tuple(map(words_of, question_and_answer(text))) for _, text in items]
+        self.parts = [tuple(zip(both, with_context(*both), strict=True)) for both in parts]
         words = [words_of(text) for _, text in items]
         lengths = np.array([len(w) for w in words])
         item = np.repeat(np.arange(len(items)), lengths)
@@ -165,7 +187,7 @@ class ItemIndex:
         for i in self._possible(edges, term):
             for item, score in self.search(term[edges[i]:edges[i + 1]]):
                 passage = words[first[i]:last[i]]
-                question, answer = (overlap(part, passage) for part in self.parts[item])
+                question, answer = (overlap(*part, passage) for part in self.parts[item])
                 if min(question, answer) >= least_overlap:
                     yield int(row[i]), self.ids[item], float(score), question, answer
 
@@ -184,7 +206,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCO
                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, item_id, score, question_overlap, answer_overlap): the test items that each document holds.
 
-    `items` has the columns item_id and text.  Null and empty texts hold nothing
+    `items` has the columns item_id and text.  Question or answer of under five
+    words are measured with the item's words beside them, so an item is also found
+    where only its one-word answer is another.  Null and empty texts hold nothing
     and are held by nothing; a repeated row gives its results again.  Items are
     taken in blocks of bounded size, and the documents are read once for each.
     """

@@ -130,6 +130,33 @@ def test_benchmark_leaks(spark):
     assert decontamination.find_leaks(frame(spark, texts), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_benchmark_leaks_with_a_changed_word(spark):
+    sizes = [(20, 1), (20, 2), (20, 4), (20, 6), (12, 20), (3, 25), (30, 28)]
+    items = [(i, f"{prose(100 + i, question)}? {prose(200 + i, answer)}.") for i, (question, answer) in enumerate(sizes)]
+    texts, want = [], []
+    for (item, text), (question, answer) in zip(items, sizes, strict=True):
+        for place in (question // 2, question + answer // 2):
+            words = text.split()
+            words[place] = "changed"
+            want.append((len(texts), item))
+            texts.append(f"{prose(1, 70)} {' '.join(words)} {prose(2, 90)}")
+    # A question without its answer is no leak.
+    texts += [f"{prose(1, 70)} {text.split('?')[0]}? {prose(2, 90)}" for _, text in items[2:5]]
+    found = decontamination.find_leaks(frame(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["id"], r["item_id"]) for r in found.collect()) == want
+
+
+def test_words_in_order():
+    draw = np.random.default_rng(2)
+    for _ in range(50):
+        part, passage = draw.integers(0, 9, draw.integers(1, 80)), draw.integers(0, 12, draw.integers(0, 90))
+        best = np.zeros((len(part) + 1, len(passage) + 1), int)
+        for i, a in enumerate(part):
+            for j, b in enumerate(passage):
+                best[i + 1, j + 1] = best[i, j] + 1 if a == b else max(best[i, j + 1], best[i + 1, j])
+        assert decontamination.words_in_order(part, passage) == best[-1, -1]
+
+
 def test_item_search_finds_all_above_the_threshold():
     index = decontamination.build_indexes([(i, prose(i, 40, 60)) for i in range(300)])[0]
     draw = np.random.default_rng(1)

@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame, which is
 stored and read back as the next stage's documents.  All but the last return the
-columns of documents.
+columns of documents and `row_key`, which the first stage gives each row.  Later
+stages choose rows by it, as a doc_id can be null or stand for several texts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     others = F.struct(*(name for name in docs.columns if name != "text")).alias("others")
     found = language.identify(docs.select(others, "text"), profiles, id_column="others", with_text=True)
     return found.where(F.col("lang") != language.UNDETERMINED).select(
-        *(F.col(name) if name in ("lang", "text") else F.col("id")[name].alias(name) for name in docs.columns))
+        *(F.col(name) if name in ("lang", "text") else F.col("id")[name].alias(name) for name in docs.columns),
+        F.monotonically_increasing_id().alias("row_key"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies, once."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    first = groups.where(F.col("id").eqNullSafe(F.col("group"))).select(F.col("id").alias("kept_id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies: the one with the smallest doc_id, or without any if none has one."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    groups = simhash.near_duplicate_groups(docs.select(order.alias("order"), "text"), shingle_words=3, max_bits=3, id_column="order")
+    first = groups.where(F.col("id.row_key") == F.col("group.row_key")).select("id.row_key")
+    return docs.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,8 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    leaks = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"), id_column="row_key")
+    return docs.join(leaks.select(F.col("id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

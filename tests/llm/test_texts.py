@@ -12,6 +12,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linkgraph.llm import byte_pairs, decontamination, language, licences, passages, quality, sharding, simhash
 from linkgraph.llm.components import connected_components
 from linkgraph.llm.storage import Steps
@@ -157,6 +158,24 @@ def test_words_in_order():
         assert decontamination.words_in_order(part, passage) == best[-1, -1]
 
 
+def test_corpus_rows_with_null_and_repeated_ids(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    item = f"{prose(50, 30)}? {prose(51, 8)}."
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    copied = prose(60, 200)
+    rows = [(None, prose(61, 200)), (None, prose(62, 200)), (7, prose(63, 200)), (7, prose(64, 200)), (None, copied), (9, copied), (9, copied),
+            (8, copied), (None, f"{prose(65, 100)} {item} {prose(66, 100)}")]
+    found = spark.createDataFrame([(i, text, key) for key, (i, text) in enumerate(rows)], "doc_id long, text string, row_key long")
+    for number, stage in enumerate([corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_leaks]):
+        stage(spark, found, scratch).write.parquet(f"{scratch}/{number}")
+        found = spark.read.parquet(f"{scratch}/{number}")
+    assert sorted(r["row_key"] for r in found.collect()) == [0, 1, 2, 3, 7]
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast(docs.schema["doc_id"].dataType)).union(docs)
+    keyed = corpus_pipeline.keep_known_languages(spark, unnamed, tables)
+    assert keyed.select("row_key").distinct().count() == keyed.count() > docs.count()
+
+
 def test_item_search_finds_all_above_the_threshold():
     index = decontamination.build_indexes([(i, prose(i, 40, 60)) for i in range(300)])[0]
     draw = np.random.default_rng(1)

@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 
 from linkgraph.llm.blocks import field, matrix, search_slices
 from linkgraph.llm.storage import Steps
+from linkgraph.llm.word_arrays import sizes_to_bounds, take_runs
 
 # Dimensions whose lists are read at a time.
-LIST_DIMENSIONS = 8
-# Shares of the largest possible score, or of a window, at which a join is tried before the lowest useful threshold.
-TRIED_SHARES = (0.75, 0.6)
-# Windows that are compared with a block of rows at a time.
-WINDOWS_AT_ONCE = 512
+LIST_DIMENSIONS = 16
+# Where between the lowest and the highest useful score a join is tried before the lowest one.
+TRIED_SHARES = (0.6,)
+# Anchors that are compared with a block of rows at a time.
+ANCHORS_AT_ONCE = 256
 EVERYTHING = 1 << 53
 
 
@@ -50,20 +51,23 @@ class NormIndex:
         needed = (thresholds / np.maximum(norms[:, -1], 1e-9)).min()
         # A hair below the bound, so that rounding drops no row.
         first_list = np.maximum((self.norms < needed * (1 - 1e-9)).sum(axis=1) - 1, 0)
-        alive, sums = np.arange(len(self.rows)), np.zeros((len(queries), len(self.rows)))
+        # In this order every list is a run of rows from the first one on.
+        alive = np.argsort(first_list, kind="stable")
+        first_list, rows, sums = first_list[alive], self.rows[alive], np.zeros((len(queries), len(alive)))
         for part in range(self.norms.shape[1] - 2, -1, -1):
-            dimensions = slice(part * LIST_DIMENSIONS, (part + 1) * LIST_DIMENSIONS)
-            listed = first_list[alive] <= part
-            if listed.any():
-                sums[:, listed] += queries[:, dimensions] @ self.rows[alive[listed], dimensions].T
-            rest = np.maximum(first_list[alive], part)
-            reachable = sums + norms[:, rest] * self.norms[alive, rest] * (1 + 1e-9) >= thresholds[:, None]
-            kept = reachable.any(axis=0)
-            if not kept.all():
-                alive, sums = alive[kept], sums[:, kept]
-        unlisted = np.arange(self.rows.shape[1]) < (first_list[alive] * LIST_DIMENSIONS)[:, None]
+            dimensions, listed = slice(part * LIST_DIMENSIONS, (part + 1) * LIST_DIMENSIONS), np.searchsorted(first_list, part, "right")
+            sums[:, :listed] += queries[:, dimensions] @ rows[:listed, dimensions].T
+            if part:
+                rest = np.multiply.outer(norms[:, part] * (1 + 1e-9), self.norms[alive[:listed], part])
+                rest += sums[:, :listed]
+                kept = np.append((rest >= thresholds[:, None]).any(axis=0), np.ones(len(alive) - listed, bool))
+                if not kept.all():
+                    alive, first_list, rows, sums = alive[kept], first_list[kept], rows[kept], sums[:, kept]
+        unlisted = np.searchsorted(first_list, 0, "right")
+        before = np.arange(rows.shape[1]) < (first_list[unlisted:] * LIST_DIMENSIONS)[:, None]
+        sums[:, unlisted:] += queries @ np.where(before, rows[unlisted:], 0).T
         scores = np.full((len(queries), len(self.rows)), -np.inf)
-        scores[:, alive] = sums + queries @ np.where(unlisted, self.rows[alive], 0).T
+        scores[:, alive] = sums
         return scores
 
 
@@ -77,60 +81,62 @@ class WindowSearch:
     """The first `kept` rows of each window of scores, for a group of anchors with lists of windows."""
 
     def __init__(self, anchors: pa.StructArray, width: int, same_label: bool, kept: int):
-        windows = field(anchors, "windows")
-        owner = np.repeat(np.arange(len(anchors)), windows.value_lengths().to_numpy())
         self.width, self.same_label, self.kept = width, same_label, kept
-        self.ids, self.labels = (field(anchors, name).to_numpy()[owner] for name in ("id", "label"))
+        self.ids, self.labels = (field(anchors, name).to_numpy() for name in ("id", "label"))
+        self.vectors = matrix(field(anchors, "vector"), width)
+        windows = field(anchors, "windows")
+        self.bounds = sizes_to_bounds(windows.value_lengths().to_numpy())
+        self.owner = np.repeat(np.arange(len(anchors)), np.diff(self.bounds))
         self.number, self.low, self.high = (field(windows.flatten(), name).to_numpy() for name in ("number", "low", "high"))
-        self.vectors = matrix(field(anchors, "vector"), width)[owner]
         # Window, row and score of what was found so far, in order.
         self.best = np.empty((3, 0), np.int64)
 
     def look(self, rows: pa.StructArray) -> None:
-        ids, labels, vectors = field(rows, "id").to_numpy(), field(rows, "label").to_numpy(), matrix(field(rows, "vector"), self.width)
-        index = NormIndex(vectors)
-        most = np.linalg.norm(self.vectors, axis=1) * index.norms[:, -1].max()
+        ids, labels = (field(rows, name).to_numpy() for name in ("id", "label"))
+        index = NormIndex(matrix(field(rows, "vector"), self.width))
+        most = np.linalg.norm(self.vectors, axis=1) * index.norms[:, -1].max() * (1 + 1e-9)
         # A full window needs no row below its last one.
-        size = np.bincount(self.best[0], minlength=len(self.ids))
-        lowest = self.low.astype(np.float64)
-        last = np.append(self.best[0][1:] != self.best[0][:-1], True)[:self.best.shape[1]]
-        full = size[self.best[0][last]] == self.kept
-        lowest[self.best[0][last][full]] = self.best[2][last][full]
-        reachable = np.flatnonzero(np.minimum(self.high, most * (1 + 1e-9)) >= lowest)
-        for start in range(0, len(reachable), WINDOWS_AT_ONCE):
-            self._fill(reachable[start:start + WINDOWS_AT_ONCE], index, ids, labels, lowest, most)
-
-    def _fill(self, open_windows: np.ndarray, index: NormIndex, ids: np.ndarray, labels: np.ndarray, lowest: np.ndarray, most: np.ndarray) -> None:
-        """Join windows with a block at ever lower thresholds until each is full or at its lowest."""
-        for share in (*TRIED_SHARES, 0):
-            if not len(open_windows):
-                break
-            top, bottom = np.minimum(self.high, most)[open_windows], lowest[open_windows]
-            floor = np.maximum(bottom, -most[open_windows])
-            thresholds = np.maximum(floor + share * (top - floor), floor) if share else bottom
-            scores = index.join(self.vectors[open_windows], thresholds)
-            fits = (labels == self.labels[open_windows][:, None]) == self.same_label
-            fits &= (ids != self.ids[open_windows][:, None]) & (scores <= self.high[open_windows][:, None]) & (scores >= thresholds[:, None])
-            done = fits.sum(axis=1) >= self.kept if share else np.ones(len(open_windows), bool)
-            self._add(open_windows[done], np.where(fits[done], scores[done], -np.inf), ids)
-            open_windows = open_windows[~done]
-
-    def _add(self, windows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Merge a block's scores into the best rows; -inf stands for rows that do not fit."""
-        if not len(windows):
-            return
-        place = max(scores.shape[1] - self.kept, 0)
-        enough = np.partition(scores, place, axis=1)[:, place, None]
-        window, row = np.nonzero((scores >= enough) & (scores > -np.inf))
-        found = np.stack([windows[window], ids[row], scores[window, row].astype(np.int64)])
-        both = np.concatenate([self.best, found], axis=1)
+        lowest, size = self.low.astype(np.float64), np.bincount(self.best[0], minlength=len(self.low))
+        full = np.flatnonzero(size == self.kept)
+        lowest[full] = self.best[2][np.cumsum(size)[full] - 1]
+        floor, top = np.full(len(self.ids), np.inf), np.full(len(self.ids), -np.inf)
+        np.minimum.at(floor, self.owner, lowest)
+        np.maximum.at(top, self.owner, self.high)
+        top, floor = np.minimum(top, most), np.maximum(floor, -most)
+        reachable = np.flatnonzero(top >= floor)
+        for start in range(0, len(reachable), ANCHORS_AT_ONCE):
+            anchors = reachable[start:start + ANCHORS_AT_ONCE]
+            for share in (*TRIED_SHARES, 0):
+                thresholds = floor[anchors] + share * (top - floor)[anchors]
+                scores = index.join(self.vectors[anchors], thresholds)
+                anchor, row = np.nonzero(scores >= thresholds[:, None])
+                fits = ((labels[row] == self.labels[anchors[anchor]]) == self.same_label) & (ids[row] != self.ids[anchors[anchor]])
+                anchor, row = anchor[fits], row[fits]
+                # Each score is offered to all windows of its anchor.
+                window, ends = take_runs(np.arange(len(self.low)), self.bounds, anchors[anchor])
+                pair = np.repeat(np.arange(len(anchor)), np.diff(ends, prepend=0))
+                score = scores[anchor, row][pair].astype(np.int64)
+                inside = (score >= self.low[window]) & (score <= self.high[window])
+                window, row, score = window[inside], row[pair[inside]], score[inside]
+                short = np.bincount(window, minlength=len(self.low)) < self.kept
+                waiting = np.zeros(len(self.ids), bool)
+                waiting[self.owner[short]] = share > 0
+                done = ~waiting[self.owner[window]]
+                self._add(window[done], ids[row[done]], score[done])
+                anchors = anchors[waiting[anchors]]
+                if not len(anchors):
+                    break
+
+    def _add(self, window: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Merge rows into the best ones of their windows."""
+        both = np.concatenate([self.best, np.stack([window, ids, scores])], axis=1)
         both = both[:, np.lexsort((both[1], -both[2], both[0]))]
         rank = np.arange(both.shape[1]) - np.searchsorted(both[0], both[0])
         self.best = both[:, rank < self.kept]
 
     def found(self) -> Iterator[pa.RecordBatch]:
         window, row, score = self.best
-        yield pa.record_batch([self.ids[window], self.number[window], row, score], ["anchor_id", "number", "id", "score"])
+        yield pa.record_batch([self.ids[self.owner[window]], self.number[window], row, score], ["anchor_id", "number", "id", "score"])
 
 
 def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int = 5,

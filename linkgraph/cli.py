@@ -18,13 +18,13 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from linkgraph.plans import adjacency, dump, edges, graph, numeric, quality, ranks
+from linkgraph.plans import adjacency, dump, edges, graph, numeric, phrases, quality, ranks, structure
 from linkgraph.plans.common import RUN_SETTING
 from linkgraph.session import build_session
 from linkgraph.sources.text_files import READERS, import_text
 from linkgraph.streaming import jobs as streams
 
-MODULES = (dump, graph, numeric, edges, adjacency, ranks, quality, streams)
+MODULES = (dump, graph, numeric, edges, adjacency, ranks, quality, structure, phrases, streams)
 
 
 def find_job(name: str) -> Callable:

@@ -19,17 +19,23 @@ _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Exact, case-sensitive target element; shortest match; '.' stops at line terminators.
 RAW_LINK_PATTERN = r"<target>(.*?)</target>"
-# Target element in any case, with optional attributes, either self-closing or
-# with the shortest text up to its closing tag, across line breaks.
-DECODED_LINK_PATTERN = r"(?is)<target(?:\s[^>]*?)?(?:/>|>(.*?)</target\s*>)"
+
+
+def element_pattern(name: str) -> str:
+    """An element in any case, with optional attributes, either self-closing or
+    with the shortest text up to its closing tag, across line breaks."""
+    return rf"(?is)<{name}(?:\s[^>]*?)?(?:/>|>(.*?)</{name}\s*>)"
+
+
+DECODED_LINK_PATTERN = element_pattern("target")
 # Characters collapsed into one space inside link text: space, tab, line feed,
 # form feed, carriage return and no-break space.
 _LINK_SPACE = r"[ \t\n\f\r\u00a0]+"
 
 # References to numbers above 10FFFF (1114111).
-_BEYOND_UNICODE = (r"(?i)&#(?:x0*(?:11[0-9a-f]{4}|1[2-9a-f][0-9a-f]{4}|[2-9a-f][0-9a-f]{5}|[0-9a-f]{7,})"
+_BEYOND_UNICODE = (r"(?i)&#(?:x0*(?:11[0-9a-f]{4}|1[2-9a-f][0-9a-f]{4}|[2-9a-f][0-9a-f]{5}|[1-9a-f][0-9a-f]{6,})"
                    r"|0*(?:11141(?:1[2-9]|[2-9][0-9])|1114[2-9][0-9]{2}|111[5-9][0-9]{3}|11[2-9][0-9]{4}|1[2-9][0-9]{5}"
-                   r"|[2-9][0-9]{6}|[0-9]{8,}));")
+                   r"|[2-9][0-9]{6}|[1-9][0-9]{7,}));")
 # Names that came after HTML 4, whose own names the JVM's decoder knows.  Of these
 # only AMP gives an ampersand, which must not start another reference.
 _LATER_NAMES = {name[:-1]: value.replace("&", "&amp;") for name, value in html5.items()

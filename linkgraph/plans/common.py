@@ -60,15 +60,16 @@ def quarantine_dump(spark: SparkSession, tables: str, folder: str) -> None:
     stored(dump_quarantine(dump_lines(spark, tables)), f"{folder}/quarantine")
 
 
-def stored(df: DataFrame, path: str) -> DataFrame:
+def stored(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a result once, as ``path-<attempt>``, and read it back, so later steps and the caller share it.
 
     A result that an earlier attempt finished is read, not written again.
+    ``partition_by`` names a column with a folder for each of its values.
     """
     found = finished_folder(df.sparkSession, os.path.dirname(path), os.path.basename(path))
     if found is None:
         found = f"{path}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(found)
+        df.write.parquet(found, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(found)
 
 

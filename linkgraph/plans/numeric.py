@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkgraph.functions.text import raw_links, title_id
 from linkgraph.operators.graph import encode_title_adjacency as _encode
 from linkgraph.operators.pagerank import RankingRun, pagerank_converged
-from linkgraph.plans.common import current, quarantine_dump, run_dir, stored, stored_lines
+from linkgraph.plans.common import articles, current, quarantine_dump, run_dir, stored, stored_lines
 from linkgraph.plans.graph import static_pagerank
 from linkgraph.sources.sinks import adjacency_line, titled_rank_line
 
@@ -32,9 +32,9 @@ def articles_converged_run(spark: SparkSession, tables: str,
     """Run the whole flow in the job's run folder; returns the run, the current titles and the folder."""
     out = run_dir(spark, job)
     quarantine_dump(spark, tables, out)
-    articles = _linking(spark, tables, out)
-    titles = articles.select("page_id", "title")
-    adjacency = stored(_encode(articles), f"{out}/encoded_adjacency")
+    linking = _linking(spark, tables, out)
+    titles = linking.select("page_id", "title")
+    adjacency = stored(_encode(linking), f"{out}/encoded_adjacency")
     return pagerank_converged(adjacency, f"{out}/ranking"), titles, out
 
 
@@ -55,3 +55,23 @@ def rank_variant_comparison(spark: SparkSession, tables: str) -> DataFrame:
     pages = titles.withColumn("tid", title_id("title"))
     return pages.join(static, "tid", "left").join(conv, "page_id", "left") \
         .select("page_id", "title", "static_rank", "converged_rank")
+
+
+def revision_link_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Page-to-page links whose number differs between the first and the last line of every page.
+
+    Returns src, dst, links_before and links_after.  Links are resolved by the titles
+    of their own time, so a renamed page changes the links of pages that were never
+    revised.
+    """
+    lines = articles(spark, tables).select("page_id", F.struct("dump_file", "line_no", "title", raw_links("xml").alias("links")).alias("line"))
+    out = run_dir(spark, "revision_link_changes")
+    ends = stored(lines.groupBy("page_id").agg(F.min("line").alias("before"), F.max("line").alias("after")), f"{out}/revisions")
+
+    def counted(time: str) -> DataFrame:
+        links = _encode(ends.select("page_id", f"{time}.title", f"{time}.links")).select("src", F.explode("dsts").alias("dst"))
+        return links.groupBy("src", "dst").agg(*(F.count("*").alias(f"links_{name}") if name == time else F.lit(0).cast("long").alias(f"links_{name}")
+                                                 for name in ("before", "after")))
+
+    return (counted("before").union(counted("after")).groupBy("src", "dst")
+            .agg(F.sum("links_before").alias("links_before"), F.sum("links_after").alias("links_after")).where("links_before <> links_after"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkgraph.functions.text import raw_links
 from linkgraph.operators import components
 from linkgraph.operators.graph import encode_title_adjacency
+from linkgraph.operators.similarity import related_pages as _related
 from linkgraph.plans.common import current, run_dir, stored
 from linkgraph.sources.adjacency import load_adjacency
 from linkgraph.tables import read_table
@@ -87,3 +88,10 @@ def click_distances(spark: SparkSession, tables: str, start: int | None = None)
             return pages.select(F.col("id").alias("page_id"), "title", F.lit(None).cast("int").alias("clicks"), F.lit(None).cast("long").alias("via"))
         start = first["id"]
     return stored(click_table(pages, links, start, _keeper(out)).select(F.col("id").alias("page_id"), "title", "clicks", "via"), f"{out}/distances")
+
+
+def related_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten pages most like each page of the numeric adjacency, judged by which pages link to both."""
+    out = run_dir(spark, "related_pages")
+    lines = load_adjacency(read_table(spark, tables, "adjacency_lines"))
+    return stored(_related(lines.select("src", F.explode("dsts").alias("dst")), _keeper(out)), f"{out}/related")

@@ -146,6 +146,25 @@ def piece_starts(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def equal_pieces(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One piece of each kind, and for every piece the place of its kind among them.
+
+    Pieces are sorted by hash and compared with the first piece of their hash; one
+    that differs from it is a kind of its own.
+    """
+    _, first, number = np.unique(span_hashes(codes, starts, ends), return_index=True, return_inverse=True)
+    sizes, model = ends - starts, first[number]
+    other = sizes != sizes[model]
+    compared = np.where(other, 0, sizes)
+    bounds = sizes_to_bounds(compared)
+    at = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], compared)
+    unlike = codes[at] != codes[at + np.repeat(starts[model] - starts, compared)]
+    other[np.searchsorted(bounds, np.flatnonzero(unlike), "right") - 1] = True
+    other = np.flatnonzero(other)
+    number[other] = len(first) + np.arange(len(other))
+    return np.append(first, other), number
+
+
 _BREAK = regex.compile(r"(?<=\S)\s")
 
 
@@ -206,7 +225,7 @@ class PieceIds:
             inside = ~np.isin(starts, part_ends)
             starts, ends = starts[inside], ends[inside]
             # Each different piece is looked up once.
-            _, first, number = np.unique(span_hashes(codes, starts, ends), return_index=True, return_inverse=True)
+            first, number = equal_pieces(codes, starts, ends)
             encoded = [self[joined[a:b]] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
             bounds = sizes_to_bounds([len(ids) // 4 for ids in encoded])
             ids, _ = take_runs(np.frombuffer(b"".join(encoded), np.int32), bounds, number)

@@ -24,7 +24,8 @@ DIMENSIONS = 1024
 # Profiles are learned from about this many texts of each language.
 SAMPLE_TEXTS = 600
 UNDETERMINED = "und"
-TEXT_CHARACTERS = 1 << 20
+# Texts are looked at in groups of about this many letters, as each different triple needs a vector.
+GROUP_LETTERS = 1 << 14
 
 
 @cache
@@ -50,29 +51,31 @@ def triple_vectors(triples: np.ndarray) -> np.ndarray:
 def text_vectors(texts: list[str]) -> np.ndarray:
     """The summed triple vectors of each text; zero for a text without letters."""
     vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
-    pieces = [(row, text[start:start + TEXT_CHARACTERS + 2])
-              for row, text in enumerate(texts) for start in range(0, len(text), TEXT_CHARACTERS)]
+    texts = [text.lower() for text in texts]
+    pieces = [(row, start) for row, text in enumerate(texts) for start in range(0, len(text), GROUP_LETTERS)]
     first = 0
     while first < len(pieces):
-        last, size = first, 0
-        while last < len(pieces) and (last == first or size + len(pieces[last][1]) <= TEXT_CHARACTERS):
-            size += len(pieces[last][1])
-            last += 1
-        rows, parts = zip(*pieces[first:last], strict=True)
-        # Three gaps between texts keep triples from crossing them.
-        code = np.frombuffer("   ".join([*parts, ""]).lower().encode("utf-32-le"), np.uint32).astype(np.int64)
-        ends = np.cumsum([len(part.lower()) + 3 for part in parts])
+        rows, parts, size = [], [], 0
+        while first < len(pieces) and size < GROUP_LETTERS:
+            row, start = pieces[first]
+            # Every piece comes with the characters around it, or gaps.
+            part = (texts[row][start - 1] if start else " ") + texts[row][start:start + GROUP_LETTERS + 1]
+            part += " " * (start + GROUP_LETTERS >= len(texts[row]))
+            rows.append(row)
+            parts.append(part)
+            size, first = size + len(part), first + 1
+        code = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32).astype(np.int64)
         code = np.where(is_letter()[code], code, 0)
-        triple = (code[:-2] << 42) | (code[1:-1] << 21) | code[2:]
-        # The middle one is always a letter and tells which text the triple belongs to.
-        row = np.searchsorted(ends, np.arange(1, len(triple) + 1), "right")
-        some = (code[:-2] + code[1:-1] + code[2:] > 0) & (code[1:-1] > 0)
-        kinds, number = np.unique(triple[some], return_inverse=True)
+        ends = np.cumsum([len(part) for part in parts])
+        middle = code > 0
+        middle[ends - 1] = middle[np.append(0, ends[:-1])] = False
+        at = np.flatnonzero(middle)
+        kinds, number = np.unique((code[at - 1] << 42) | (code[at] << 21) | code[at + 1], return_inverse=True)
         if len(kinds):
-            counts = np.bincount(row[some] * len(kinds) + number, minlength=len(parts) * len(kinds))
+            part = np.searchsorted(ends, at, "right")
+            counts = np.bincount(part * len(kinds) + number, minlength=len(parts) * len(kinds))
             bound = triple_vectors(np.stack([kinds >> 42, (kinds >> 21) & 0x1FFFFF, kinds & 0x1FFFFF], axis=1))
-            np.add.at(vectors, list(rows), counts.reshape(len(parts), -1).astype(np.float32) @ bound.astype(np.float32))
-        first = last
+            np.add.at(vectors, rows, counts.reshape(len(parts), -1).astype(np.float32) @ bound.astype(np.float32))
     return vectors
 
 

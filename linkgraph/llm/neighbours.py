@@ -14,10 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from linkgraph.llm.blocks import SLICES, field, matrix, search_slices
 from linkgraph.llm.storage import Steps
 from linkgraph.tables import read_table
 
@@ -30,8 +32,6 @@ LEAST_SAMPLE_IN_LEAF = 8
 # alone would do for vectors in clusters; without clusters recall needs the share.
 FIRST_LEAVES = 32
 SEARCHED_SHARE = 0.17
-# A leaf with more vectors is searched in parts by several tasks.
-PART_VECTORS = 1 << 16
 
 
 class Forest:
@@ -86,23 +86,63 @@ class Forest:
         return found
 
 
-def _unit(column: pd.Series) -> np.ndarray:
-    vectors = np.stack(column.to_numpy()).astype(np.float64)
+def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _rows(column: pd.Series, width: int) -> np.ndarray:
+    return _unit(matrix(pa.array(column, pa.list_(pa.float64())), width))
+
+
+class LeafSearch:
+    """The nearest vectors of a group of queries in a slice of the leaves."""
+
+    def __init__(self, queries: pa.StructArray, width: int, kept: int):
+        self.points, self.vectors = field(queries, "id").to_numpy(), _unit(matrix(field(queries, "vector"), width))
+        self.width, self.kept = width, kept
+        leaves = field(queries, "leaves")
+        visitor = np.repeat(np.arange(len(queries)), leaves.value_lengths().to_numpy())
+        leaf = leaves.flatten().to_numpy()
+        order = np.argsort(leaf, kind="stable")
+        self.visitors, self.visited = visitor[order], leaf[order]
+        # Query, cosine, first id and point of the best vectors so far.
+        self.best = [np.empty(0, kind) for kind in (np.int64, np.float64, np.int64, np.int64)]
+
+    def look(self, rows: pa.StructArray) -> None:
+        leaf, first, point = (field(rows, name).to_numpy() for name in ("leaf", "first", "point"))
+        vectors = _unit(matrix(field(rows, "vector"), self.width))
+        edges = np.flatnonzero(np.diff(leaf, prepend=-1, append=-1))
+        found = [self.best]
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            queries = self.visitors[slice(*np.searchsorted(self.visited, [leaf[start], leaf[start] + 1]))]
+            cosines = self.vectors[queries] @ vectors[start:end].T
+            # All that are as near as the last one kept; ties are settled by id below.
+            place = max(end - start - self.kept, 0)
+            query, row = np.nonzero(cosines >= np.partition(cosines, place, axis=1)[:, place, None]) if len(queries) else (np.empty(0, np.int64),) * 2
+            found.append([queries[query], cosines[query, row], first[start + row], point[start + row]])
+        both = [np.concatenate(column) for column in zip(*found, strict=True)]
+        order = np.lexsort((both[2], -both[1], both[0]))
+        both = [column[order] for column in both]
+        rank = np.arange(len(order)) - np.searchsorted(both[0], both[0])
+        self.best = [column[rank < self.kept] for column in both]
+
+    def found(self) -> Iterator[pa.RecordBatch]:
+        query, cosine, first, point = self.best
+        yield pa.record_batch([self.points[query], point, first, cosine], ["point", "near", "first", "score"])
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int, searched_share: float = SEARCHED_SHARE) -> DataFrame:
     """(query_id, rank, id, score): the nearest vectors found for each query, itself left out.
 
-    Both tables have the columns id and vector, and queries are rows of
-    `vectors`.  Rows with a null id, or a vector that is null, zero or holds null
+    Both tables have the columns id (long) and vector, and queries are rows of
+    `vectors`.  A vector that is shorter than others ends in zeros.  Rows with a null id, or a vector that is null, zero or holds null
     or non-finite values, take no part.  Equal scores are ranked by id.  Equal
     vectors are indexed once, with as many of their smallest ids as a query can
     need, so neither many copies nor many equal queries meet in one task.
     """
     def usable(rows: DataFrame) -> DataFrame:
         finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-        return rows.select("id", F.col("vector").cast("array<double>").alias("vector")).where(
+        return rows.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<double>").alias("vector")).where(
             F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
 
     steps = Steps(vectors.sparkSession, "neighbours")
@@ -112,61 +152,49 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int,
         .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
         .withColumn("point", F.monotonically_increasing_id())))
     asked = steps.keep("queries", usable(queries).join(points.select("vector", "point"), "vector").select("id", "point"))
-    id_type = points.schema["ids"].dataType.elementType.simpleString()
-    total = points.count()
+    total, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not total:
-        return vectors.sparkSession.createDataFrame([], f"query_id {id_type}, rank int, id {id_type}, score double")
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
     share = max(1, -(-total // SAMPLE_VECTORS))
     sample = points.where(F.pmod(F.xxhash64("vector"), F.lit(share)) == 0).select("vector").toPandas()
-    sample = _unit(sample["vector"]) if len(sample) else np.zeros((1, len(points.first()["vector"])))
+    sample = _rows(sample["vector"], width) if len(sample) else np.zeros((1, width))
     forest = Forest(sample, max(LEAST_SAMPLE_IN_LEAF, LEAF_VECTORS / share))
 
     leaves = FIRST_LEAVES + int(searched_share * np.count_nonzero(forest.children[:, 0] < 0))
 
+    trees = len(forest.roots)
+
     def indexed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for start in range(0, len(part), 1024):
                 rows = part.iloc[start:start + 1024]
-                own = forest.leaves_of(_unit(rows["vector"]))
-                yield rows.loc[rows.index.repeat(own.shape[1])].assign(leaf=own.ravel())
+                own = forest.leaves_of(_rows(rows["vector"], width))
+                yield rows.loc[rows.index.repeat(trees)].assign(leaf=own.ravel(), tree=np.tile(np.arange(trees), len(rows)))
 
     def searched(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for start in range(0, len(part), 1024):
                 rows = part.iloc[start:start + 1024]
-                found = [forest.search(vector, leaves) for vector in _unit(rows["vector"])]
-                yield rows.assign(leaf=found).explode("leaf").astype({"leaf": "int64"})
-
-    members = points.mapInPandas(indexed, f"vector array<double>, ids array<{id_type}>, point long, leaf long")
-    visits = (points.join(asked.select("point").distinct(), "point", "left_semi").select("point", "vector")
-              .mapInPandas(searched, "point long, vector array<double>, leaf long"))
-    # One row for each leaf of the forest, whose size the sample bounds.
-    parts = F.broadcast(points.select("vector", "ids", "point").mapInPandas(
-        indexed, members.schema).groupBy("leaf").agg(F.ceil(F.count("*") / PART_VECTORS).alias("parts")))
-    members = members.join(parts, "leaf").withColumn("part", F.pmod("point", "parts")).drop("parts")
-    visits = visits.join(parts, "leaf").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
-
-    def ranked(leaf: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(leaf) and len(queries):
-            leaf = leaf.assign(first=leaf["ids"].str[0]).sort_values("first", ignore_index=True)
-            index = _unit(leaf["vector"])
-            for start in range(0, len(queries), 256):
-                some = queries.iloc[start:start + 256]
-                cosines = _unit(some["vector"]) @ index.T
-                best = np.argsort(-cosines, axis=1, kind="stable")[:, :neighbours + 1]
-                out.append(pd.DataFrame({
-                    "point": np.repeat(some["point"].to_numpy(), best.shape[1]), "near": leaf["point"].to_numpy()[best.ravel()],
-                    "ids": leaf["ids"].to_numpy()[best.ravel()], "score": np.take_along_axis(cosines, best, axis=1).ravel()}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["point", "near", "ids", "score"], dtype=object)
+                yield rows.assign(leaves=[forest.search(vector, leaves) for vector in _rows(rows["vector"], width)])
+
+    members = points.select("point", F.col("ids")[0].alias("first"), "vector").mapInPandas(indexed, "point long, first long, vector array<double>, leaf long, tree long")
+    visits = steps.keep("visits", points.join(asked.select("point").distinct(), "point", "left_semi").select(F.col("point").alias("id"), "vector")
+                        .mapInPandas(searched, "id long, vector array<double>, leaves array<long>"))
+    # A slice holds leaves of one tree only, so no vector comes twice within it.
+    slices = SLICES // trees
+    slice_of = F.col("tree") * slices + F.pmod(F.xxhash64("leaf"), F.lit(slices))
+    nearest = search_slices(visits, members, lambda group: LeafSearch(group, width, neighbours + 1),
+                            "point long, near long, first long, score double", slice_of, "leaf", visits.count())
 
     # Two trees may find the same vector, with the last bits of its cosine summed in another order.
-    best = W.partitionBy("point").orderBy(F.desc("score"), "id")
-    found = (members.groupBy("leaf", "part").cogroup(visits.groupBy("leaf", "part"))
-             .applyInPandas(ranked, f"point long, near long, ids array<{id_type}>, score double")
-             .groupBy("point", "near").agg(F.max("score").alias("score"), F.first("ids").alias("ids"))
+    def first(column: str) -> Column:
+        return F.row_number().over(W.partitionBy("point").orderBy(F.desc("score"), column))
+
+    found = (nearest.groupBy("point", "near", "first").agg(F.max("score").alias("score"))
+             .withColumn("rank", first("first")).where(F.col("rank") <= neighbours + 1)
+             .join(points.select(F.col("point").alias("near"), "ids"), "near")
              .select("point", "score", F.explode("ids").alias("id"))
-             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours + 1)
+             .withColumn("rank", first("id")).where(F.col("rank") <= neighbours + 1)
              .groupBy("point").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("near")))
     others = F.slice(F.filter("near", lambda n: n["id"] != F.col("query_id")), 1, neighbours)
     return (asked.withColumnRenamed("id", "query_id").join(found, "point")

@@ -105,10 +105,33 @@ def sizes_to_bounds(sizes: np.ndarray | list[int]) -> np.ndarray:
     return bounds
 
 
+_WEIGHTS = np.random.default_rng(17).integers(1 << 63, size=1 << 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: int = 1 << 18) -> np.ndarray:
-    """Hashes of words given by their offsets, worked out in blocks so that a very long text needs little memory."""
+    """Hashes of words given by their offsets, worked out in blocks so that a very long text needs little memory.
+
+    Each byte is multiplied by a random number for its place in the word, so no
+    pattern of letters makes two words equal.  Words of over 4,096 bytes are hashed
+    in pieces of that length, whose hashes are hashed again.
+    """
     parts = [np.empty(0, np.uint64)]
     for first in range(0, len(starts), words):
         a, b = starts[first:first + words], ends[first:first + words]
-        parts.append(span_hashes(data[a[0]:b[-1]], a - a[0], b - a[0]))
+        sizes = b - a
+        if sizes.max() > len(_WEIGHTS):
+            parts.append(np.array([_long_hash(data[i:j]) for i, j in zip(a, b, strict=True)], np.uint64))
+            continue
+        edges = np.cumsum(sizes)
+        place = np.arange(edges[-1]) - np.repeat(edges - sizes, sizes)
+        values = (data[place + np.repeat(a, sizes)].astype(np.uint64) + np.uint64(1)) * _WEIGHTS[place]
+        parts.append(mixed(np.add.reduceat(values, edges - sizes) + sizes.astype(np.uint64)))
     return np.concatenate(parts)
+
+
+def _long_hash(word: np.ndarray) -> np.uint64:
+    """The same hash for one word of any length."""
+    values, size = word.astype(np.uint64) + np.uint64(1), np.uint64(len(word))
+    while len(values) > len(_WEIGHTS):
+        values = np.array([mixed((piece * _WEIGHTS[:len(piece)]).sum()) for piece in np.split(values, range(len(_WEIGHTS), len(values), len(_WEIGHTS)))])
+    return mixed((values * _WEIGHTS[:len(values)]).sum() + size)

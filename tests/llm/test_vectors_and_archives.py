@@ -47,3 +47,15 @@ def test_audit_finds_damaged_records(spark):
     assert audit_replicas(place_records(pages.limit(0)), place_records(pages.limit(0))).count() == 0
     lost = audit_replicas(place_records(pages), place_records(pages.where("page_id < 4999"))).collect()
     assert [(r["record_id"], r["found"]) for r in lost] == [(4999, None)]
+
+
+def test_recall_without_clusters(spark):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(6000, 64))
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "id long, vector array<float>")
+    found = nearest_neighbours(table, table.where("id % 50 = 0"), 5).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = unit[::50] @ unit.T
+    cosines[np.arange(120), np.arange(0, 6000, 50)] = -2
+    best = {(50 * query, row) for query, rows in enumerate(np.argsort(-cosines, axis=1)[:, :5].tolist()) for row in rows}
+    assert len(found) == 600 and len(best & {(row["query_id"], row["id"]) for row in found}) >= 0.9 * 600

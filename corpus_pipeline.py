@@ -15,8 +15,13 @@ from linkgraph.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the recognised language into `lang` and drop documents in which none can be recognised."""
+    """Write the recognised language into `lang` and drop documents in which none can be recognised.
+
+    If no document is labelled with a language, none can be learned and all stay as they are.
+    """
     profiles = language.learn_profiles(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
+    if not profiles:
+        return docs.withColumn("row_key", F.monotonically_increasing_id())
     others = F.struct(*(name for name in docs.columns if name != "text")).alias("others")
     found = language.identify(docs.select(others, "text"), profiles, id_column="others", with_text=True)
     return found.where(F.col("lang") != language.UNDETERMINED).select(

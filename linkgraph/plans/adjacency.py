@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators.graph import out_degrees as _out_degrees
 from linkgraph.operators.pagerank import RankingRun, pagerank_converged
-from linkgraph.plans.common import TOP_K, dictionary, run_dir, stored, stored_lines, tie_order
+from linkgraph.plans.common import TOP_K, claim_run, dictionary, run_dir, stored, stored_lines, tie_order
 from linkgraph.sources.adjacency import classify_adjacency_lines, load_adjacency as _load
 from linkgraph.sources.ranks import latest_rank_per_id, load_rank_lines as _load_ranks
 from linkgraph.sources.sinks import adjacency_line
@@ -25,7 +25,7 @@ def load_adjacency(spark: SparkSession, tables: str) -> DataFrame:
 
     Returns line_id, src, dsts.
     """
-    out = run_dir(spark, "load_adjacency")
+    out = run_dir(spark, "load_adjacency", tables)
     classified = classify_adjacency_lines(read_table(spark, tables, "adjacency_lines"))
     stored(classified.filter(F.col("outcome") == "malformed").select("line_id", "line", "reason"), f"{out}/quarantine")
     return stored(classified.filter(F.col("outcome") == "loaded").select("line_id", "src", "dsts"),
@@ -98,7 +98,7 @@ def adjacency_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def export_numeric_adjacency(spark: SparkSession, tables: str) -> DataFrame:
     """Write adjacency rows back as ``src,1,d1,d2,`` lines that read back to the same rows."""
-    out = run_dir(spark, "export_numeric_adjacency")
+    out = run_dir(spark, "export_numeric_adjacency", tables)
     lines = _adjacency(spark, tables).select("line_id", adjacency_line().alias("line"))
     result = stored(lines, f"{out}/lines_table")
     stored_lines(result, F.col("line"), f"{out}/adjacency_text")
@@ -108,7 +108,9 @@ def export_numeric_adjacency(spark: SparkSession, tables: str) -> DataFrame:
 def converged_run(spark: SparkSession, tables: str, job: str = "rank_adjacency_converged",
                   stop_after: int | None = None, run: str | None = None) -> RankingRun:
     """Converging PageRank of the adjacency files in a run folder of its own."""
-    run = run or run_dir(spark, job)
+    if run:
+        claim_run(spark, run, tables)
+    run = run or run_dir(spark, job, tables)
     adj = classify_adjacency_lines(read_table(spark, tables, "adjacency_lines"))
     stored(adj.filter(F.col("outcome") == "malformed").select("line_id", "line", "reason"), f"{run}/quarantine")
     adjacency = adj.filter(F.col("outcome") == "loaded").select("src", "dsts")
@@ -155,7 +157,7 @@ def approx_rank_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def resume_converged_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """A converged ranking stopped after its third round and resumed from its stored rounds."""
-    run = run_dir(spark, "resume_converged_ranking")
+    run = run_dir(spark, "resume_converged_ranking", tables)
     first = converged_run(spark, tables, "resume_converged_ranking", stop_after=2, run=run)
     if not first.finished:
         return converged_run(spark, tables, "resume_converged_ranking", run=run).ranks

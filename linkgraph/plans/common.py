@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.operators.articles import latest_by_page, title_dictionary
-from linkgraph.session import finished_folder, new_run_dir
+from linkgraph.session import claim_folder, finished_folder, new_run_dir
 from linkgraph.sources.dump import dump_quarantine, load_article_dump
 from linkgraph.sources.sinks import write_lines
-from linkgraph.tables import read_table
+from linkgraph.tables import SCHEMAS, read_table, table_path
 
 TOP_K = 100
 
@@ -44,15 +44,27 @@ def dictionary(spark: SparkSession, tables: str) -> DataFrame:
     return title_dictionary(articles(spark, tables))
 
 
-def named_run_dir(spark: SparkSession, job: str) -> str | None:
-    """The job's folder below the one that the session names for this run, if it names one."""
+def named_run_dir(spark: SparkSession, job: str, tables: str | None = None, **parameters) -> str | None:
+    """The job's folder below the one that the session names for this run, if it names one.
+
+    The folder belongs to the parameters and the input of its first run.  Streams,
+    whose input grows between starts, give no ``tables`` and are not tied to them.
+    """
     folder = spark.conf.get(RUN_SETTING, None)
-    return f"{folder.rstrip('/')}/{job}" if folder else None
+    folder = f"{folder.rstrip('/')}/{job}" if folder else None
+    if folder and tables:
+        claim_run(spark, folder, tables, **parameters)
+    return folder
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
+def run_dir(spark: SparkSession, job: str, tables: str | None = None, **parameters) -> str:
     """Where a job keeps its outputs and state; a named folder makes a stopped job go on where it stopped."""
-    return named_run_dir(spark, job) or new_run_dir(spark, job)
+    return named_run_dir(spark, job, tables, **parameters) or new_run_dir(spark, job)
+
+
+def claim_run(spark: SparkSession, folder: str, tables: str, **parameters) -> None:
+    """Tie a run's folder to the line tables it reads; see ``claim_folder``."""
+    claim_folder(spark, folder, [table_path(tables, name) for name in SCHEMAS], **parameters)
 
 
 def quarantine_dump(spark: SparkSession, tables: str, folder: str) -> None:

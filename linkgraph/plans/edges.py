@@ -30,7 +30,7 @@ def load_title_edges(spark: SparkSession, tables: str) -> DataFrame:
 
 def clean_title_edges(spark: SparkSession, tables: str) -> DataFrame:
     """Drop lines without a target and exact self-loops; write ``src<TAB>dst`` lines."""
-    out = run_dir(spark, "clean_title_edges")
+    out = run_dir(spark, "clean_title_edges", tables)
     kept = stored(_clean_edges(spark, tables).select("line_id", "src", "dst"), f"{out}/clean_edges")
     stored_lines(kept, edge_line(), f"{out}/clean_edges_text")
     return kept
@@ -74,7 +74,7 @@ def rank_clean_edges_static(spark: SparkSession, tables: str, rounds: int = 2) -
     targets = pairs.select(F.col("d").alias("id"), F.lit(None).cast("string").alias("title"))
     vertices = titled.unionByName(targets).groupBy("id").agg(F.min("title").alias("title"))
     return pagerank_static(lines, vertices, iterations=rounds,
-                           run_dir=named_run_dir(spark, f"rank_clean_edges_static_{rounds}_rounds")).ranks
+                           run_dir=named_run_dir(spark, f"rank_clean_edges_static_{rounds}_rounds", tables)).ranks
 
 
 def rank_clean_edges_converged(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,7 +84,7 @@ def rank_clean_edges_converged(spark: SparkSession, tables: str) -> DataFrame:
     that resolve keep a row even when none of their targets do.  The encoded
     adjacency is stored and the ranks are written as ``(id,rank)`` lines.
     """
-    out = run_dir(spark, "rank_clean_edges_converged")
+    out = run_dir(spark, "rank_clean_edges_converged", tables)
     resolver = title_resolver(dictionary(spark, tables))
     edges = _clean_edges(spark, tables)
     src_ids = resolver.select(F.col("title").alias("src_title"), F.col("page_id").alias("src_id"))

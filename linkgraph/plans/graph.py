@@ -97,7 +97,7 @@ def top_pages(ranks: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def _static(spark: SparkSession, tables: str, rounds: int, run: str | None = None,
             stop_after: int | None = None):
-    run = run or named_run_dir(spark, f"static_ranking_{rounds}_rounds")
+    run = run or named_run_dir(spark, f"static_ranking_{rounds}_rounds", tables)
     return rank_article_frame(articles(spark, tables), rounds, run, stop_after)
 
 
@@ -112,7 +112,7 @@ def rank_articles_top(spark: SparkSession, tables: str, rounds: int = STATIC_ROU
     Malformed lines are quarantined; the report is written as one text file of
     ``(id,(rank,title))`` lines in output order.
     """
-    out = run_dir(spark, "rank_articles_top")
+    out = run_dir(spark, "rank_articles_top", tables, rounds=rounds)
     quarantine_dump(spark, tables, out)
     ranks = _static(spark, tables, rounds).ranks
     top = ranks.orderBy(*tie_order()).limit(TOP_K)
@@ -123,7 +123,7 @@ def rank_articles_top(spark: SparkSession, tables: str, rounds: int = STATIC_ROU
 
 def rank_articles_top_by_id(spark: SparkSession, tables: str) -> DataFrame:
     """The same ranking, keeping the 100 vertices with the largest ids whatever their rank."""
-    out = run_dir(spark, "rank_articles_top_by_id")
+    out = run_dir(spark, "rank_articles_top_by_id", tables)
     quarantine_dump(spark, tables, out)
     ranks = _static(spark, tables, STATIC_ROUNDS).ranks
     top = ranks.orderBy(F.col("id").desc()).limit(TOP_K).checkpoint()
@@ -137,7 +137,7 @@ def resume_static_ranking(spark: SparkSession, tables: str) -> DataFrame:
     The result equals an uninterrupted run: rounds are neither repeated nor
     skipped and the rescale happens once, after the last round.
     """
-    run = run_dir(spark, "resume_static_ranking")
+    run = run_dir(spark, "resume_static_ranking", tables)
     first = _static(spark, tables, LONG_STATIC_ROUNDS, run=run, stop_after=LONG_STATIC_ROUNDS // 2)
     assert not first.finished
     return _static(spark, tables, LONG_STATIC_ROUNDS, run=run).ranks

@@ -21,7 +21,7 @@ def _linking(spark: SparkSession, tables: str, out: str) -> DataFrame:
 
 def encode_title_adjacency(spark: SparkSession, tables: str) -> DataFrame:
     """Numeric adjacency of the current articles, stored as a table and as ``id,1,d1,d2,`` lines."""
-    out = run_dir(spark, "encode_title_adjacency")
+    out = run_dir(spark, "encode_title_adjacency", tables)
     adjacency = stored(_encode(_linking(spark, tables, out)), f"{out}/encoded_adjacency")
     stored_lines(adjacency, adjacency_line(), f"{out}/encoded_adjacency_text")
     return adjacency
@@ -30,7 +30,7 @@ def encode_title_adjacency(spark: SparkSession, tables: str) -> DataFrame:
 def articles_converged_run(spark: SparkSession, tables: str,
                            job: str = "rank_articles_converged") -> tuple[RankingRun, DataFrame, str]:
     """Run the whole flow in the job's run folder; returns the run, the current titles and the folder."""
-    out = run_dir(spark, job)
+    out = run_dir(spark, job, tables)
     quarantine_dump(spark, tables, out)
     linking = _linking(spark, tables, out)
     titles = linking.select("page_id", "title")
@@ -65,7 +65,7 @@ def revision_link_changes(spark: SparkSession, tables: str) -> DataFrame:
     revised.
     """
     lines = articles(spark, tables).select("page_id", F.struct("dump_file", "line_no", "title", raw_links("xml").alias("links")).alias("line"))
-    out = run_dir(spark, "revision_link_changes")
+    out = run_dir(spark, "revision_link_changes", tables)
     ends = stored(lines.groupBy("page_id").agg(F.min("line").alias("before"), F.max("line").alias("after")), f"{out}/revisions")
 
     def counted(time: str) -> DataFrame:

@@ -18,7 +18,7 @@ def _ranks(spark: SparkSession, tables: str) -> DataFrame:
 
 def load_rank_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Validate rank lines (plain or parenthesised), quarantine the malformed ones."""
-    out = run_dir(spark, "load_rank_lines")
+    out = run_dir(spark, "load_rank_lines", tables)
     classified = classify_rank_lines(read_table(spark, tables, "rank_lines"))
     stored(classified.filter(F.col("outcome") == "malformed").select("line_id", "line", "reason"), f"{out}/quarantine")
     return stored(classified.filter(F.col("outcome") == "loaded")
@@ -51,7 +51,7 @@ def translate_ranks_to_titles(spark: SparkSession, tables: str) -> DataFrame:
     Malformed rank and dump lines are quarantined; ``title<TAB>rank`` lines
     are written in rank-line order with a missing title printed as ``null``.
     """
-    out = run_dir(spark, "translate_ranks_to_titles")
+    out = run_dir(spark, "translate_ranks_to_titles", tables)
     quarantine_dump(spark, tables, out)
     stored(classify_rank_lines(read_table(spark, tables, "rank_lines")).filter(F.col("outcome") == "malformed")
            .select("line_id", "line", "reason"), f"{out}/rank_quarantine")

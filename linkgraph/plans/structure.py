@@ -55,7 +55,7 @@ def link_graph_structure(spark: SparkSession, tables: str) -> DataFrame:
     ``in`` (leads to the core), ``out`` (can be reached from it), ``attached``
     (joined to it by links taken in any direction) or ``apart``.
     """
-    out = run_dir(spark, "link_graph_structure")
+    out = run_dir(spark, "link_graph_structure", tables)
     lines = load_adjacency(read_table(spark, tables, "adjacency_lines"))
     ends = stored(lines.select("src", F.explode_outer(F.array_distinct("dsts")).alias("dst")), f"{out}/ends")
     pages = stored(ends.select(F.explode(F.array("src", "dst")).alias("id")).where("id is not null").distinct(), f"{out}/pages")
@@ -77,7 +77,7 @@ def click_distances(spark: SparkSession, tables: str, start: int | None = None)
     The start is a page id, by default that of the current article with most
     links, of equals the lowest.  Articles that cannot be reached have no clicks.
     """
-    out = run_dir(spark, "click_distances")
+    out = run_dir(spark, "click_distances", tables, start=start)
     articles = stored(current(spark, tables, links=raw_links("xml")), f"{out}/current_articles")
     links = stored(encode_title_adjacency(articles).select("src", F.explode("dsts").alias("dst")), f"{out}/all_links")
     pages = articles.select(F.col("page_id").alias("id"), "title")
@@ -92,6 +92,6 @@ def click_distances(spark: SparkSession, tables: str, start: int | None = None)
 
 def related_pages(spark: SparkSession, tables: str) -> DataFrame:
     """The ten pages most like each page of the numeric adjacency, judged by which pages link to both."""
-    out = run_dir(spark, "related_pages")
+    out = run_dir(spark, "related_pages", tables)
     lines = load_adjacency(read_table(spark, tables, "adjacency_lines"))
     return stored(_related(lines.select("src", F.explode("dsts").alias("dst")), _keeper(out)), f"{out}/related")

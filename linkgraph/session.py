@@ -9,6 +9,8 @@ built with it.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
 import uuid
 
@@ -65,6 +67,12 @@ def _path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, as Spark's readers name it."""
+    fs, p = _path(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _path(spark, path)
     return bool(fs.exists(p))
@@ -125,6 +133,40 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def claim_folder(spark: SparkSession, folder: str, inputs: list[str], **parameters) -> None:
+    """Tie a run's folder to its parameters and to the files of its inputs; fail if it belongs to others.
+
+    A folder that is used again would otherwise return what it holds from the
+    earlier run.  Files are told by name, size and time.
+    """
+    seen = hashlib.sha256()
+    for path in inputs:
+        fs, p = _path(spark, path)
+        files = fs.listFiles(p, True) if fs.exists(p) else None
+        found = []
+        while files is not None and files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}\n")
+        seen.update("".join([path, "\n", *sorted(found)]).encode())
+    claim = json.dumps({"parameters": parameters, "inputs": seen.hexdigest()}, sort_keys=True)
+    marker = f"{folder}/_CLAIM"
+    if not path_exists(spark, marker) or not read_marker(spark, marker):
+        write_marker(spark, marker, claim)
+    elif read_marker(spark, marker) != claim:
+        raise ValueError(f"{folder} holds a run with other parameters or other input")
+
+
+def publish_folder(spark: SparkSession, draft: str, final: str) -> None:
+    """Give a finished folder its name; fails if that exists.  Both must lie on one file system."""
+    _, source = _path(spark, draft)
+    fs, target = _path(spark, final)
+    if target.getParent() is not None:
+        fs.mkdirs(target.getParent())
+    jvm = spark.sparkContext._jvm
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target, options)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

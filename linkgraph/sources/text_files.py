@@ -15,33 +15,42 @@ lines by (file, split start).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkgraph.session import qualified_path
 from linkgraph.tables import ADJACENCY_LINES, ARTICLE_DUMP, RANK_LINES, RELATION_LINES, table_path
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """line_id, file, line_no, line for every line of the text files at ``path``.
+    """line_id, file, line_no, line for every line of the text files below ``path``.
 
-    Lines end at a line feed only, so a carriage return before it stays part
-    of the line, as the validators expect.
+    ``file`` is the file's path below ``path``.  Only a line feed ends a line, so
+    carriage returns and outer spaces stay part of it, and so does a byte order
+    mark: Spark's reader drops one at the start of a file, which shows in the
+    file's size.  A mark in a compressed file, or in a file that holds nothing
+    else, is lost.
     """
-    def scan():
-        return spark.read.option("lineSep", "\n").text(path).select(
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("seq"),
-            F.col("value").alias("line"))
-
-    splits = scan().groupBy("file", "split").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first"))
+    root = qualified_path(spark, path)
+    name = F.col("_metadata.file_path")
+    below = F.when(name.startswith(f"{root}/"), F.substring(name, len(root) + 2, 1 << 30)).otherwise(F.col("_metadata.file_name"))
+
+    def scan(*columns: Column) -> DataFrame:
+        # All files are found, also those in folders whose names look like partitions.
+        return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+            below.alias("file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("seq"),
+            F.col("value").alias("line"), *columns)
+
+    splits = scan(F.col("_metadata.file_size").alias("size")).groupBy("file", "split", "size").agg(
+        F.count(F.lit(1)).alias("n"), F.min("seq").alias("first"), F.sum(F.octet_length("line") + 1).alias("bytes"))
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("file", "split", "first",
-                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    lines = scan()
-    return lines.join(offsets, ["file", "split"]).select(
-        F.col("seq").alias("line_id"), "file",
-        (F.col("offset") + F.col("seq") - F.col("first") + 1).alias("line_no"), "line")
+    # The last line may lack its line feed, so two or three bytes are missing where a mark was dropped.
+    dropped = (F.col("size") - F.sum("bytes").over(Window.partitionBy("file"))).isin(2, 3)
+    offsets = splits.select("file", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"), dropped.alias("dropped"))
+    number = F.col("offset") + F.col("seq") - F.col("first") + 1
+    return scan().join(offsets, ["file", "split"]).select(
+        F.col("seq").alias("line_id"), "file", number.alias("line_no"),
+        F.when(F.col("dropped") & (number == 1), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"))
 
 
 def article_dump_from_text(spark: SparkSession, path: str) -> DataFrame:

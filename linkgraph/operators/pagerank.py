@@ -8,14 +8,14 @@ Two variants with different numbers:
 * ``pagerank_static`` runs a fixed number of rounds over a hashed graph,
   passes nothing from vertices without out-edges and rescales once at the end.
 
-Plan shape per round: the loop-invariant adjacency is hash-partitioned by
-source once, with a partition count sized from its stored bytes, and kept.
-Each round the rank table is exchanged once to meet it (or broadcast when
-adaptive execution measures it small), contributions are exploded after the
-join (one adjacency row per source, so no hot key on the join), and they are
-summed per target with a partial aggregate before the round's other shuffle,
-which also absorbs targets with huge in-degree.  Only scalars (sums and
-counts, observed on the round's write) reach the driver.
+Plan shape per round: the links are cut into pieces of at most ``PIECE_LINKS``
+targets, partitioned by source and piece once, sorted and kept.  A page with
+many links has many pieces, so its links lie in many partitions.  Each round
+has two shuffles.  One sends the rank table to the links, a row for each piece.
+The other gathers what every page is passed; the page's own row takes part in
+it, so the rank table needs no second join.  A partial aggregate comes before
+it and absorbs targets with huge in-degree.  Only scalars (sums and counts,
+observed on the round's write) reach the driver.
 
 Durability: with a run folder, every round is written there together with a
 small state record, so a stopped run resumes from its last finished round and
@@ -46,16 +46,19 @@ TRACE_SCHEMA = T.StructType([
 
 RANK_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("rank", T.DoubleType())])
 
-# One stored static round: out-degree and rank of every vertex.
-STATIC_ROUND_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("outdeg", T.LongType()),
-                                    T.StructField("rank", T.DoubleType())])
+# Most targets in one row of the kept links.
+PIECE_LINKS = 65536
+
+# One stored static round: the rank of every vertex and the number of pieces of its links.
+STATIC_ROUND_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("rank", T.DoubleType()),
+                                    T.StructField("pieces", T.LongType())])
 
 ADJACENCY_SCHEMA = T.StructType([T.StructField("src", T.LongType()),
                                  T.StructField("dsts", T.ArrayType(T.LongType()))])
 
-# One stored converging round: the rank before the round and the mass gathered in it.
+# One stored converging round: the rank before the round, the mass gathered in it and the number of pieces.
 ROUND_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("prev", T.DoubleType()),
-                             T.StructField("p", T.DoubleType())])
+                             T.StructField("p", T.DoubleType()), T.StructField("pieces", T.LongType())])
 
 
 class RepeatedHeadError(ValueError):
@@ -78,25 +81,49 @@ class RankingRun:
     run_dir: str | None
 
 
-def initial_ranks(adjacency: DataFrame) -> DataFrame:
-    """Rank 1.0 for every listed page (``src``), whatever its seed field held."""
-    return adjacency.select(F.col("src").alias("id"), F.lit(1.0).alias("rank"))
+def pieces_of(lines: DataFrame, most: int = PIECE_LINKS) -> DataFrame:
+    """(src, outdeg, pieces) of each source with links; see ``kept_links``."""
+    times = F.col("times") if "times" in lines.columns else F.lit(1)
+    return lines.filter(F.size("dsts") > 0).groupBy("src").agg(
+        F.sum(F.size("dsts") * times).alias("outdeg"), F.ceil(F.sum(F.size("dsts")) / most).alias("pieces"))
 
 
-def rank_contributions(links: DataFrame, ranks: DataFrame, share: F.Column) -> DataFrame:
-    """One (dst, share) row per link occurrence of every ranked source.
+def kept_links(lines: DataFrame, pages: DataFrame, partitions: int, most: int = PIECE_LINKS) -> DataFrame:
+    """The links as ``gathered_ranks`` meets them each round: (src, piece, dsts, times, outdeg).
 
-    ``links`` has one row per source line (src, dsts); the join runs on those
-    rows and the targets are exploded afterwards, so a source with many
-    targets is one row on the join.
+    ``lines`` holds (src, dsts), several per source allowed, and optionally
+    ``times``, how often each target of the line counts, and ``line_id``, by which
+    a source's equal lines are spread as well.  A row has at most
+    ``most`` targets, and the rows of a source are spread over its pieces, one for
+    every ``most`` links.  Each id of ``pages`` also has a row with itself as the
+    target and no ``times``, which carries its own values through the round.
     """
-    return links.join(ranks, links["src"] == ranks["id"]).select(
-        F.explode("dsts").alias("dst"), share.alias("share"))
-
-
-def sum_contributions(contributions: DataFrame) -> DataFrame:
-    """Keyed sum per target; Spark sums partially before the shuffle."""
-    return contributions.groupBy("dst").agg(F.sum("share").alias("s"))
+    times = F.col("times") if "times" in lines.columns else F.lit(1).cast("long")
+    cut = F.transform(F.sequence(F.lit(1), F.size("dsts"), F.lit(most)), lambda start: F.slice("dsts", start, most))
+    line = F.col("line_id") if "line_id" in lines.columns else F.lit(None)
+    rows = lines.filter(F.size("dsts") > 0).select("src", times.alias("times"), line.alias("line"), F.posexplode(cut).alias("cut", "dsts"))
+    links = rows.join(pieces_of(lines, most), "src").select(
+        "src", F.pmod(F.xxhash64("line", "cut", "dsts"), "pieces").alias("piece"), "dsts", "times", "outdeg")
+    own = pages.select(F.col("id").alias("src"), F.lit(0).cast("long").alias("piece"), F.array("id").alias("dsts"))
+    return (links.unionByName(own, allowMissingColumns=True).repartition(partitions, "src", "piece")
+            .sortWithinPartitions("src", "piece").persist())
+
+
+def gathered_ranks(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """One round: (id, prev, p, pieces, noted) with p, what each page is passed by the pages linking to it.
+
+    ``ranks`` holds (id, rank, pieces, noted) of every page; ``prev`` is its rank,
+    and ``pieces`` and ``noted`` stay as they are.  A page passes its rank in equal
+    parts along all its links.
+    """
+    copies = ranks.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest("pieces", F.lit(1)) - 1)))
+    met = copies.join(links, (F.col("id") == F.col("src")) & (F.col("part") == F.col("piece")))
+    rows = met.select(F.explode("dsts").alias("to"), "rank", "times", "outdeg", "pieces", "noted")
+    own = F.col("times").isNull()
+    return rows.groupBy(F.col("to").alias("id")).agg(
+        F.max(F.when(own, F.col("rank"))).alias("prev"),
+        F.coalesce(F.sum(F.col("rank") * F.col("times") / F.col("outdeg")), F.lit(0.0)).alias("p"),
+        F.max(F.when(own, F.col("pieces"))).alias("pieces"), F.max(F.when(own, F.col("noted"))).alias("noted"))
 
 
 def damped_rank(passed: F.Column, spread: float, damping: float) -> F.Column:
@@ -184,7 +211,8 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
 
     stored = spark.read.schema(ADJACENCY_SCHEMA).parquet(prep["adjacency"])
     parts = partitions_for_bytes(spark, stored_size(spark, prep["adjacency"]))
-    links = stored.filter(F.size("dsts") > 0).repartition(parts, "src").persist()
+    ids = stored.select(F.explode(F.concat(F.array("src"), F.array_distinct("dsts"))).alias("id")).distinct()
+    links = kept_links(stored, ids, parts)
     states = _load_states(spark, run_dir)
     rows = [s["finished"] for s in states if s.get("finished")]
 
@@ -204,32 +232,27 @@ def pagerank_converged(adjacency: DataFrame, run_dir: str, damping: float = 0.85
             if iteration >= max_iter + 1:
                 raise NoConvergenceError(f"ranks still moving after {max_iter} rounds")
             if state is None:
-                heads = initial_ranks(stored).select("id", F.lit(1).alias("head"))
-                targets = stored.select(F.explode("dsts").alias("id"), F.lit(0).alias("head"))
-                current = heads.unionByName(targets).groupBy("id").agg(F.sum("head").alias("heads")).select(
-                    "id", F.when(F.col("heads") > 0, F.lit(1.0)).alias("rank"),
-                    F.lit(None).cast("double").alias("before"), "heads")
+                heads = stored.select(F.col("src").alias("id"), F.lit(1).alias("head"), F.ceil(F.size("dsts") / PIECE_LINKS).alias("pieces"))
+                targets = stored.select(F.explode("dsts").alias("id"), F.lit(0).alias("head"), F.lit(0).cast("long").alias("pieces"))
+                current = heads.unionByName(targets).groupBy("id").agg(F.sum("head").alias("heads"), F.max("pieces").alias("pieces")).select(
+                    "id", F.when(F.col("heads") > 0, F.lit(1.0)).alias("rank"), "pieces", (F.col("heads") > 1).alias("noted"))
             else:
+                moved = F.col("prev").isNotNull() & (F.abs(rank_of(state) - F.col("prev")) > tolerance)
                 current = spark.read.schema(ROUND_SCHEMA).parquet(state["path"]).select(
-                    "id", rank_of(state).alias("rank"), F.col("prev").alias("before"), F.lit(0).alias("heads"))
-            sums = sum_contributions(rank_contributions(links, current, F.col("rank") / F.size("dsts")))
-            step = current.join(sums, current["id"] == sums["dst"], "left").select(
-                current["id"], current["rank"].alias("prev"), current["before"], current["heads"],
-                F.coalesce("s", F.lit(0.0)).alias("p"))
-            moved = F.col("before").isNotNull() & (F.abs(F.col("prev") - F.col("before")) > tolerance)
+                    "id", rank_of(state).alias("rank"), "pieces", moved.alias("noted"))
             obs = Observation(f"round_{iteration}_{uuid.uuid4().hex[:6]}")
             round_path = _unique(f"{run_dir}/rounds/{iteration:05d}")
-            step.observe(obs, F.sum("p").alias("passed"), F.count_if(moved).alias("moved"),
-                         F.max("heads").alias("most_heads")) \
-                .select("id", "prev", "p").write.parquet(round_path)
+            gathered_ranks(links, current).observe(obs, F.sum("p").alias("passed"), F.count_if("noted").alias("noted")) \
+                .select("id", "prev", "p", "pieces").write.parquet(round_path)
             got = obs.get
-            if iteration == 0 and (got.get("most_heads") or 0) > 1:
+            noted = int(got.get("noted") or 0)
+            if iteration == 0 and noted:
                 raise RepeatedHeadError("a page id heads more than one adjacency line")
             lost = pages - (got.get("passed") or 0.0)
             finished = None
             if state is not None:
                 finished = {"iteration": state["iteration"], "pages": pages, "dangling_mass": state["lost"],
-                            "non_converged": int(got.get("moved") or 0)}
+                            "non_converged": noted}
                 rows.append(finished)
             state = {"iteration": iteration, "path": round_path, "lost": lost, "m_over_n": lost / pages,
                      "finished": finished}
@@ -259,8 +282,9 @@ def pagerank_static(lines: DataFrame, vertices: DataFrame, iterations: int = 2,
                     partitions: int | None = None) -> RankingRun:
     """Fixed-round PageRank: id, rank, title for every vertex.
 
-    ``lines`` holds (src, dsts) rows, several per source allowed; ``vertices``
-    holds (id, title) for every source and target.  Start at 1; each round
+    ``lines`` holds (src, dsts) rows, several per source allowed, and optionally
+    ``times``, how often each target of the row counts; ``vertices`` holds
+    (id, title) for every source and target.  Start at 1; each round
     r'(v) = reset + (1 - reset) * sum of r(u)/outdeg(u) over every edge u->v,
     where parallel edges and self-loops count in sum and degree and vertices
     without out-edges pass nothing.  After the last round, if ``normalize``,
@@ -268,8 +292,8 @@ def pagerank_static(lines: DataFrame, vertices: DataFrame, iterations: int = 2,
 
     With ``run_dir`` every round is stored and a stopped run resumes; without
     it the lineage is cut by a checkpoint every ``checkpoint_every`` rounds.
-    ``partitions`` sets the partition count of the kept vertex and line
-    tables; by default it follows Spark's size estimate of ``lines``.
+    ``partitions`` sets the partition count of the kept links; by default it
+    follows Spark's size estimate of ``lines``.
     """
     spark = lines.sparkSession
     work_root(spark)
@@ -281,39 +305,31 @@ def pagerank_static(lines: DataFrame, vertices: DataFrame, iterations: int = 2,
         return RankingRun(spark.read.parquet(meta["ranks"]), _trace_frame(spark, []),
                           len(rows), meta["pages"], True, run_dir)
 
-    degree = lines.select("src", F.size("dsts").alias("k")).groupBy("src") \
-        .agg(F.sum("k").alias("outdeg"))
-    table = vertices.join(degree, vertices["id"] == degree["src"], "left").select(
-        vertices["id"], vertices["title"], F.coalesce("outdeg", F.lit(0)).cast("long").alias("outdeg")) \
-        .repartition(parts, "id").persist()
-    links = lines.filter(F.size("dsts") > 0).select("src", "dsts").repartition(parts, "src").persist()
-
+    links = kept_links(lines, vertices, parts)
     rows = _load_trace(spark, run_dir) if run_dir else []
     if rows:
-        ranks = spark.read.schema(STATIC_ROUND_SCHEMA).parquet(rows[-1]["path"]).repartition(parts, "id")
+        ranks = spark.read.schema(STATIC_ROUND_SCHEMA).parquet(rows[-1]["path"])
         start = rows[-1]["iteration"] + 1
     else:
-        ranks = table.select("id", "outdeg", F.lit(1.0).alias("rank"))
+        ranks = vertices.select("id").join(pieces_of(lines).select(F.col("src").alias("id"), "pieces"), "id", "left") \
+            .select("id", F.lit(1.0).alias("rank"), F.coalesce("pieces", F.lit(0)).alias("pieces"))
         start = 0
     try:
         for iteration in range(start, iterations):
             if stop_after is not None and iteration > stop_after:
                 return RankingRun(None, _trace_frame(spark, []), iteration, 0, False, run_dir)
-            shares = ranks.filter(F.col("outdeg") > 0)
-            sums = sum_contributions(rank_contributions(links, shares, F.col("rank") / F.col("outdeg")))
-            ranks = table.join(sums, table["id"] == sums["dst"], "left").select(
-                table["id"], table["outdeg"],
-                damped_rank(F.coalesce("s", F.lit(0.0)), 0.0, 1.0 - reset).alias("rank"))
+            ranks = gathered_ranks(links, ranks.withColumn("noted", F.lit(False))).select(
+                "id", damped_rank(F.col("p"), 0.0, 1.0 - reset).alias("rank"), "pieces")
             if run_dir:
                 path = _unique(f"{run_dir}/rounds/{iteration:05d}")
                 ranks.write.parquet(path)
                 row = {"iteration": iteration, "pages": 0, "dangling_mass": 0.0,
                        "non_converged": 0, "path": path}
                 _record_round(spark, run_dir, row)
-                ranks = spark.read.schema(STATIC_ROUND_SCHEMA).parquet(path).repartition(parts, "id")
+                ranks = spark.read.schema(STATIC_ROUND_SCHEMA).parquet(path)
             elif (iteration + 1) % checkpoint_every == 0 and iteration + 1 < iterations:
                 ranks = ranks.checkpoint()
-        ranks = table.select("id", "title").join(ranks.select("id", "rank"), "id")
+        ranks = vertices.select("id", "title").join(ranks.select("id", "rank"), "id")
         if normalize:
             ranks = ranks.checkpoint()
             total = ranks.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).first()
@@ -328,6 +344,5 @@ def pagerank_static(lines: DataFrame, vertices: DataFrame, iterations: int = 2,
         elif not normalize:
             result = result.checkpoint()
     finally:
-        table.unpersist()
         links.unpersist()
     return RankingRun(result, _trace_frame(spark, []), iterations, 0, True, run_dir)

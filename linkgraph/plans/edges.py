@@ -63,13 +63,13 @@ def clean_edges_to_adjacency(spark: SparkSession, tables: str) -> DataFrame:
 def rank_clean_edges_static(spark: SparkSession, tables: str, rounds: int = 2) -> DataFrame:
     """Fixed-round PageRank of the cleaned edge list over hashed title ids.
 
-    Repeated pairs are collapsed into one row with a repeated target before
-    ranking, which keeps their weight and shrinks the join.
+    Repeated pairs are collapsed into one row with their number before ranking,
+    which keeps their weight and shrinks the join.
     """
     edges = _clean_edges(spark, tables).select(
         "src", title_id("src").alias("s"), title_id("dst").alias("d"))
     pairs = edges.groupBy("s", "d").agg(F.count(F.lit(1)).alias("n"))
-    lines = pairs.select(F.col("s").alias("src"), F.array_repeat("d", F.col("n").cast("int")).alias("dsts"))
+    lines = pairs.select(F.col("s").alias("src"), F.array("d").alias("dsts"), F.col("n").alias("times"))
     titled = edges.groupBy(F.col("s").alias("id")).agg(F.min("src").alias("title"))
     targets = pairs.select(F.col("d").alias("id"), F.lit(None).cast("string").alias("title"))
     vertices = titled.unionByName(targets).groupBy("id").agg(F.min("title").alias("title"))

@@ -84,7 +84,7 @@ def rank_article_frame(articles_df: DataFrame, rounds: int = STATIC_ROUNDS, run:
     """
     spark = articles_df.sparkSession
     run_folder = run or new_run_dir(spark, "static_ranking")
-    lines = stored(hashed_lines(articles_df, vertex_id).select("src", "title", "dsts"), f"{run_folder}/hashed_lines")
+    lines = stored(hashed_lines(articles_df, vertex_id).select("line_id", "src", "title", "dsts"), f"{run_folder}/hashed_lines")
     parts = partitions_for_bytes(spark, stored_size(spark, finished_folder(spark, run_folder, "hashed_lines")))
     return pagerank_static(lines, _complete(lines), iterations=rounds, run_dir=run, stop_after=stop_after,
                            partitions=parts)

@@ -1,9 +1,11 @@
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from linkgraph.operators.pagerank import (
-    NoConvergenceError, RepeatedHeadError, pagerank_converged, pagerank_static)
+    NoConvergenceError, RepeatedHeadError, gathered_ranks, kept_links, pagerank_converged, pagerank_static, pieces_of)
 
 MIXED = [(1, [2, 2, 3]), (2, [3]), (3, [1, 3, 4]), (4, []), (5, [1])]
 SCHEMA = "src long, dsts array<bigint>"
@@ -124,3 +126,52 @@ def test_resume_ignores_a_round_written_without_its_record(spark, scratch):
     spark.createDataFrame([(1, 9.0, 9.0)], "id long, prev double, p double") \
         .write.parquet(f"{folder}/rounds/00005-leftover")
     assert _ranks(pagerank_converged(adj, folder)) == whole
+
+
+def test_links_of_a_hot_source_are_spread(spark):
+    targets = [i % 50 for i in range(2000)]
+    lines = spark.createDataFrame([(0, targets), (0, [7] * 30), (1, [0, 0, 2]), (60, [])], SCHEMA)
+    pages = spark.createDataFrame([(i,) for i in [*range(50), 60]], "id long")
+    links = kept_links(lines, pages, partitions=8, most=25)
+    try:
+        hot = links.where("src = 0 and times is not null").select(F.size("dsts").alias("size"), F.spark_partition_id().alias("part")).collect()
+        assert sum(r["size"] for r in hot) == 2030 and max(r["size"] for r in hot) <= 25
+        assert len({r["part"] for r in hot}) > 1
+        pieces = pieces_of(lines, most=25).select(F.col("src").alias("id"), "pieces")
+        ranks = pages.join(pieces, "id", "left").select("id", (F.col("id") + 1.0).alias("rank"), "pieces", (F.col("id") == 60).alias("noted"))
+        got = {r["id"]: r for r in gathered_ranks(links, ranks).collect()}
+    finally:
+        links.unpersist()
+    expected = Counter()
+    for source, line in ((0, targets + [7] * 30), (1, [0, 0, 2])):
+        for target in line:
+            expected[target] += (source + 1.0) / len(line if source else targets + [7] * 30)
+    assert set(got) == {*range(50), 60}
+    for page, row in got.items():
+        assert row["p"] == pytest.approx(expected[page]) and row["prev"] == page + 1.0 and row["noted"] == (page == 60)
+    assert got[0]["pieces"] == 82
+
+
+def test_a_round_shuffles_twice_and_keeps_the_links_in_place(spark, scratch):
+    lines = spark.range(100).select(F.col("id").alias("src"), F.array(F.col("id") % 7).alias("dsts"))
+    links = kept_links(lines, spark.range(100), partitions=8)
+    # Spark knows how kept rows are partitioned once they are there.
+    assert links.count() == 200
+    spark.range(100).selectExpr("id", "1.0D as rank", "1L as pieces", "false as noted").write.parquet(f"{scratch}/ranks")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = gathered_ranks(links, spark.read.parquet(f"{scratch}/ranks"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        links.unpersist()
+    # The plan that filled the kept links is printed below their relation.
+    step = plan[:plan.index("InMemoryRelation")]
+    assert step.count("Exchange hashpartitioning") == 2 and step.count("Sort [") == 1
+
+
+def test_lines_can_count_several_times(spark):
+    vertices = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, title string")
+    times = spark.createDataFrame([(1, [2], 3), (1, [3], 1), (2, [1], 10 ** 9)], "src long, dsts array<long>, times long")
+    plain = spark.createDataFrame([(1, [2, 2, 2, 3]), (2, [1])], SCHEMA)
+    assert _ranks(pagerank_static(times, vertices, iterations=3)) == pytest.approx(_ranks(pagerank_static(plain, vertices, iterations=3)))

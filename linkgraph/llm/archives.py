@@ -64,8 +64,9 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     """(file, offset, record_id, expected, found) of every record that differs between two replicas.
 
     Both tables are as `place_records` gives them.  `expected` is null for a
-    record that only the replica has, `found` for one that it lacks.  Equal
-    replicas and empty ones give no rows.
+    record that only the replica has, `found` for one that it lacks.  A record that
+    only lies elsewhere, as behind a lost or resized one, gives no row, and neither
+    do equal replicas and empty ones.
     """
     steps = Steps(original.sparkSession, "fixity")
     original, replica = steps.keep("original", original), steps.keep("replica", replica)
@@ -83,9 +84,29 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
         differing = (a.alias("a").join(b.alias("b"), ["file", "node"], "full").where(~same)
                      .select("file", F.col("node").alias("parent")))
     place = F.floor(F.col("offset") / RANGE_BYTES)
-    a, b = (side.withColumn("parent", place).join(differing, ["file", "parent"], "left_semi").alias(name)
-            for side, name in ((original, "a"), (replica, "b")))
-    same = F.col("a.digest").eqNullSafe(F.col("b.digest"))
-    return a.join(b, ["file", "offset"], "full").where(~same).select(
-        "file", "offset", F.coalesce("a.record_id", "b.record_id").alias("record_id"),
-        F.col("a.digest").alias("expected"), F.col("b.digest").alias("found"))
+    sides = [records.withColumn("parent", place).join(differing, ["file", "parent"], "left_semi").withColumn("here", F.lit(here))
+             for records, here in ((original, True), (replica, False))]
+    return unmatched_records(sides[0].union(sides[1]))
+
+
+def unmatched_records(records: DataFrame) -> DataFrame:
+    """What `audit_replicas` returns for records of both replicas; `here` marks those of the original.
+
+    Equal records cancel out wherever they lie, so one that only moved is no damage.
+    Copies of a record lie one behind the other, and the last ones count as lost.
+    """
+    here, copies = F.col("here"), F.abs(F.col("expected_copies") - F.col("found_copies"))
+    counts = records.groupBy("file", "record_id", "digest", "length").agg(
+        F.count_if(here).alias("expected_copies"), F.count_if(~here).alias("found_copies"),
+        F.min(F.when(here, F.col("offset"))).alias("first"), F.min(F.when(~here, F.col("offset"))).alias("found_first"))
+    lost = F.col("expected_copies") > F.col("found_copies")
+    left = counts.where("expected_copies <> found_copies").select(
+        "file", "record_id", "digest", "length", lost.alias("lost"), F.when(lost, F.col("first")).otherwise(F.col("found_first")).alias("first"),
+        F.explode(F.sequence(F.least("expected_copies", "found_copies"), F.least("expected_copies", "found_copies") + copies - 1)).alias("copy"))
+    left = left.withColumn("offset", F.col("first") + F.col("copy") * F.col("length"))
+    # A record and what stands for it in the replica have the same id and become one row.
+    number = F.row_number().over(W.partitionBy("file", "record_id", "lost").orderBy("offset"))
+    return left.withColumn("number", number).groupBy("file", "record_id", "number").agg(
+        F.min(F.when(F.col("lost"), F.col("offset"))).alias("first"), F.min("offset").alias("other"),
+        F.max(F.when(F.col("lost"), F.col("digest"))).alias("expected"), F.max(F.when(~F.col("lost"), F.col("digest"))).alias("found")).select(
+        "file", F.coalesce("first", "other").alias("offset"), "record_id", "expected", "found")

@@ -175,7 +175,8 @@ def find_licences(docs: DataFrame, licences: DataFrame, id_column: str = "doc_id
     `line` counts from 1, is the first line of a paragraph, and is null where the
     whole text matched.  Null and empty texts match nothing; a repeated row gives
     its results again.  If several licences share a canonical form, each of them
-    is given.
+    is given.  `licences` is a list of texts, at most some thousands: their digests
+    go to every executor, and the documents stay where they are.
     """
     known = (licences.select("licence", F.sha2(whole_text(canonical_lines(F.col("text"))), 256).alias("digest"))
              .where(F.col("digest") != F.sha2(F.lit(""), 256)).distinct())
@@ -187,7 +188,7 @@ def find_licences(docs: DataFrame, licences: DataFrame, id_column: str = "doc_id
     units = lines.select("id", "row", F.inline(F.concat(whole, parts)))
     digests = units.where("text <> ''").select("id", "row", "line", F.sha2("text", 256).alias("digest"))
     # A notice's first line can be a notice too.
-    found = digests.join(known, "digest").dropDuplicates(["row", "licence", "line"])
+    found = digests.join(F.broadcast(known), "digest").dropDuplicates(["row", "licence", "line"])
     return found.select("id", "licence", (F.col("line") == 0).alias("whole_text"), F.when(F.col("line") > 0, F.col("line")).alias("line"))
 
 

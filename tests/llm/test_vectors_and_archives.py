@@ -59,3 +59,24 @@ def test_recall_without_clusters(spark):
     cosines[np.arange(120), np.arange(0, 6000, 50)] = -2
     best = {(50 * query, row) for query, rows in enumerate(np.argsort(-cosines, axis=1)[:, :5].tolist()) for row in rows}
     assert len(found) == 600 and len(best & {(row["query_id"], row["id"]) for row in found}) >= 0.9 * 600
+
+
+def test_lost_and_resized_archive_records(spark):
+    # Made up for the test: pages 7 and 8 come three times, and two pages have no id.
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.lit("text "), (F.col("id") % 90).cast("int")).alias("html"))
+    copies = pages.where("page_id in (7, 8)")
+    pages = pages.union(copies).union(copies).union(spark.createDataFrame([(None, "u", "a"), (None, "u", "b")], "page_id long, url string, html string"))
+    original = place_records(pages)
+    offsets = {(r["record_id"], r["offset"]) for r in original.collect()}
+
+    def audit(replica):
+        found = audit_replicas(original, place_records(replica)).collect()
+        assert {(r["record_id"], r["offset"]) for r in found if r["expected"]} <= offsets
+        return sorted((r["record_id"] or -1, r["expected"] is None, r["found"] is None) for r in found)
+
+    assert audit(pages.where("page_id is null or page_id <> 1000")) == [(1000, False, True)]
+    longer = F.when(F.col("page_id") == 1200, F.concat("html", F.lit(" and more"))).otherwise(F.col("html"))
+    assert audit(pages.withColumn("html", longer)) == [(1200, False, False)]
+    assert audit(pages.where("page_id is null or page_id <> 7").union(copies.where("page_id = 7"))) == [(7, False, True)] * 2
+    assert audit(pages.where("page_id is not null or html = 'b'")) == [(-1, False, True)]
+    assert audit(pages.union(copies.where("page_id = 8"))) == [(8, True, False)]

@@ -47,6 +47,17 @@ def test_search_index(spark, data_dir, folder):
         assert (row["occurrences"], row["in_title"]) == (n, in_title) and row["rank"] == (rank if rank is None else pytest.approx(rank))
 
 
+def test_index_parts_follow_the_number_of_words(spark, scratch, monkeypatch):
+    # Made-up articles with 3,000 words in all.
+    tables = write_tables(f"{scratch}/tables", article_dump=dump_frame(spark, [f"{i}\tPage {i}\tx\t<a>{'word ' * 4}number{i} end end end</a>" for i in range(1, 301)]))
+    monkeypatch.setattr(phrases, "PARTITION_WORDS", 100)
+    parts, real = [], phrases.index_entries
+    monkeypatch.setattr(phrases, "index_entries", lambda *given: parts.append(real(*given)) or parts[-1])
+    found = {(row["word"], row["page_id"]): (row["occurrences"], row["in_title"]) for row in phrases.article_search_index(spark, tables).collect()}
+    assert parts[0].rdd.getNumPartitions() == 30
+    assert len(found) == 1500 and found["word", 7] == (4, False) and found["page", 7] == (1, True) and found["end", 300] == (3, False)
+
+
 def test_search_reads_one_shelf(spark, scratch):
     # Made-up articles.
     tables = write_tables(f"{scratch}/tables", article_dump=dump_frame(spark, [f"{i}\tPage {i}\tx\t<a>Common Straße number{i}</a>" for i in range(1, 300)]))

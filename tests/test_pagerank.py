@@ -170,6 +170,17 @@ def test_a_round_shuffles_twice_and_keeps_the_links_in_place(spark, scratch):
     assert step.count("Exchange hashpartitioning") == 2 and step.count("Sort [") == 1
 
 
+def test_a_round_sends_no_table_to_the_driver(spark, scratch):
+    links = kept_links(spark.range(100).select(F.col("id").alias("src"), F.array(F.col("id") % 7).alias("dsts")), spark.range(100), partitions=8)
+    spark.range(100).selectExpr("id", "1.0D as rank", "1L as pieces", "false as noted").write.parquet(f"{scratch}/ranks")
+    try:
+        assert links.count() == 200
+        plan = gathered_ranks(links, spark.read.parquet(f"{scratch}/ranks"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        links.unpersist()
+    assert "Broadcast" not in plan[:plan.index("InMemoryRelation")]
+
+
 def test_lines_can_count_several_times(spark):
     vertices = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, title string")
     times = spark.createDataFrame([(1, [2], 3), (1, [3], 1), (2, [1], 10 ** 9)], "src long, dsts array<long>, times long")

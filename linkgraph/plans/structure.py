@@ -26,21 +26,15 @@ def link_regions(links: DataFrame, pages: DataFrame, keep: components.Keep) -> D
         return found.withColumn("region", F.lit("core"))
     core = core["component"]
 
-    def merged(ends: DataFrame, names: list[str], inside: DataFrame, only: str) -> DataFrame:
-        """The links with all pages of `inside` as the core's own page."""
-        for name in names:
-            ends = ends.join(inside.where(only).select(F.col("id").alias(name), F.lit(core).alias("merged")), name, "left") \
-                .withColumn(name, F.coalesce("merged", name)).drop("merged")
-        return ends
-
-    ends = ["src", "dst"]
-    around = keep("around", components.distinct_links(merged(links.select(*ends), ends, found, f"component = {core}")))
+    # All pages of the core become one page.
+    inside = found.where(F.col("component") == core).select("id", F.lit(core).alias("root"))
+    around = keep("around", components.merged_links(links, inside))
     back = around.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "clicks")
     after = components.click_distances(around, core, keep, "after").select("id", F.lit("out").alias("region"))
     before = components.click_distances(back, core, keep, "before").select("id", F.lit("in").alias("region"))
     # No page but the core both reaches it and is reached.
     reached = keep("reached", before.union(after).where(F.col("id") != core))
-    beside = components.connected_components(merged(around, ends, reached, "true"), keep, "beside")
+    beside = components.connected_components(components.merged_links(around, reached.select("id", F.lit(core).alias("root"))), keep, "beside")
     near = beside.join(beside.where(F.col("id") == core).select("root"), "root").select("id", F.lit("attached").alias("near"))
     return found.join(reached, "id", "left").join(near, "id", "left").select(
         "id", "component", "component_pages",

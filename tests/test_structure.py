@@ -5,6 +5,7 @@ from collections import deque
 
 import pytest
 
+from linkgraph.operators.components import strong_components
 from linkgraph.plans.common import stored
 from linkgraph.plans.structure import click_distances, click_table, link_graph_structure, link_regions
 from linkgraph.sources.adjacency import load_adjacency
@@ -72,6 +73,22 @@ def test_regions_of_made_graphs(spark, scratch, name):
         assert {row[0]: tuple(row)[1:] for row in found.collect()} == plain_regions(pages, links)
 
 
+def test_a_long_way_does_not_thin_out_a_dense_part(spark, scratch):
+    draw = random.Random(5)
+    # Made up for the test: a dense part, pages that only link into it, and a way of twenty clicks that leads there.
+    links = [(draw.randrange(200), draw.randrange(200)) for _ in range(2000)] + [(page, draw.randrange(200)) for page in range(1000, 2000) for _ in range(3)]
+    links += [(i + 1, i) for i in range(3000, 3020)] + [(3000, 3)]
+    pages = {page for link in links for page in link}
+
+    def keep(step, df):
+        table = stored(df, f"{scratch}/{step}")
+        assert not step.startswith("thin-") or table.count() < 100
+        return table
+
+    found = strong_components(spark.createDataFrame([(page,) for page in pages], "id long"), spark.createDataFrame(links, "src long, dst long"), keep)
+    assert {row[0]: tuple(row)[1:] for row in found.collect()} == {page: row[:2] for page, row in plain_regions(pages, links).items()}
+
+
 def test_regions_of_the_adjacency(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     rows = load_adjacency(read_table(spark, tables, "adjacency_lines")).select("src", "dsts").collect()

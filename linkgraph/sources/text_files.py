@@ -8,9 +8,9 @@ lists, adjacency and rank part files).
 Line numbers are exact without shuffling the text: every file split is read
 by one task in order, so a line's position within its split is its
 ``monotonically_increasing_id`` minus the split's smallest one.  A small
-table with one row per split then gives each split its offset within the file;
-it has one row per split (input size / split size) and joins back to the
-lines by (file, split start).
+table with one row per split then gives each split its offset within the file.
+It has no more rows than the list of splits that Spark plans a scan from, so it
+is sent to every task and the lines stay where they are read.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     dropped = (F.col("size") - F.sum("bytes").over(Window.partitionBy("file"))).isin(2, 3)
     offsets = splits.select("file", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"), dropped.alias("dropped"))
     number = F.col("offset") + F.col("seq") - F.col("first") + 1
-    return scan().join(offsets, ["file", "split"]).select(
+    return scan().join(F.broadcast(offsets), ["file", "split"]).select(
         F.col("seq").alias("line_id"), "file", number.alias("line_no"),
         F.when(F.col("dropped") & (number == 1), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"))
 

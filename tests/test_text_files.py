@@ -41,6 +41,20 @@ def test_line_numbers_are_exact_across_splits(spark, scratch):
     assert len({r.line_id for r in rows}) == len(rows)
 
 
+def test_numbering_does_not_shuffle_the_lines(spark, scratch):
+    with open(os.path.join(scratch, "a.txt"), "w", encoding="utf-8") as f:
+        f.write("first\nsecond\n")
+    # Without a broadcast by size, as for files too large for one.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_text_lines(spark, scratch)
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted((row.line_no, row.line) for row in lines.collect()) == [(1, "first"), (2, "second")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_dump_text_round_trip(spark, scratch):
     # The fixture articles plus an empty and a malformed line, made up for the test.
     path = os.path.join(scratch, "articles.tsv")

op9_simhash_near_dedup: compare fewer fingerprints in a leaf and hash word runs with less overhead

Symptom: Finding near copies took 190 CPU seconds for each GB of documents, 167 of them in Python.
Evidence: On 256,410 documents, hashing texts took 72 s of task time and comparing the fingerprints of each leaf 18 s. In a leaf of the usual size most of the comparison went into np.nonzero over a nearly empty table of all pairs. Hashing word runs with Spark's own functions was tried and was slower.
Fix: A fingerprint is only compared with those about as far from a vantage point as itself, since others can't be near it, and hits are looked up in a flat table. Blocks of pairs are smaller and need less memory. Word runs are joined and hashed without a Python loop step for each.
Effect: at 0.6 GB of input CPU 358 -> 316 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 5362 -> 2419 s, shuffle 6.64 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 6.36 GB, longest task 48 -> 27 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 317 -> 259 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -48,8 +49,8 @@ def shingle_hashes(text: bytes, words: int) -> Iterator[np.ndarray]:
         cut = _SEPARATOR.search(text, start + TEXT_BLOCK_BYTES)
         end = cut.start() if cut else len(text)
         block = last + text[start:end].lower().split()
-        hashes = [xxhash.xxh64_intdigest(b" ".join(run), HASH_SEED)
-                  for run in zip(*(block[i:] for i in range(words)), strict=False)]
+        runs = map(b" ".join, zip(*(block[i:] for i in range(words)), strict=False))
+        hashes = list(map(xxhash.xxh64_intdigest, runs, repeat(HASH_SEED)))
         if hashes:
             any_yet = True
             yield np.array(hashes, np.uint64)
@@ -62,7 +63,7 @@ def fingerprint(text: bytes, words: int) -> int:
     """The 64-bit SimHash of a text, as a signed integer; 0 without words."""
     ones, total = np.zeros(64, np.int64), 0
     for hashes in shingle_hashes(text, words):
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
         ones += bits.sum(axis=0, dtype=np.int64)
         total += len(hashes)
     return int(np.packbits(2 * ones > total, bitorder="little").view(np.int64)[0])
@@ -140,18 +141,26 @@ class VantageTree:
 def near_links(marks: np.ndarray, own: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the marks of a leaf as all its near pairs do, at most one for each mark.
 
-    Only pairs with at least one mark at home in the leaf count.  Pairs are
-    merged block by block, so a dense group never lists its pairs.
+    Only pairs with at least one mark at home in the leaf count.  Marks within
+    `max_bits` of each other are about equally far from any third mark, so each
+    is only compared with those whose distance to a vantage point is near its
+    own.  Pairs are merged block by block, so a dense group never lists its pairs.
     """
-    order = np.argsort(~own, kind="stable")
-    marks, homes = marks[order], int(own.sum())
+    far = np.bitwise_count(marks ^ marks[:1]).astype(np.int64)
+    order = np.lexsort((far, ~own))
+    marks, far, homes = marks[order], far[order], int(own.sum())
     labels = np.arange(len(marks))
-    step = max(1, (1 << 21) // max(1, len(marks)))
+    step = max(1, (1 << 19) // max(1, len(marks)))
     for start in range(0, homes, step):
-        block = marks[start:start + step]
-        near = np.bitwise_count(block[:, None] ^ marks[None, start:]) <= max_bits
-        row, column = np.nonzero(near)
-        a, b = row + start, column + start
+        end = min(start + step, homes)
+        low, high = far[start] - max_bits, far[end - 1] + max_bits
+        home_end = np.searchsorted(far[:homes], high, "right")
+        first, last = homes + np.searchsorted(far[homes:], [low, high + 1])
+        others = np.concatenate([np.arange(start, home_end), np.arange(first, last)])
+        near = np.bitwise_count(marks[start:end, None] ^ marks[others]) <= max_bits
+        # Several times faster than np.nonzero on a table with few hits.
+        row, column = np.divmod(np.flatnonzero(near), len(others))
+        a, b = row + start, others[column]
         while True:
             a, b = labels[a], labels[b]
             differ = a != b

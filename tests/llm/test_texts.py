@@ -72,6 +72,37 @@ def test_vantage_tree_finds_all_near_pairs():
     assert together == {(i, j) for i, j in zip(*np.nonzero(near), strict=True) if i <= j}
 
 
+def test_marks_of_a_leaf_are_linked_without_comparing_all(monkeypatch):
+    draw = np.random.default_rng(5)
+    marks = draw.integers(0, 2**63, 3000, np.uint64)
+    for bits in (1, 2, 3):
+        marks[500 * bits:500 * bits + 400] = marks[:400]
+        for _ in range(bits):
+            marks[500 * bits:500 * bits + 400] ^= np.uint64(1) << draw.integers(0, 64, 400, np.uint64)
+    marks = draw.permutation(np.unique(marks))
+    own, compared, count = draw.random(len(marks)) < 0.4, [], np.bitwise_count
+    near = np.argwhere(count(marks[:, None] ^ marks[None, :]) <= 3)
+
+    def groups(links):
+        """The smallest mark that each mark is linked to."""
+        lowest = {int(mark): int(mark) for mark in marks}
+        while True:
+            before = dict(lowest)
+            for a, b in links:
+                lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+            if lowest == before:
+                return lowest
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "bitwise_count", lambda values: compared.append(values.size) or count(values))
+        links = simhash.near_links(marks, own, 3)
+    expected = [(int(marks[a]), int(marks[b])) for a, b in near if a < b and (own[a] or own[b])]
+    assert len(expected) > 500 and groups(list(zip(*(side.tolist() for side in links), strict=True))) == groups(expected)
+    homes = int(own.sum())
+    assert sum(compared) < 0.75 * homes * (len(marks) - homes / 2)
+    assert [len(side) for side in simhash.near_links(marks[:0], own[:0], 3)] == [0, 0]
+
+
 def test_components(spark):
     links = [(1, 2), (2, 3), (9, 8), (8, 7), (7, 1), (20, 21), (30, 30)] + [(i, i + 1) for i in range(100, 160)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), Steps(spark, "test"))
